@@ -190,30 +190,36 @@ def duplicate_punch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.filter(F.col("copies") >= 2)
 
 
-def load_validation_report(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    """Per warehouse table: rows read, loaded, removed, and facts with unresolved keys."""
-    wh = HRWarehouse(spark, data_dir, as_of)
-    sources = {"dim_employee": "staff", "dim_department": "departments", "dim_manager": "managers",
-               "dim_calendar": "calendar_days", "dim_course": "training_events",
-               "fact_attendance": "attendance", "fact_request": "leave_requests",
-               "fact_survey": "survey_responses", "fact_training": "training_events"}
-    sk = {"dim_employee": "employee_sk", "dim_department": "department_sk", "dim_manager": "manager_sk",
-          "dim_calendar": "date_sk", "dim_course": "course_sk"}
-    date_keys = {"fact_attendance": ["date_sk"], "fact_survey": ["date_sk"],
-                 "fact_request": ["request_date_sk", "start_date_sk", "end_date_sk"], "fact_training": []}
+LOAD_SOURCES = {"dim_employee": "staff", "dim_department": "departments", "dim_manager": "managers",
+                "dim_calendar": "calendar_days", "dim_course": "training_events",
+                "fact_attendance": "attendance", "fact_request": "leave_requests",
+                "fact_survey": "survey_responses", "fact_training": "training_events"}
+_DIM_KEYS = {"dim_employee": "employee_sk", "dim_department": "department_sk", "dim_manager": "manager_sk",
+             "dim_calendar": "date_sk", "dim_course": "course_sk"}
+_FACT_DATE_KEYS = {"fact_attendance": ["date_sk"], "fact_survey": ["date_sk"],
+                   "fact_request": ["request_date_sk", "start_date_sk", "end_date_sk"], "fact_training": []}
+
+
+def load_report(extract, table) -> DataFrame:
+    """Rows read, loaded (unknown members excluded) and removed, and unresolved fact keys.
+
+    ``extract(name)`` and ``table(name)`` return the raw extract and the
+    built (or stored) warehouse table.
+    """
     zero = F.lit(0).cast("bigint")
     out = None
-    for table, src in sources.items():
-        read = wh.extract(src).agg(F.count(F.lit(1)).alias("rows_in"), zero.alias("rows_loaded"),
-                                   zero.alias("null_employee_keys"), zero.alias("null_date_keys"))
-        built = wh.table(table)
-        if table in sk:
-            loaded = built.agg(zero.alias("rows_in"),
-                               F.sum(F.when(F.col(sk[table]) != 0, 1).otherwise(0)).cast("bigint").alias("rows_loaded"),
-                               zero.alias("null_employee_keys"), zero.alias("null_date_keys"))
+    for name, src in LOAD_SOURCES.items():
+        read = extract(src).agg(F.count(F.lit(1)).alias("rows_in"), zero.alias("rows_loaded"),
+                                zero.alias("null_employee_keys"), zero.alias("null_date_keys"))
+        built = table(name)
+        if name in _DIM_KEYS:
+            loaded = built.agg(
+                zero.alias("rows_in"),
+                F.sum(F.when(F.col(_DIM_KEYS[name]) != 0, 1).otherwise(0)).cast("bigint").alias("rows_loaded"),
+                zero.alias("null_employee_keys"), zero.alias("null_date_keys"))
         else:
             any_null = F.lit(False)
-            for c in date_keys[table]:
+            for c in _FACT_DATE_KEYS[name]:
                 any_null = any_null | F.col(c).isNull()
             loaded = built.agg(
                 zero.alias("rows_in"), F.count(F.lit(1)).alias("rows_loaded"),
@@ -222,13 +228,19 @@ def load_validation_report(spark: SparkSession, data_dir: str, as_of=AS_OF) -> D
         both = read.unionByName(loaded).agg(
             *[F.coalesce(F.sum(c), zero).cast("bigint").alias(c)
               for c in ("rows_in", "rows_loaded", "null_employee_keys", "null_date_keys")])
-        part = both.select(F.lit(table).alias("table_name"), "rows_in", "rows_loaded",
+        part = both.select(F.lit(name).alias("table_name"), "rows_in", "rows_loaded",
                            (F.col("rows_in") - F.col("rows_loaded")).alias("rows_removed"),
                            "null_employee_keys", "null_date_keys")
         out = part if out is None else out.unionByName(part)
     return out
 
 
+def load_validation_report(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Per warehouse table: rows read, loaded, removed, and facts with unresolved keys."""
+    wh = HRWarehouse(spark, data_dir, as_of)
+    return load_report(wh.extract, wh.table)
+
+
 # -- quarantines written beside the facts ---------------------------------------
 
 def write_with_quarantine(flagged: DataFrame, path: str, fact_cols, quarantine_cols) -> tuple[str, str]:
