@@ -84,4 +84,4 @@ def to_int(c, default=None) -> Column:
 
 def normalize_text(c) -> Column:
     """Trim, collapse inner white space to one space, lower-case (Unicode)."""
-    return F.lower(F.trim(F.regexp_replace(_col(c), r"\s+", " ")))
+    return F.lower(F.trim(F.regexp_replace(_col(c), r"(?U)\s+", " ")))

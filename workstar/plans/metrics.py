@@ -468,10 +468,11 @@ def department_scorecard(spark: SparkSession, data_dir: str, as_of=AS_OF, year:
         _status_is("completed") & (F.year("completion_date") == year)).select("employee_id", "event_id")
     train = ev.join(id_dep, "employee_id").groupBy("department").agg(
         F.countDistinct("event_id").alias("completed_trainings_2024"))
-    out = (base.join(att, base["department"].eqNullSafe(att["department"]), "left").drop(att["department"])
-           .join(leave, base["department"].eqNullSafe(leave["department"]), "left").drop(leave["department"])
-           .join(surv, base["department"].eqNullSafe(surv["department"]), "left").drop(surv["department"])
-           .join(train, base["department"].eqNullSafe(train["department"]), "left").drop(train["department"]))
+    out = base
+    for part in (att, leave, surv, train):
+        keyed = part.withColumnRenamed("department", "_part_department")
+        out = out.join(keyed, out["department"].eqNullSafe(keyed["_part_department"]), "left") \
+            .drop("_part_department")
     return out.select(
         "department", "active", "attrition_rate",
         F.coalesce("hours_2024", F.lit(0).cast("decimal(15,2)")).alias("hours_2024"),
