@@ -171,7 +171,10 @@ def daily_hours_stream(stream: DataFrame, close_after_days: int = 8,
     """
     timed = _with_event_time(stream, "recorded_at", watermark_delay)
     close = F.to_timestamp_ntz(F.date_add(F.col("date"), close_after_days))
-    counted = timed.filter(F.col("date").isNotNull() & (F.col("recorded_at") < close))
+    # One expression that mentions the event time, so the optimizer keeps it
+    # above the watermark: every arrival, counted or not, advances event time.
+    rule = F.col("_event_ts").isNotNull() & F.col("date").isNotNull() & (F.col("recorded_at") < close)
+    counted = timed.filter(F.coalesce(rule, F.lit(False)))
     hundredths = (hours_worked("clock_in_time", "clock_out_time") * 100).cast("bigint")
     prepared = counted.select("date", "employee_id", hundredths.alias("hundredths"), "_event_ts")
     days = prepared.groupBy("date").applyInPandasWithState(
