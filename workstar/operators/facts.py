@@ -65,31 +65,27 @@ def request_flagged(leave_requests: DataFrame, dim_employee: DataFrame, dim_cale
     Causes, in rule order: ``outside_calendar`` (request date parses but is
     not a calendar day), ``future`` (after ``as_of``), ``after_separation``.
     Unparseable or missing request dates get key 0 and are never dropped.
-    ``fact_id`` numbers the rows that pass the first two rules.
+    ``fact_id`` numbers, in one pass, the rows that pass the first two rules.
     """
     parsed = leave_requests.withColumn("_request_day", parse_date("request_date"))
-    keyed = lookup_employee(parsed, dim_employee, cutoff_name="separation_sk")
-    dated = lookup_date_key(keyed, dim_calendar, "_request_day", "request_date_sk")
-    dated = lookup_date_key(dated, dim_calendar, "start_date", "start_date_sk")
-    dated = lookup_date_key(dated, dim_calendar, "end_date", "end_date_sk")
-    as_of_key = _date_int(as_of)
+    dated = lookup_date_key(parsed, dim_calendar, "_request_day", "request_date_sk")
     rsk = F.col("request_date_sk")
-    early_cause = F.when(rsk.isNull(), F.lit("outside_calendar")).when(rsk > as_of_key, F.lit("future"))
-    dated = dated.withColumn("cause", early_cause)
-    valid = number_rows(dated.filter(F.col("cause").isNull()), ["line_no"], "fact_id")
-    dropped = dated.filter(F.col("cause").isNotNull()).withColumn("fact_id", F.lit(None).cast("bigint"))
-    approved = approval_flag("approved")
+    early = F.when(rsk.isNull(), F.lit("outside_calendar")).when(rsk > _date_int(as_of), F.lit("future"))
+    dated = dated.withColumn("_early", early)
+    numbered = number_rows(dated, ["line_no"], "fact_id", where=F.col("_early").isNull())
+    keyed = lookup_employee(numbered, dim_employee, cutoff_name="separation_sk")
+    keyed = lookup_date_key(keyed, dim_calendar, "start_date", "start_date_sk")
+    keyed = lookup_date_key(keyed, dim_calendar, "end_date", "end_date_sk")
     start, end = F.col("start_date_sk"), F.col("end_date_sk")
     span = F.when((start > 0) & (end > 0), days_between(key_to_date(start), key_to_date(end)))
-    valid = (
-        valid.withColumn("reason", repair_reason("pto_type", "reason"))
-        .withColumn("approved", approved)
+    late = F.when(after_separation(rsk, F.col("separation_sk")), F.lit("after_separation"))
+    return (
+        keyed.withColumn("reason", repair_reason("pto_type", "reason"))
+        .withColumn("approved", approval_flag("approved"))
         .withColumn("hours_taken", leave_hours(F.col("approved"), span))
-        .withColumn("cause", F.when(after_separation(rsk, F.col("separation_sk")),
-                                    F.lit("after_separation")))
+        .withColumn("cause", F.coalesce(F.col("_early"), late))
+        .drop("_early")
     )
-    dropped = dropped.withColumn("hours_taken", F.lit(None).cast("int"))
-    return valid.unionByName(dropped)
 
 
 def _date_int(d) -> int:

@@ -10,12 +10,13 @@ task.  `number_rows` keeps the work distributed:
 2. count rows per bucket -- a table of at most P + 1 rows, partially
    aggregated before its shuffle -- and turn the counts into running
    offsets, broadcast back to the rows;
-3. number rows inside each bucket with ``row_number`` over a window
+3. number rows inside each bucket with a running count over a window
    partitioned by the bucket, and add the offset.
 
 Because the bucket depends only on a row's own value, every branch of the
 plan and every retried task agrees on it, whatever order rows arrive in.
-One small aggregate (min and max of the leading column) sizes the buckets.
+One small aggregate (min and max of the leading column, as scalar
+subqueries) sizes the buckets.
 """
 
 from __future__ import annotations
@@ -51,11 +52,15 @@ def _ordinal(c: Column, dtype) -> Column:
 
 
 def number_rows(df: DataFrame, order_by: Sequence, name: str, partitions: int | None = None,
-                dtype: str = "bigint") -> DataFrame:
+                dtype: str = "bigint", where: Column | None = None) -> DataFrame:
     """Add ``name`` numbering rows 1..N in ``order_by`` order (ascending, NULLs first).
 
-    Rows equal in every ordering column get consecutive numbers in arbitrary
-    order; give a total order when the numbering must be reproducible.
+    With ``where``, only rows satisfying it are numbered (1..N among them) and
+    the others get NULL, so a filter that must not leave gaps can be applied
+    in the same pass.  Rows equal in every ordering column get consecutive
+    numbers in arbitrary order; give a total order when the numbering must be
+    reproducible.  The bucket bounds are scalar subqueries, evaluated when the
+    plan runs.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -65,23 +70,22 @@ def number_rows(df: DataFrame, order_by: Sequence, name: str, partitions: int |
         df = df.withColumn("_lead", order[0])
         lead_name = "_lead"
     lead = _ordinal(F.col(lead_name), df.schema[lead_name].dataType)
-    lo, hi = df.agg(F.min(lead), F.max(lead)).first()
-    if lo is None:
-        bucket = F.lit(-1)
-    else:
-        width = max((hi - lo) / n, 1e-9)
-        bucket = F.when(lead.isNull(), F.lit(-1)).otherwise(
-            F.least(F.floor((lead - F.lit(lo)) / F.lit(width)), F.lit(n - 1)))
-    with_bucket = df.withColumn("_bucket", bucket.cast("int"))
-    sizes = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    lo = df.agg(F.min(lead)).scalar()
+    hi = df.agg(F.max(lead)).scalar()
+    width = F.greatest((hi - lo) / F.lit(n), F.lit(1e-9))
+    bucket = F.when(lead.isNull(), F.lit(-1)).otherwise(
+        F.least(F.floor((lead - lo) / width), F.lit(n - 1)))
+    counted = F.lit(1) if where is None else F.when(where, 1).otherwise(0)
+    with_bucket = df.withColumn("_bucket", bucket.cast("int")).withColumn("_counted", counted)
+    sizes = with_bucket.groupBy("_bucket").agg(F.sum("_counted").alias("_n"))
     running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_off"))
-    inside = Window.partitionBy("_bucket").orderBy(*order)
+    inside = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    number = F.col("_off") + F.sum("_counted").over(inside)
     out = (
-        with_bucket.withColumn("_pos", F.row_number().over(inside))
-        .join(F.broadcast(offsets), "_bucket")
-        .withColumn(name, (F.col("_off") + F.col("_pos")).cast(dtype))
-        .drop("_bucket", "_pos", "_off")
+        with_bucket.join(F.broadcast(offsets), "_bucket")
+        .withColumn(name, F.when(F.col("_counted") == 1, number).cast(dtype))
+        .drop("_bucket", "_counted", "_off")
     )
     return out.drop("_lead") if lead_name == "_lead" else out
 
