@@ -1,8 +1,11 @@
 """Per-run context: raw extracts and the warehouse tables built from them.
 
 Tables are built lazily the first time a job asks for them and shared by the
-jobs of one run, so a report that needs the employee dimension three times
-plans it once.
+jobs of one run.  Dimensions are materialised once, as Parquet in a new
+folder under the shared checkpoint folder: every fact lookup and report then
+scans the small stored dimension (with column pruning and size statistics
+for the join planner) instead of re-running its deduplication and key
+numbering, and a lost executor re-reads it instead of recomputing it.
 """
 
 from __future__ import annotations
@@ -14,17 +17,27 @@ from pyspark.sql import DataFrame, SparkSession
 from workstar.config import AS_OF, SEED
 from workstar.operators import dimensions as dims
 from workstar.operators import facts
+from workstar.session import job_folder
 from workstar.sources.extracts import read_extract
 
 
 class HRWarehouse:
-    def __init__(self, spark: SparkSession, data_dir: str, as_of=AS_OF, seed: int = SEED):
+    def __init__(self, spark: SparkSession, data_dir: str, as_of=AS_OF, seed: int = SEED,
+                 materialize: bool = True):
         self.spark = spark
         self.data_dir = data_dir
         self.as_of = as_of
         self.seed = seed
+        self.materialize = materialize
         self._extracts: dict[str, DataFrame] = {}
 
+    def _stored(self, df: DataFrame, name: str) -> DataFrame:
+        if not self.materialize:
+            return df
+        path = job_folder(self.spark, name)
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
     def extract(self, name: str) -> DataFrame:
         if name not in self._extracts:
             self._extracts[name] = read_extract(self.spark, self.data_dir, name)
@@ -33,23 +46,23 @@ class HRWarehouse:
     # dimensions
     @cached_property
     def dim_employee(self) -> DataFrame:
-        return dims.dim_employee(self.extract("staff"), self.as_of)
+        return self._stored(dims.dim_employee(self.extract("staff"), self.as_of), "dim_employee")
 
     @cached_property
     def dim_department(self) -> DataFrame:
-        return dims.dim_department(self.extract("departments"))
+        return self._stored(dims.dim_department(self.extract("departments")), "dim_department")
 
     @cached_property
     def dim_manager(self) -> DataFrame:
-        return dims.dim_manager(self.extract("managers"))
+        return self._stored(dims.dim_manager(self.extract("managers")), "dim_manager")
 
     @cached_property
     def dim_calendar(self) -> DataFrame:
-        return dims.dim_calendar(self.extract("calendar_days"))
+        return self._stored(dims.dim_calendar(self.extract("calendar_days")), "dim_calendar")
 
     @cached_property
     def dim_course(self) -> DataFrame:
-        return dims.dim_course(self.extract("training_events"))
+        return self._stored(dims.dim_course(self.extract("training_events")), "dim_course")
 
     # facts
     @cached_property
