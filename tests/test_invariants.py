@@ -76,3 +76,16 @@ def test_extract_scans_read_only_needed_columns(spark):
     df = metrics.survey_comment_frequency(spark, sample_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "survey_date" not in plan and "satisfaction_score" not in plan
+
+
+def test_numbering_splits_a_dominant_leading_value_without_breaking_order(spark):
+    # one value of the first column holds a third of the rows, and NULLs another share
+    base = spark.range(0, 6000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(50)).when(F.col("id") % 7 == 0, None)
+        .otherwise(F.col("id") % 101).alias("d"),
+        ((F.col("id") * 37) % 6007).alias("k"))
+    out = number_rows(base.repartition(7), ["d", "k"], "n", partitions=5, sample_rate=10)
+    rows = sorted(out.collect(), key=lambda r: r.n)
+    assert [r.n for r in rows] == list(range(1, 6001))
+    keys = [(r.d is not None, r.d if r.d is not None else -1, r.k) for r in rows]
+    assert keys == sorted(keys)
