@@ -144,3 +144,30 @@ def test_generated_calendar_uses_iso_week_beside_calendar_year(spark):
     assert (row.year, row.week_of_year, row.weekday, row.is_weekend, row.month_name, row.dow_name) == (
         2024, 1, 1, 0, "Dec", "Mon")
     assert row.date_sk == 20241230
+
+
+@pytest.mark.parametrize("value,strict,expected", [
+    (1, False, 1), (0, False, 0), (None, False, 1), ("No", False, 1), ("", False, 0),
+    (1, True, 1), (0, True, 0), (None, True, 0), ("No", True, 0), ("yes", True, 1),
+])
+def test_approval_flag_default_and_strict(spark, value, strict, expected):
+    from workstar.functions.measures import approval_flag
+    df = spark.createDataFrame([(None if value is None else str(value),)], "a string")
+    assert df.select(approval_flag("a", strict=strict).alias("f")).first().f == expected
+
+
+def test_conform_schema_lists_overlong_and_unfit_values(spark):
+    from pyspark.sql import types as T
+    from workstar.operators.quality import conform_schema
+    df = spark.createDataFrame([("abc", "12"), ("abcdef", "x"), (None, None)], "name string, n string")
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("n", T.IntegerType())])
+    rows = conform_schema(df, schema, {"name": 5}).collect()
+    assert [(r.name, r.n, sorted(r.rejected)) for r in rows] == [
+        ("abc", 12, []), ("abcdef", None, ["n", "name"]), (None, None, [])]
+
+
+def test_date_normalisation_skips_absent_columns(spark):
+    from workstar.operators.transform import normalize_dates
+    df = spark.createDataFrame([("2024-02-30", "03/04/2024")], "a string, b string")
+    r = normalize_dates(df, ["a", "b", "missing"]).first()
+    assert (r.a, r.b) == (None, D_(2024, 3, 4))

@@ -60,6 +60,11 @@ def parse_date(text) -> Column:
     )
 
 
+def format_iso_date(d) -> Column:
+    """Date -> 'yyyy-MM-dd' text (NULL stays NULL)."""
+    return F.date_format(_col(d), "yyyy-MM-dd")
+
+
 def date_key(d) -> Column:
     """Date -> yyyyMMdd integer (NULL stays NULL)."""
     d = _col(d)

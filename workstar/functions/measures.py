@@ -29,10 +29,25 @@ def hours_worked(clock_in, clock_out) -> Column:
     return F.bround(hours, 1).cast("decimal(5,2)")
 
 
-def approval_flag(approved) -> Column:
-    """0 only for an explicit 0; anything else, NULL included, approves."""
+# Text values a strict approval check accepts as "approved" (lower-cased).
+APPROVED_WORDS = ("1", "true", "yes", "y", "approved")
+
+
+def approval_flag(approved, strict: bool = False) -> Column:
+    """Approval as 0/1.
+
+    By default anything but an explicit 0 (or false / empty text) approves,
+    NULL included, as the request loader has always counted it.  With
+    ``strict=True`` only recognised true values approve and NULL does not.
+    Works for numeric, boolean and text columns.
+    """
     a = _col(approved)
-    return F.when(a == 0, F.lit(0)).otherwise(F.lit(1)).cast("int")
+    if strict:
+        text = F.lower(F.trim(a.cast("string")))
+        return F.when(text.isin(*APPROVED_WORDS), 1).otherwise(0).cast("int")
+    text = a.cast("string")
+    explicit_no = (text == "0") | (F.lower(text) == "false") | (text == "")
+    return F.when(F.coalesce(explicit_no, F.lit(False)), F.lit(0)).otherwise(F.lit(1)).cast("int")
 
 
 def leave_hours(approved_flag, span_days) -> Column:
@@ -62,17 +77,23 @@ def map_with_default(c, mapping: dict, default) -> Column:
     return expr
 
 
-def repair_reason(pto_type, reason) -> Column:
-    """Repair request reasons: jury-duty travel, then the placeholder text."""
+def repair_jury_reason(pto_type, reason) -> Column:
+    """'Court Mandate' when the type is jury duty and the reason mentions travel (any case)."""
     t, r = _col(pto_type), _col(reason)
-    jury = F.when(
-        match_text(t, "jury duty", "equals") & match_text(r, "travel", "contains"),
-        F.lit(JURY_DUTY_REASON),
-    ).otherwise(r)
-    return F.when(
-        jury == F.lit(PLACEHOLDER_REASON),
-        map_with_default(t, PLACEHOLDER_REASON_BY_TYPE, DEFAULT_REASON),
-    ).otherwise(jury)
+    cond = match_text(t, "jury duty", "equals") & match_text(r, "travel", "contains")
+    return F.when(cond, F.lit(JURY_DUTY_REASON)).otherwise(r)
+
+
+def repair_placeholder_reason(pto_type, reason) -> Column:
+    """Replace the generated placeholder reason by one chosen from the exact leave type."""
+    t, r = _col(pto_type), _col(reason)
+    return F.when(r == F.lit(PLACEHOLDER_REASON),
+                  map_with_default(t, PLACEHOLDER_REASON_BY_TYPE, DEFAULT_REASON)).otherwise(r)
+
+
+def repair_reason(pto_type, reason) -> Column:
+    """Both reason repairs, jury duty first."""
+    return repair_placeholder_reason(pto_type, repair_jury_reason(pto_type, reason))
 
 
 def to_int(c, default=None) -> Column:

@@ -12,10 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workstar.config import AS_OF
-from workstar.functions.dates import date_key, days_between, key_to_date, parse_date
+from workstar.functions.dates import days_between, key_to_date, parse_date
 from workstar.functions.measures import approval_flag, hours_worked, leave_hours, repair_reason
 from workstar.operators.keys import number_rows
-from workstar.operators.lookups import lookup_course_key, lookup_date_key, lookup_employee
+from workstar.operators.lookups import (
+    lookup_course_key, lookup_date_key, lookup_employee, lookup_role_dates,
+)
+from workstar.operators.transform import (
+    after_separation, filter_post_separation, not_future, project_columns,
+)
 
 ATTENDANCE_COLUMNS = ("fact_id", "employee_sk", "date_sk", "hours_worked", "remote_flag")
 REQUEST_COLUMNS = ("fact_id", "employee_sk", "request_date_sk", "start_date_sk", "end_date_sk",
@@ -27,17 +32,6 @@ PTO_COLUMNS = ("fact_id", "employee_sk", "date_sk", "hours", "pto_type")
 PERFORMANCE_COLUMNS = ("fact_id", "employee_sk", "reviewer_sk", "date_sk", "overall_score")
 
 
-def after_separation(date_sk: Column, separation_sk: Column) -> Column:
-    """True when a dated row follows its employee's separation.
-
-    The separation day itself is kept; key 0 (no date) and employees without
-    a separation are always kept; a date outside the calendar (NULL key) is
-    dropped for leavers only.
-    """
-    return F.coalesce(separation_sk.isNotNull() & (date_sk.isNull() | (date_sk > separation_sk)),
-                      F.lit(False))
-
-
 def attendance_flagged(attendance: DataFrame, dim_employee: DataFrame,
                        dim_calendar: DataFrame) -> DataFrame:
     """Every attendance row with its fact columns and a ``cause`` (NULL = loaded)."""
@@ -70,12 +64,11 @@ def request_flagged(leave_requests: DataFrame, dim_employee: DataFrame, dim_cale
     parsed = leave_requests.withColumn("_request_day", parse_date("request_date"))
     dated = lookup_date_key(parsed, dim_calendar, "_request_day", "request_date_sk")
     rsk = F.col("request_date_sk")
-    early = F.when(rsk.isNull(), F.lit("outside_calendar")).when(rsk > _date_int(as_of), F.lit("future"))
+    early = F.when(rsk.isNull(), F.lit("outside_calendar")).when(~not_future(rsk, as_of), F.lit("future"))
     dated = dated.withColumn("_early", early)
     numbered = number_rows(dated, ["line_no"], "fact_id", where=F.col("_early").isNull())
     keyed = lookup_employee(numbered, dim_employee, cutoff_name="separation_sk")
-    keyed = lookup_date_key(keyed, dim_calendar, "start_date", "start_date_sk")
-    keyed = lookup_date_key(keyed, dim_calendar, "end_date", "end_date_sk")
+    keyed = lookup_role_dates(keyed, dim_calendar, {"start_date": "start_date_sk", "end_date": "end_date_sk"})
     start, end = F.col("start_date_sk"), F.col("end_date_sk")
     span = F.when((start > 0) & (end > 0), days_between(key_to_date(start), key_to_date(end)))
     late = F.when(after_separation(rsk, F.col("separation_sk")), F.lit("after_separation"))
@@ -88,13 +81,6 @@ def request_flagged(leave_requests: DataFrame, dim_employee: DataFrame, dim_cale
     )
 
 
-def _date_int(d) -> int:
-    import datetime as _dt
-    if isinstance(d, str):
-        d = _dt.date.fromisoformat(d)
-    return d.year * 10000 + d.month * 100 + d.day
-
-
 def fact_request(leave_requests: DataFrame, dim_employee: DataFrame, dim_calendar: DataFrame,
                  as_of=AS_OF) -> DataFrame:
     """Leave requests with three date keys, repaired reasons, approval and hours."""
@@ -107,8 +93,8 @@ def fact_survey(survey: DataFrame, dim_employee: DataFrame, dim_calendar: DataFr
     numbered = number_rows(survey, ["line_no"], "fact_id")
     keyed = lookup_employee(numbered, dim_employee, cutoff_name="separation_sk")
     dated = lookup_date_key(keyed, dim_calendar, "survey_date", "date_sk")
-    kept = dated.filter(~after_separation(F.col("date_sk"), F.col("separation_sk")))
-    return kept.select(*SURVEY_COLUMNS)
+    kept = filter_post_separation(dated, "date_sk", "separation_sk")
+    return project_columns(kept, SURVEY_COLUMNS)
 
 
 def fact_training(training: DataFrame, dim_employee: DataFrame, dim_course: DataFrame) -> DataFrame:
@@ -139,5 +125,5 @@ def fact_performance(reviews: DataFrame, dim_employee: DataFrame, dim_calendar:
 
 __all__ = [
     "attendance_flagged", "fact_attendance", "request_flagged", "fact_request", "fact_survey",
-    "fact_training", "fact_pto", "fact_performance", "after_separation", "date_key",
+    "fact_training", "fact_pto", "fact_performance", "after_separation",
 ]

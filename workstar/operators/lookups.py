@@ -52,6 +52,21 @@ def lookup_date_key(fact: DataFrame, dim_calendar: DataFrame, date_col, sk_name:
     ).drop(f"_cal_{sk_name}", f"_sk_{sk_name}")
 
 
+def lookup_role_dates(fact: DataFrame, dim_calendar: DataFrame, roles: dict[str, str]) -> DataFrame:
+    """One calendar in several roles: each ``date column -> key column`` pair gets its own lookup."""
+    for date_col, sk_name in roles.items():
+        fact = lookup_date_key(fact, dim_calendar, date_col, sk_name)
+    return fact
+
+
+def attach_separation_cutoff(fact: DataFrame, dim_employee: DataFrame, sk: str = "employee_sk",
+                             cutoff_name: str = "separation_sk") -> DataFrame:
+    """Add the separation day key of each fact row's employee (by surrogate key)."""
+    cut = employee_keys(dim_employee).select(F.col("employee_sk").alias("_cut_sk"),
+                                             F.col("separation_sk").alias(cutoff_name))
+    return fact.join(cut, fact[sk] == cut["_cut_sk"], "left").drop("_cut_sk")
+
+
 def lookup_course_key(fact: DataFrame, dim_course: DataFrame) -> DataFrame:
     """(code, name) -> course key; a NULL code matches a NULL code."""
     courses = dim_course.filter(F.col("course_sk") != 0).select(

@@ -12,6 +12,29 @@ from pyspark.sql import functions as F
 from workstar.config import AS_OF, SEED
 from workstar.operators import dimensions as dims
 from workstar.plans.context import HRWarehouse
+from workstar.schemas import WAREHOUSE_TABLES
+
+
+def build_warehouse(spark: SparkSession, data_dir: str, as_of=AS_OF, seed: int | None = None) -> dict[str, DataFrame]:
+    """All nine warehouse tables, by name, built from the extracts (lazy).
+
+    With a ``seed`` the employee dimension carries the seeded demo birth
+    dates, separations and reasons, and the facts are filtered against them.
+    """
+    wh = HRWarehouse(spark, data_dir, as_of, seed if seed is not None else SEED)
+    if seed is not None:
+        from workstar.operators import facts as FB
+        emp = dims.dim_employee_synthetic(wh.extract("staff"), as_of, seed)
+        cal = wh.dim_calendar
+        return {
+            "dim_employee": emp, "dim_department": wh.dim_department, "dim_manager": wh.dim_manager,
+            "dim_calendar": cal, "dim_course": wh.dim_course,
+            "fact_attendance": FB.fact_attendance(wh.extract("attendance"), emp, cal),
+            "fact_request": FB.fact_request(wh.extract("leave_requests"), emp, cal, as_of),
+            "fact_survey": FB.fact_survey(wh.extract("survey_responses"), emp, cal),
+            "fact_training": FB.fact_training(wh.extract("training_events"), emp, wh.dim_course),
+        }
+    return {name: wh.table(name) for name in WAREHOUSE_TABLES}
 
 
 def dim_employee_build(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
