@@ -6,6 +6,10 @@ folder under the shared checkpoint folder: every fact lookup and report then
 scans the small stored dimension (with column pruning and size statistics
 for the join planner) instead of re-running its deduplication and key
 numbering, and a lost executor re-reads it instead of recomputing it.
+
+Stored dimensions are reused by later jobs of the same Spark application
+while their source extract is unchanged (same path, size and modification
+time) and the as-of date is the same.
 """
 
 from __future__ import annotations
@@ -18,7 +22,10 @@ from workstar.config import AS_OF, SEED
 from workstar.operators import dimensions as dims
 from workstar.operators import facts
 from workstar.session import job_folder
-from workstar.sources.extracts import read_extract
+from workstar.sources.extracts import extract_path, read_extract
+
+# Stored dimensions of this Python process: (application, table, as-of, source signature) -> folder.
+_STORED: dict[tuple, str] = {}
 
 
 class HRWarehouse:
@@ -31,11 +38,23 @@ class HRWarehouse:
         self.materialize = materialize
         self._extracts: dict[str, DataFrame] = {}
 
-    def _stored(self, df: DataFrame, name: str) -> DataFrame:
+    def _signature(self, extract: str) -> tuple:
+        sc = self.spark.sparkContext
+        path = sc._jvm.org.apache.hadoop.fs.Path(extract_path(self.data_dir, extract))
+        fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+        summary = fs.getContentSummary(path)
+        return (str(path), summary.getLength(), summary.getFileCount(),
+                fs.getFileStatus(path).getModificationTime())
+
+    def _stored(self, build, name: str, extract: str) -> DataFrame:
         if not self.materialize:
-            return df
-        path = job_folder(self.spark, name)
-        df.write.parquet(path)
+            return build()
+        key = (self.spark.sparkContext.applicationId, name, str(self.as_of), self._signature(extract))
+        path = _STORED.get(key)
+        if path is None:
+            path = job_folder(self.spark, name)
+            build().write.parquet(path)
+            _STORED[key] = path
         return self.spark.read.parquet(path)
 
     def extract(self, name: str) -> DataFrame:
@@ -46,23 +65,23 @@ class HRWarehouse:
     # dimensions
     @cached_property
     def dim_employee(self) -> DataFrame:
-        return self._stored(dims.dim_employee(self.extract("staff"), self.as_of), "dim_employee")
+        return self._stored(lambda: dims.dim_employee(self.extract("staff"), self.as_of), "dim_employee", "staff")
 
     @cached_property
     def dim_department(self) -> DataFrame:
-        return self._stored(dims.dim_department(self.extract("departments")), "dim_department")
+        return self._stored(lambda: dims.dim_department(self.extract("departments")), "dim_department", "departments")
 
     @cached_property
     def dim_manager(self) -> DataFrame:
-        return self._stored(dims.dim_manager(self.extract("managers")), "dim_manager")
+        return self._stored(lambda: dims.dim_manager(self.extract("managers")), "dim_manager", "managers")
 
     @cached_property
     def dim_calendar(self) -> DataFrame:
-        return self._stored(dims.dim_calendar(self.extract("calendar_days")), "dim_calendar")
+        return self._stored(lambda: dims.dim_calendar(self.extract("calendar_days")), "dim_calendar", "calendar_days")
 
     @cached_property
     def dim_course(self) -> DataFrame:
-        return self._stored(dims.dim_course(self.extract("training_events")), "dim_course")
+        return self._stored(lambda: dims.dim_course(self.extract("training_events")), "dim_course", "training_events")
 
     # facts
     @cached_property
