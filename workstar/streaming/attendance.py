@@ -183,8 +183,26 @@ def daily_hours_stream(stream: DataFrame, close_after_days: int = 8,
     return days.select("date", "records", "employees", total.alias("total_hours"))
 
 
+def start_with_partitions(writer, spark, state_partitions: int | None):
+    """Start a stream whose stateful operators use ``state_partitions`` partitions.
+
+    The count is taken from the session when the query starts and then kept
+    in the checkpoint for every later run; the session setting is restored
+    right after the start.
+    """
+    if not state_partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def start_parquet_sink(df: DataFrame, path: str, checkpoint: str, available_now: bool = True,
-                       query_name: str | None = None):
+                       query_name: str | None = None, state_partitions: int | None = None):
     """Append a stream to a Parquet folder; the checkpoint makes restarts exactly-once."""
     writer = df.writeStream.format("parquet").option("path", path) \
         .option("checkpointLocation", checkpoint).outputMode("append")
@@ -192,4 +210,4 @@ def start_parquet_sink(df: DataFrame, path: str, checkpoint: str, available_now:
         writer = writer.queryName(query_name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_with_partitions(writer, df.sparkSession, state_partitions)
