@@ -855,3 +855,25 @@ UNION ALL SELECT 'fact_training', (SELECT count(*) FROM training_events), (SELEC
   (SELECT count(*) FROM fact_training WHERE employee_sk IS NULL), 0)
 SELECT table_name, rows_in, rows_loaded, rows_in - rows_loaded AS rows_removed, null_employee_keys,
   null_date_keys FROM counts"""
+
+ABSENCE_RATE_BY_DEPARTMENT = _with(_DIM_EMPLOYEE, _DIM_CALENDAR, _FACT_ATTENDANCE, _FACT_REQUEST, _LEAVE_DAYS) + """,
+w AS (SELECT e.department, year(c.date) * 100 + month(c.date) AS year_month, sum(f.hours_worked) AS w
+      FROM fact_attendance f JOIN dim_calendar c ON f.date_sk = c.date_sk
+      LEFT JOIN dim_employee e ON f.employee_sk = e.employee_sk
+      WHERE f.employee_sk IS NOT NULL AND f.date_sk > 0 GROUP BY ALL),
+l AS (SELECT e.department, year(d.leave_date) * 100 + month(d.leave_date) AS year_month, count(*) * 8 AS l
+      FROM leave_days d LEFT JOIN dim_employee e ON d.employee_sk = e.employee_sk
+      WHERE d.employee_sk IS NOT NULL GROUP BY ALL),
+both_sides AS (SELECT department, year_month, w, 0 AS l FROM w UNION ALL
+               SELECT department, year_month, NULL, l FROM l)
+SELECT department, year_month, CAST(coalesce(sum(w), 0) AS DECIMAL(15,2)) AS worked_hours,
+  CAST(sum(l) AS BIGINT) AS leave_hours,
+  CASE WHEN coalesce(sum(w), 0) + sum(l) > 0 THEN sum(l) / (coalesce(sum(w), 0) + sum(l)) END AS absence_rate
+FROM both_sides GROUP BY department, year_month"""
+
+SICK_LEAVE_BRADFORD_FACTOR = _with(_DIM_EMPLOYEE, _DIM_CALENDAR, _FACT_REQUEST, _LEAVE_DAYS) + """,
+spells AS (SELECT DISTINCT fact_id, employee_sk, start_day, end_day FROM leave_days
+           WHERE employee_sk IS NOT NULL AND lower(trim(pto_type)) = 'sick leave' AND year(start_day) = 2024)
+SELECT employee_sk, count(*) AS spells, CAST(sum(date_diff('day', start_day, end_day) + 1) AS BIGINT) AS sick_days,
+  count(*) * count(*) * sum(date_diff('day', start_day, end_day) + 1) AS bradford_factor
+FROM spells GROUP BY employee_sk"""
