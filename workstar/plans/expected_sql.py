@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the jobs return.
 
 Each constant is a complete query over the raw extracts registered as views
 under their own names, written independently of the Spark code so the two
