@@ -13,7 +13,9 @@ from workstar.functions.synth import (
     synth_separation_date,
     synth_separation_reason,
 )
-from workstar.operators.keys import add_unknown_member, dedup_keep_first, extract_dimension, number_rows
+from workstar.operators.keys import (
+    add_unknown_member, assign_surrogate_key, dedup_keep_first, extract_dimension, number_rows,
+)
 
 EMPLOYEE_COLUMNS = (
     "employee_sk", "employee_id", "name", "birth_date", "age", "job_title", "department",
@@ -70,7 +72,7 @@ def dim_employee_synthetic(staff: DataFrame, as_of=AS_OF, seed: int = SEED) -> D
 def dim_department(departments: DataFrame) -> DataFrame:
     """One row per exact department name with its smallest source key."""
     first = departments.groupBy("department").agg(F.min("department_key").alias("department_key"))
-    keyed = number_rows(first, ["department_key", "department"], "department_sk", dtype="int")
+    keyed = assign_surrogate_key(first, "department_sk", ["department_key", "department"])
     shaped = keyed.select("department_sk", "department", "department_key")
     return add_unknown_member(shaped, {"department_sk": 0, "department": UNKNOWN, "department_key": 0})
 
@@ -78,7 +80,7 @@ def dim_department(departments: DataFrame) -> DataFrame:
 def dim_manager(managers: DataFrame) -> DataFrame:
     """One row per manager id, first listing kept; keys by listing order."""
     first = dedup_keep_first(managers, ["manager_id"], ["line_no"])
-    keyed = number_rows(first, ["line_no"], "manager_sk", dtype="int")
+    keyed = assign_surrogate_key(first, "manager_sk", ["line_no"])
     shaped = keyed.select("manager_sk", "manager_id", "manager_name", "manager_department")
     return add_unknown_member(shaped, {"manager_sk": 0, "manager_id": 0, "manager_name": UNKNOWN,
                                        "manager_department": UNKNOWN})
@@ -122,7 +124,7 @@ def generate_calendar(start_end: DataFrame) -> DataFrame:
 def dim_course(training_events: DataFrame) -> DataFrame:
     """One course per exact (code, name) pair, keyed in first-seen order."""
     pairs = extract_dimension(training_events, ["course_code", "course_name"], "line_no")
-    keyed = number_rows(pairs, ["_first"], "course_sk", dtype="int")
+    keyed = assign_surrogate_key(pairs, "course_sk", ["_first"])
     shaped = keyed.select("course_sk", "course_code", "course_name")
     return add_unknown_member(shaped, {"course_sk": 0, "course_code": UNKNOWN_CODE,
                                        "course_name": UNKNOWN})
@@ -132,6 +134,6 @@ def dim_request_type(leave_requests: DataFrame) -> DataFrame:
     """Lookup of leave types as spelled in the requests, keyed in first-seen order."""
     types = extract_dimension(leave_requests.filter(F.col("pto_type").isNotNull()),
                               ["pto_type"], "line_no")
-    keyed = number_rows(types, ["_first"], "request_type_sk", dtype="int")
+    keyed = assign_surrogate_key(types, "request_type_sk", ["_first"])
     shaped = keyed.select("request_type_sk", "pto_type")
     return add_unknown_member(shaped, {"request_type_sk": 0, "pto_type": UNKNOWN})

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from workstar.config import AS_OF
 from workstar.functions.dates import days_between, key_to_date, parse_date
 from workstar.functions.measures import approval_flag, hours_worked, leave_hours, repair_reason
-from workstar.operators.keys import number_rows
+from workstar.operators.keys import assign_fact_id
 from workstar.operators.lookups import (
     lookup_course_key, lookup_date_key, lookup_employee, lookup_role_dates,
 )
@@ -35,7 +35,7 @@ PERFORMANCE_COLUMNS = ("fact_id", "employee_sk", "reviewer_sk", "date_sk", "over
 def attendance_flagged(attendance: DataFrame, dim_employee: DataFrame,
                        dim_calendar: DataFrame) -> DataFrame:
     """Every attendance row with its fact columns and a ``cause`` (NULL = loaded)."""
-    numbered = number_rows(attendance, ["line_no"], "fact_id")
+    numbered = assign_fact_id(attendance, ["line_no"])
     keyed = lookup_employee(numbered, dim_employee, cutoff_name="separation_sk")
     dated = lookup_date_key(keyed, dim_calendar, "date", "date_sk")
     cause = F.when(
@@ -66,7 +66,7 @@ def request_flagged(leave_requests: DataFrame, dim_employee: DataFrame, dim_cale
     rsk = F.col("request_date_sk")
     early = F.when(rsk.isNull(), F.lit("outside_calendar")).when(~not_future(rsk, as_of), F.lit("future"))
     dated = dated.withColumn("_early", early)
-    numbered = number_rows(dated, ["line_no"], "fact_id", where=F.col("_early").isNull())
+    numbered = assign_fact_id(dated, ["line_no"], where=F.col("_early").isNull())
     keyed = lookup_employee(numbered, dim_employee, cutoff_name="separation_sk")
     keyed = lookup_role_dates(keyed, dim_calendar, {"start_date": "start_date_sk", "end_date": "end_date_sk"})
     start, end = F.col("start_date_sk"), F.col("end_date_sk")
@@ -90,7 +90,7 @@ def fact_request(leave_requests: DataFrame, dim_employee: DataFrame, dim_calenda
 
 def fact_survey(survey: DataFrame, dim_employee: DataFrame, dim_calendar: DataFrame) -> DataFrame:
     """Survey answers keyed by employee and date, without answers after separation."""
-    numbered = number_rows(survey, ["line_no"], "fact_id")
+    numbered = assign_fact_id(survey, ["line_no"])
     keyed = lookup_employee(numbered, dim_employee, cutoff_name="separation_sk")
     dated = lookup_date_key(keyed, dim_calendar, "survey_date", "date_sk")
     kept = filter_post_separation(dated, "date_sk", "separation_sk")
@@ -99,7 +99,7 @@ def fact_survey(survey: DataFrame, dim_employee: DataFrame, dim_calendar: DataFr
 
 def fact_training(training: DataFrame, dim_employee: DataFrame, dim_course: DataFrame) -> DataFrame:
     """Whole-number score per training event; every event is kept."""
-    numbered = number_rows(training, ["line_no"], "fact_id")
+    numbered = assign_fact_id(training, ["line_no"])
     keyed = lookup_employee(numbered, dim_employee)
     coursed = lookup_course_key(keyed, dim_course)
     return coursed.withColumn("score", F.col("score").cast("int")).select(*TRAINING_COLUMNS)
@@ -107,7 +107,7 @@ def fact_training(training: DataFrame, dim_employee: DataFrame, dim_course: Data
 
 def fact_pto(daily_leave: DataFrame, dim_employee: DataFrame, dim_calendar: DataFrame) -> DataFrame:
     """Leave hours and type per employee day; every row kept."""
-    numbered = number_rows(daily_leave, ["date", "employee_id", "hours", "pto_type"], "fact_id")
+    numbered = assign_fact_id(daily_leave, ["date", "employee_id", "hours", "pto_type"])
     keyed = lookup_employee(numbered, dim_employee)
     dated = lookup_date_key(keyed, dim_calendar, "date", "date_sk")
     return dated.select(*PTO_COLUMNS)
@@ -115,8 +115,7 @@ def fact_pto(daily_leave: DataFrame, dim_employee: DataFrame, dim_calendar: Data
 
 def fact_performance(reviews: DataFrame, dim_employee: DataFrame, dim_calendar: DataFrame) -> DataFrame:
     """Review score keyed by reviewed employee, reviewer and review date."""
-    numbered = number_rows(reviews, ["review_date", "employee_id", "manager_id", "overall_score"],
-                           "fact_id")
+    numbered = assign_fact_id(reviews, ["review_date", "employee_id", "manager_id", "overall_score"])
     keyed = lookup_employee(numbered, dim_employee)
     keyed = lookup_employee(keyed, dim_employee, id_col="manager_id", sk_name="reviewer_sk")
     dated = lookup_date_key(keyed, dim_calendar, "review_date", "date_sk")

@@ -83,3 +83,26 @@ def levels_from_roots(lines: DataFrame, max_rounds: int | None = None) -> DataFr
         rounds_found.append(nxt)
         frontier = nxt
     return _union(rounds_found)
+
+
+def hierarchy_closure(edges: DataFrame, max_depth: int | None = None) -> DataFrame:
+    """(employee_id, ancestor_id, depth) at any depth, shortest depth, never the employee itself.
+
+    ``edges`` has employee_id and manager_id columns.  Cycles end the search;
+    ``max_depth`` optionally bounds the number of rounds.
+    """
+    rounds = None if max_depth is None else max(max_depth - 1, 0)
+    pairs = ancestor_pairs(edges, rounds)
+    return pairs.filter(F.col("employee_id") != F.col("ancestor_id"))
+
+
+def employee_manager(employees: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each employee with the manager(s) named on their edges, the manager looked up as an employee.
+
+    An employee without an edge keeps one row with NULL manager columns.
+    """
+    e = edges.select(F.col("employee_id").alias("_e"), "manager_id").distinct()
+    with_mgr = employees.join(e, employees["employee_id"] == e["_e"], "left").drop("_e")
+    mgr = employees.select(F.col("employee_id").alias("_m"), F.col("employee_sk").alias("manager_sk"),
+                           F.col("name").alias("manager_name"))
+    return with_mgr.join(mgr, with_mgr["manager_id"] == mgr["_m"], "left").drop("_m")

@@ -158,3 +158,15 @@ def add_unknown_member(dim: DataFrame, defaults: dict) -> DataFrame:
     row = [F.lit(defaults.get(f.name)).cast(f.dataType).alias(f.name) for f in fields]
     unknown = spark.range(1).select(*row)
     return unknown.unionByName(dim)
+
+
+def assign_surrogate_key(df: DataFrame, name: str, order_by: Sequence) -> DataFrame:
+    """Number a deduplicated dimension 1..N in ``order_by`` order, as its first column (INT)."""
+    keyed = number_rows(df, order_by, name, dtype="int")
+    return keyed.select(name, *[c for c in keyed.columns if c != name])
+
+
+def assign_fact_id(df: DataFrame, order_by: Sequence, name: str = "fact_id",
+                   where: Column | None = None) -> DataFrame:
+    """Number fact rows 1..N (BIGINT) in source order; with ``where`` only those rows count."""
+    return number_rows(df, order_by, name, where=where)

@@ -80,3 +80,8 @@ def calendar_attributes(fact: DataFrame, dim_calendar: DataFrame, sk_col: str, c
     """Attach calendar attributes of ``sk_col`` (key 0 gives the unknown row's zeros)."""
     cal = dim_calendar.select(F.col("date_sk").alias(f"_c_{sk_col}"), *cols)
     return fact.join(cal, fact[sk_col] == cal[f"_c_{sk_col}"], "left").drop(f"_c_{sk_col}")
+
+
+def lookup_employee_key(fact: DataFrame, dim_employee: DataFrame, id_col: str = "employee_id") -> DataFrame:
+    """Employee id -> ``employee_sk``; NULL or unknown ids give NULL."""
+    return lookup_employee(fact, dim_employee, id_col=id_col)

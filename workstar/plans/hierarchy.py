@@ -7,29 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workstar.config import AS_OF
-from workstar.operators.hierarchy import ancestor_pairs, levels_from_roots, reporting_edges
+from workstar.operators.hierarchy import (
+    ancestor_pairs, employee_manager, hierarchy_closure, levels_from_roots, reporting_edges,
+)
 from workstar.plans.context import HRWarehouse
 
 
 def employee_manager_lookup(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Each employee with their manager(s) from the reporting lines, the manager also an employee."""
     wh = HRWarehouse(spark, data_dir, as_of)
-    emp = wh.employees().select("employee_sk", "employee_id")
-    edges = reporting_edges(wh.extract("reporting_lines")).select(
-        F.col("employee_id").alias("_e"), "manager_id")
-    with_mgr = emp.join(edges, emp["employee_id"] == edges["_e"], "left").drop("_e")
-    mgr = wh.employees().select(F.col("employee_id").alias("_m"), F.col("employee_sk").alias("manager_sk"),
-                                F.col("name").alias("manager_name"))
-    out = with_mgr.join(mgr, with_mgr["manager_id"] == mgr["_m"], "left")
+    emp = wh.employees().select("employee_sk", "employee_id", "name")
+    out = employee_manager(emp, reporting_edges(wh.extract("reporting_lines")))
     return out.select("employee_sk", "employee_id", "manager_id", "manager_sk", "manager_name")
 
 
 def reporting_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every employee's managers at any depth (shortest depth), ending safely at cycles."""
     lines = HRWarehouse(spark, data_dir).extract("reporting_lines")
-    pairs = ancestor_pairs(reporting_edges(lines))
-    return pairs.filter(F.col("employee_id") != F.col("ancestor_id")).select(
-        "employee_id", "ancestor_id", F.col("depth").cast("int"))
+    pairs = hierarchy_closure(reporting_edges(lines))
+    return pairs.select("employee_id", "ancestor_id", F.col("depth").cast("int"))
 
 
 def reporting_levels(spark: SparkSession, data_dir: str) -> DataFrame:

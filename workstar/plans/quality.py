@@ -235,6 +235,11 @@ def load_report(extract, table) -> DataFrame:
     return out
 
 
+def validate_load(extract, table) -> DataFrame:
+    """Per warehouse table: input, loaded and removed rows and unresolved fact keys (see ``load_report``)."""
+    return load_report(extract, table)
+
+
 def load_validation_report(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Per warehouse table: rows read, loaded, removed, and facts with unresolved keys."""
     wh = HRWarehouse(spark, data_dir, as_of)

@@ -67,3 +67,13 @@ def write_csv(df: DataFrame, path: str, mode: str = "error") -> None:
     (df.write.mode(mode).option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
+
+
+def csv_scan_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Headed CSV with a declared schema, bound by header name (see ``read_csv_by_header``)."""
+    return read_csv_by_header(spark, path, schema)
+
+
+def csv_export(df: DataFrame, path: str) -> None:
+    """Write a table as headed CSV into a new folder (see ``write_csv``)."""
+    write_csv(df, path)
