@@ -122,9 +122,9 @@ def number_rows(df: DataFrame, order_by: Sequence, name: str, partitions: int |
         split = _range_bucket(df, second, sub_buckets)
         keyed = keyed.withColumn("_side", side).withColumn(
             "_b2", F.when(F.col("_side") == 1, split).otherwise(F.lit(0))).drop("_hot", "_has_hot")
+        keys = ["_b1", "_side", "_b2"]
     else:
-        keyed = keyed.withColumn("_side", F.lit(0)).withColumn("_b2", F.lit(0))
-    keys = ["_b1", "_side", "_b2"]
+        keys = ["_b1"]
     counted = F.lit(1) if where is None else F.when(where, 1).otherwise(0)
     keyed = keyed.withColumn("_counted", counted)
     sizes = keyed.groupBy(*keys).agg(F.sum("_counted").alias("_n"))
