@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from workstar.config import SEPARATION_REASONS
-from workstar.functions.dates import age_at_separation, age_years, lit_date
+from workstar.functions.dates import lit_date
 
 
 def uniform(seed: int, tag: str, id_col) -> Column:
@@ -70,5 +70,5 @@ def synth_separation_reason(id_col, separation, age_at: Column, seed: int) -> Co
 
 __all__ = [
     "uniform", "randint", "synth_birth_date", "synth_leaver_flag",
-    "synth_separation_date", "synth_separation_reason", "age_years", "age_at_separation",
+    "synth_separation_date", "synth_separation_reason",
 ]

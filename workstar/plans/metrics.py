@@ -58,10 +58,6 @@ def diversity_metrics(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFr
         M.diversity_metrics(emp, "ethnicity", ["department"], as_of))
 
 
-def _month_starts(first: _dt.date, last: _dt.date):
-    return F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH"))
-
-
 def monthly_headcount(spark: SparkSession, data_dir: str, as_of=AS_OF,
                       first=_dt.date(2023, 1, 1), last=_dt.date(2025, 12, 1)) -> DataFrame:
     """Active headcount per department at each month end, January 2023 to December 2025.
