@@ -877,3 +877,18 @@ spells AS (SELECT DISTINCT fact_id, employee_sk, start_day, end_day FROM leave_d
 SELECT employee_sk, count(*) AS spells, CAST(sum(date_diff('day', start_day, end_day) + 1) AS BIGINT) AS sick_days,
   count(*) * count(*) * sum(date_diff('day', start_day, end_day) + 1) AS bradford_factor
 FROM spells GROUP BY employee_sk"""
+
+OVERTIME_REPORT = _ATT + """
+SELECT e.department, c.year * 100 + c.month AS year_month, count(*) AS long_shifts,
+  count(DISTINCT f.employee_sk) AS employees, CAST(sum(f.hours_worked - 10) AS DECIMAL(15,2)) AS overtime_hours
+FROM fact_attendance f JOIN dim_calendar c ON f.date_sk = c.date_sk
+LEFT JOIN dim_employee e ON f.employee_sk = e.employee_sk
+WHERE f.date_sk > 0 AND f.hours_worked > 10
+GROUP BY e.department, c.year * 100 + c.month"""
+
+MANAGER_SPAN_OF_CONTROL = """
+SELECT manager_id, count(*) AS direct_reports,
+  CASE WHEN count(*) < 3 THEN 'below' WHEN count(*) > 10 THEN 'above' ELSE 'within' END AS span_band
+FROM (SELECT DISTINCT employee_id, manager_id FROM reporting_lines
+      WHERE manager_id IS NOT NULL AND manager_id <> employee_id)
+GROUP BY manager_id"""

@@ -55,3 +55,13 @@ def org_headcount_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("total_reports"))
     return direct.join(total, "manager_id", "left").select(
         "manager_id", "direct_reports", F.coalesce("total_reports", F.lit(0)).cast("bigint").alias("total_reports"))
+
+
+def manager_span_of_control(spark: SparkSession, data_dir: str, low: int = 3, high: int = 10) -> DataFrame:
+    """Direct reports per manager against a target range, labelled below, within or above it."""
+    lines = HRWarehouse(spark, data_dir).extract("reporting_lines")
+    edges = reporting_edges(lines).filter(F.col("employee_id") != F.col("manager_id"))
+    spans = edges.groupBy("manager_id").agg(F.count(F.lit(1)).alias("direct_reports"))
+    n = F.col("direct_reports")
+    band = F.when(n < low, "below").when(n > high, "above").otherwise("within")
+    return spans.withColumn("span_band", band)

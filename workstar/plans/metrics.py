@@ -475,3 +475,17 @@ def department_scorecard(spark: SparkSession, data_dir: str, as_of=AS_OF, year:
         F.coalesce("leave_hours_2024", F.lit(0).cast("bigint")).alias("leave_hours_2024"),
         "avg_satisfaction_2024",
         F.coalesce("completed_trainings_2024", F.lit(0).cast("bigint")).alias("completed_trainings_2024"))
+
+
+def overtime_report(spark: SparkSession, data_dir: str, as_of=AS_OF, threshold: float = 10.0) -> DataFrame:
+    """Shifts longer than a threshold (10 hours) per department and month, with the hours beyond it.
+
+    Uses attendance facts on calendar days; the month is the calendar row's.
+    """
+    wh = HRWarehouse(spark, data_dir, as_of)
+    long_shifts = wh.fact_attendance.filter((F.col("date_sk") > 0) & (F.col("hours_worked") > threshold))
+    star = _with_calendar(_with_department(long_shifts, wh), wh, ["year", "month"])
+    extra = F.col("hours_worked") - F.lit(threshold).cast("decimal(5,2)")
+    return star.groupBy("department", (F.col("year") * 100 + F.col("month")).cast("int").alias("year_month")).agg(
+        F.count(F.lit(1)).alias("long_shifts"), F.countDistinct("employee_sk").alias("employees"),
+        F.sum(extra).cast("decimal(15,2)").alias("overtime_hours"))
