@@ -94,7 +94,7 @@ def _punch_first_rows(window_us: int):
 
 
 def punch_stream(stream: DataFrame, window_days: int = 7, watermark_delay: str = "1 hour",
-                 buckets: int = 256) -> DataFrame:
+                 buckets: int | None = None) -> DataFrame:
     """First arrival of every punch; later copies within the window are dropped.
 
     Input: clock records with ``recorded_at`` (arrival) and ``line_no``.
@@ -104,8 +104,13 @@ def punch_stream(stream: DataFrame, window_days: int = 7, watermark_delay: str =
     copies of a punch always meet in one group, Python runs once per bucket
     and micro-batch (not once per punch), and a pooled high-volume employee
     id is spread over all buckets.  A bucket's state holds only punches whose
-    window is still open.
+    window is still open.  By default there are 64 buckets per shuffle
+    partition (at least 256), so state per bucket stays small as the cluster
+    and the feed grow.
     """
+    if buckets is None:
+        partitions = int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        buckets = max(256, 64 * partitions)
     timed = _with_event_time(stream, "recorded_at", watermark_delay)
     identity = F.to_json(F.struct(*PUNCH_KEY), {"ignoreNullFields": "false"})
     keyed = timed.withColumn("_punch", identity).withColumn(
@@ -122,6 +127,7 @@ def punch_stream(stream: DataFrame, window_days: int = 7, watermark_delay: str =
 
 _DAY_OUT = T.StructType([
     T.StructField("date", T.DateType()),
+    T.StructField("bucket", T.IntegerType()),
     T.StructField("records", T.LongType()),
     T.StructField("employees", T.LongType()),
     T.StructField("hundredths", T.LongType()),
@@ -137,12 +143,12 @@ _DAY_STATE = T.StructType([
 
 def _day_totals(close_after_days: int):
     def totals(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        day = key[0]
+        day, bucket = key
         if state.hasTimedOut:
             records, hundredths, has_hours, ids = state.get
             state.remove()
-            yield pd.DataFrame({"date": [day], "records": [records], "employees": [len(ids)],
-                                "hundredths": [hundredths], "has_hours": [has_hours]})
+            yield pd.DataFrame({"date": [day], "bucket": [bucket], "records": [records],
+                                "employees": [len(ids)], "hundredths": [hundredths], "has_hours": [has_hours]})
             return
         rows = pd.concat(list(batches), ignore_index=True)
         records, hundredths, has_hours, ids = state.get if state.exists else (0, 0, False, [])
@@ -160,15 +166,25 @@ def _day_totals(close_after_days: int):
     return totals
 
 
-def daily_hours_stream(stream: DataFrame, close_after_days: int = 8,
-                       watermark_delay: str = "1 hour") -> DataFrame:
-    """Daily records, distinct employees and hours, emitted when each day closes.
+def daily_hours_stream(stream: DataFrame, close_after_days: int = 8, watermark_delay: str = "1 hour",
+                       buckets: int | None = None) -> DataFrame:
+    """Per-day partial totals, emitted when each day closes.
 
     A row counts for its date only if it arrives before the start of the day
     ``close_after_days`` days after that date; later rows and rows without a
-    date are dropped.  Resent copies are counted like any row.  A day's state
-    holds its counters and the distinct ids seen that day.
+    date are dropped.  Resent copies are counted like any row.
+
+    A day's rows are split into ``buckets`` by a hash of the employee id, so
+    a busy day is spread over many tasks and each state holds only the ids
+    of its bucket.  Each (day, bucket) emits one partial row when the day
+    closes: records, distinct employees, hours in hundredths.  Buckets hold
+    disjoint ids, so ``daily_totals`` adds the partials up exactly.  The
+    default is one bucket per eight shuffle partitions: each (day, bucket)
+    costs one Python call per micro-batch, so small feeds want few buckets
+    and large clusters many.
     """
+    if buckets is None:
+        buckets = max(1, int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 8)
     timed = _with_event_time(stream, "recorded_at", watermark_delay)
     close = F.to_timestamp_ntz(F.date_add(F.col("date"), close_after_days))
     # One expression that mentions the event time, so the optimizer keeps it
@@ -176,11 +192,19 @@ def daily_hours_stream(stream: DataFrame, close_after_days: int = 8,
     rule = F.col("_event_ts").isNotNull() & F.col("date").isNotNull() & (F.col("recorded_at") < close)
     counted = timed.filter(F.coalesce(rule, F.lit(False)))
     hundredths = (hours_worked("clock_in_time", "clock_out_time") * 100).cast("bigint")
-    prepared = counted.select("date", "employee_id", hundredths.alias("hundredths"), "_event_ts")
-    days = prepared.groupBy("date").applyInPandasWithState(
+    bucket = F.pmod(F.xxhash64("employee_id"), F.lit(buckets)).cast("int")
+    prepared = counted.select("date", bucket.alias("bucket"), "employee_id", hundredths.alias("hundredths"),
+                              "_event_ts")
+    return prepared.groupBy("date", "bucket").applyInPandasWithState(
         _day_totals(close_after_days), _DAY_OUT, _DAY_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    total = F.when(F.col("has_hours"), F.col("hundredths").cast("decimal(20,0)") / 100).cast("decimal(15,2)")
-    return days.select("date", "records", "employees", total.alias("total_hours"))
+
+
+def daily_totals(partials: DataFrame) -> DataFrame:
+    """Daily records, distinct employees and total hours from the per-bucket partials."""
+    hours = F.when(F.max("has_hours"), F.sum("hundredths").cast("decimal(20,0)") / 100).cast("decimal(15,2)")
+    return partials.groupBy("date").agg(
+        F.sum("records").cast("bigint").alias("records"), F.sum("employees").cast("bigint").alias("employees"),
+        hours.alias("total_hours"))
 
 
 def start_with_partitions(writer, spark, state_partitions: int | None):
