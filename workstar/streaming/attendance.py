@@ -104,13 +104,13 @@ def punch_stream(stream: DataFrame, window_days: int = 7, watermark_delay: str =
     copies of a punch always meet in one group, Python runs once per bucket
     and micro-batch (not once per punch), and a pooled high-volume employee
     id is spread over all buckets.  A bucket's state holds only punches whose
-    window is still open.  By default there are 64 buckets per shuffle
+    window is still open.  By default there are 8 buckets per shuffle
     partition (at least 256), so state per bucket stays small as the cluster
-    and the feed grow.
+    and the feed grow; each bucket costs one Python call per micro-batch.
     """
     if buckets is None:
         partitions = int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        buckets = max(256, 64 * partitions)
+        buckets = max(256, 8 * partitions)
     timed = _with_event_time(stream, "recorded_at", watermark_delay)
     identity = F.to_json(F.struct(*PUNCH_KEY), {"ignoreNullFields": "false"})
     keyed = timed.withColumn("_punch", identity).withColumn(
