@@ -77,9 +77,11 @@ def _dominant_values(df: DataFrame, b1: Column, v: Column, order: list[Column],
     """
     sample = df.filter(F.pmod(F.xxhash64(*order), F.lit(sample_rate)) == 0)
     per_value = sample.groupBy(b1.alias("_b1"), v.alias("_hv")).agg(F.count(F.lit(1)).alias("_c"))
+    # max over (count, value) breaks ties by value, so a recomputation picks
+    # the same value and every branch of the plan buckets rows alike.
     per_bucket = per_value.groupBy("_b1").agg(
-        F.max_by(F.struct("_hv"), "_c").alias("_top"), F.max("_c").alias("_top_c"), F.sum("_c").alias("_all_c"))
-    dominant = (F.col("_top_c") >= 4) & (F.col("_top_c") * 2 >= F.col("_all_c"))
+        F.max(F.struct("_c", "_hv")).alias("_top"), F.sum("_c").alias("_all_c"))
+    dominant = (F.col("_top._c") >= 4) & (F.col("_top._c") * 2 >= F.col("_all_c"))
     return per_bucket.filter(dominant).select("_b1", F.col("_top._hv").alias("_hot"), F.lit(True).alias("_has_hot"))
 
 
