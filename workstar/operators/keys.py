@@ -134,8 +134,10 @@ def number_rows(df: DataFrame, order_by: Sequence, name: str, partitions: int |
     offsets = sizes.select(*keys, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_off"))
     # Range partitioning on the bucket key gives every task about one bucket
     # and already clusters the rows the window needs, so no second shuffle.
+    # The partition count is left to the session so adaptive execution can
+    # merge neighbouring ranges when the input is small.
     inside = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = keyed.repartitionByRange(n, *keys).withColumn("_pos", F.sum("_counted").over(inside))
+    local = keyed.repartitionByRange(*keys).withColumn("_pos", F.sum("_counted").over(inside))
     out = (
         local.join(F.broadcast(offsets), keys)
         .withColumn(name, F.when(F.col("_counted") == 1, F.col("_off") + F.col("_pos")).cast(dtype))
