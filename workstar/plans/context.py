@@ -17,6 +17,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from workstar.config import AS_OF, SEED
 from workstar.operators import dimensions as dims
@@ -29,6 +30,8 @@ _STORED: dict[tuple, str] = {}
 
 
 class HRWarehouse:
+    """Extracts of one folder and the warehouse tables built from them, as of a date."""
+
     def __init__(self, spark: SparkSession, data_dir: str, as_of=AS_OF, seed: int = SEED,
                  materialize: bool = True):
         self.spark = spark
@@ -46,11 +49,18 @@ class HRWarehouse:
         return (str(path), summary.getLength(), summary.getFileCount(),
                 fs.getFileStatus(path).getModificationTime())
 
+    def _exists(self, folder: str) -> bool:
+        sc = self.spark.sparkContext
+        path = sc._jvm.org.apache.hadoop.fs.Path(folder)
+        return path.getFileSystem(sc._jsc.hadoopConfiguration()).exists(path)
+
     def _stored(self, build, name: str, extract: str) -> DataFrame:
         if not self.materialize:
             return build()
         key = (self.spark.sparkContext.applicationId, name, str(self.as_of), self._signature(extract))
         path = _STORED.get(key)
+        if path is not None and not self._exists(path):
+            path = None
         if path is None:
             path = job_folder(self.spark, name)
             build().write.parquet(path)
@@ -121,7 +131,6 @@ class HRWarehouse:
 
     def employees(self) -> DataFrame:
         """Real members of the employee dimension (unknown member excluded)."""
-        from pyspark.sql import functions as F
         return self.dim_employee.filter(F.col("employee_sk") != 0)
 
     def table(self, name: str) -> DataFrame:
