@@ -171,3 +171,18 @@ def test_date_normalisation_skips_absent_columns(spark):
     df = spark.createDataFrame([("2024-02-30", "03/04/2024")], "a string, b string")
     r = normalize_dates(df, ["a", "b", "missing"]).first()
     assert (r.a, r.b) == (None, D_(2024, 3, 4))
+
+
+def test_generated_calendar_agrees_with_the_calendar_extract(spark):
+    from conftest import sample_dir
+    from workstar.plans import warehouse
+    d = sample_dir("sf0.01")
+    gen = warehouse.calendar_generate(spark, d)
+    ext = warehouse.dim_calendar_build(spark, d).filter("date_sk <> 0")
+    cols = ["year", "quarter", "month", "day", "weekday", "is_weekend", "month_name", "dow_name"]
+    joined = gen.alias("g").join(ext.alias("e"), "date_sk")
+    assert joined.count() == ext.count() == gen.count()
+    for c in cols:
+        assert joined.filter(F.col(f"g.{c}") != F.col(f"e.{c}")).count() == 0, c
+    weeks = joined.filter((F.col("e.week_of_year") != 0) & (F.col("g.week_of_year") != F.col("e.week_of_year")))
+    assert weeks.count() == 0
