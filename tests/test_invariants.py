@@ -89,3 +89,25 @@ def test_numbering_splits_a_dominant_leading_value_without_breaking_order(spark)
     assert [r.n for r in rows] == list(range(1, 6001))
     keys = [(r.d is not None, r.d if r.d is not None else -1, r.k) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_spread_lookup_matches_each_row_once_and_spreads_the_hot_id(spark):
+    from workstar.operators.lookups import heavy_hitters, lookup_employee, lookup_employee_spread
+    from workstar.schemas import WAREHOUSE_SCHEMAS
+    dim = spark.createDataFrame(
+        [(0, 0), (1, 11), (2, 12), (3, 13)], "employee_sk long, employee_id long").select(
+        *[F.col(f.name) if f.name in ("employee_sk", "employee_id") else F.lit(None).cast(f.dataType).alias(f.name)
+          for f in WAREHOUSE_SCHEMAS["dim_employee"].fields])
+    # one id holds a third of the rows; NULL and unknown ids are included
+    fact = spark.range(0, 3000).select(
+        F.col("id").alias("line_no"),
+        F.when(F.col("id") % 3 == 0, F.lit(11)).when(F.col("id") % 7 == 0, None)
+        .when(F.col("id") % 11 == 0, F.lit(99)).otherwise(F.lit(12) + F.col("id") % 2).alias("employee_id"))
+    hot = heavy_hitters(fact, "employee_id", [F.col("line_no")], min_share=0.2, sample_rate=10)
+    assert {r.employee_id for r in hot.collect()} == {11, 12, 13}
+    spread = lookup_employee_spread(fact, dim, [F.col("line_no")], hot, spread=8)
+    plain = lookup_employee(fact, dim)
+    assert sorted(map(tuple, spread.select("line_no", "employee_sk").collect())) == \
+        sorted(map(tuple, plain.select("line_no", "employee_sk").collect()))
+    salts = fact.filter("employee_id = 11").select(F.pmod(F.xxhash64("line_no"), F.lit(8)).alias("s")).distinct()
+    assert salts.count() == 8

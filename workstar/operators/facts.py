@@ -16,7 +16,8 @@ from workstar.functions.dates import days_between, key_to_date, parse_date
 from workstar.functions.measures import approval_flag, hours_worked, leave_hours, repair_reason
 from workstar.operators.keys import assign_fact_id
 from workstar.operators.lookups import (
-    lookup_course_key, lookup_date_key, lookup_employee, lookup_role_dates,
+    heavy_hitters, lookup_course_key, lookup_date_key, lookup_employee, lookup_employee_spread,
+    lookup_role_dates,
 )
 from workstar.operators.transform import (
     after_separation, filter_post_separation, not_future, project_columns,
@@ -36,7 +37,11 @@ def attendance_flagged(attendance: DataFrame, dim_employee: DataFrame,
                        dim_calendar: DataFrame) -> DataFrame:
     """Every attendance row with its fact columns and a ``cause`` (NULL = loaded)."""
     numbered = assign_fact_id(attendance, ["line_no"])
-    keyed = lookup_employee(numbered, dim_employee, cutoff_name="separation_sk")
+    # A pooled id can carry a large share of all clock records: its rows are
+    # spread over several join tasks instead of landing on one.
+    hot = heavy_hitters(attendance, "employee_id", [F.col("line_no")])
+    keyed = lookup_employee_spread(numbered, dim_employee, [F.col("line_no")], hot,
+                                   cutoff_name="separation_sk")
     dated = lookup_date_key(keyed, dim_calendar, "date", "date_sk")
     cause = F.when(
         after_separation(F.col("date_sk"), F.col("separation_sk")),

@@ -85,3 +85,44 @@ def calendar_attributes(fact: DataFrame, dim_calendar: DataFrame, sk_col: str, c
 def lookup_employee_key(fact: DataFrame, dim_employee: DataFrame, id_col: str = "employee_id") -> DataFrame:
     """Employee id -> ``employee_sk``; NULL or unknown ids give NULL."""
     return lookup_employee(fact, dim_employee, id_col=id_col)
+
+
+def heavy_hitters(df: DataFrame, key: str, order_cols, min_share: float = 0.01,
+                  sample_rate: int = 100) -> DataFrame:
+    """Key values holding at least ``min_share`` of a hash sample of the rows.
+
+    The sample keeps rows whose ``order_cols`` hash to 0 modulo ``sample_rate``,
+    so it is the same on every run.  At most 1 / ``min_share`` values can
+    qualify, so the result is small enough to broadcast whatever the input.
+    """
+    sample = df.filter(F.pmod(F.xxhash64(*order_cols), F.lit(sample_rate)) == 0).select(key)
+    total = sample.agg(F.count(F.lit(1))).scalar()
+    counts = sample.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
+    return counts.filter(F.col("_c") >= F.greatest(total, F.lit(1)) * F.lit(min_share)).select(key)
+
+
+def lookup_employee_spread(fact: DataFrame, dim_employee: DataFrame, salt_cols, hot_ids: DataFrame,
+                           spread: int = 16, id_col: str = "employee_id", sk_name: str = "employee_sk",
+                           cutoff_name: str | None = None) -> DataFrame:
+    """``lookup_employee`` that spreads the rows of very frequent ids over ``spread`` tasks.
+
+    Fact rows of a hot id get a salt from a hash of ``salt_cols`` (stable
+    across retries); the dimension rows of hot ids are repeated once per
+    salt, all other ids keep salt 0.  Every fact row still meets exactly one
+    dimension row, and the hot id's rows no longer share one join task.
+    """
+    hot = F.broadcast(hot_ids.select(F.col(hot_ids.columns[0]).alias("_hot_id"), F.lit(True).alias("_is_hot")))
+    tagged = fact.join(hot, fact[id_col] == hot["_hot_id"], "left").drop("_hot_id")
+    tagged = tagged.withColumn("_salt", F.when(F.col("_is_hot"), F.pmod(F.xxhash64(*salt_cols), F.lit(spread)))
+                               .otherwise(F.lit(0)).cast("int")).drop("_is_hot")
+    keys = employee_keys(dim_employee)
+    cols = [F.col("employee_id").alias("_lk_id"), F.col("employee_sk").alias(sk_name)]
+    if cutoff_name:
+        cols.append(F.col("separation_sk").alias(cutoff_name))
+    keys = keys.select(*cols)
+    keys = keys.join(hot, keys["_lk_id"] == hot["_hot_id"], "left").drop("_hot_id")
+    all_salts = F.sequence(F.lit(0), F.lit(spread - 1))
+    keys = keys.withColumn("_lk_salt", F.explode(F.when(F.col("_is_hot"), all_salts).otherwise(F.array(F.lit(0))))) \
+        .drop("_is_hot")
+    cond = (tagged[id_col] == keys["_lk_id"]) & (tagged["_salt"] == keys["_lk_salt"])
+    return tagged.join(keys, cond, "left").drop("_lk_id", "_lk_salt", "_salt")
