@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workstar.llm import exact_copies, line_copies, mixing, vector_search
+from workstar.llm import exact_copies, line_copies, mixing, pieces, quality, toxicity, vector_search
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,3 +34,23 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's block and slot in a mixture that lifts small sources."""
     return mixing.mixed(table(spark, data_dir, "documents"))
+
+
+def piece_model_path() -> str:
+    """The SentencePiece model used by default, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def piece_encoding(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every document's piece numbers, and whether they decode to its text."""
+    return pieces.encoded(table(spark, data_dir, "documents"), model_path or piece_model_path())
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score and whether the filter keeps it."""
+    return quality.judged(table(spark, data_dir, "documents")).select("doc_id", "quality", "keep")
+
+
+def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score from a model trained on the labelled part outside the held-out third."""
+    return toxicity.toxicity(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
