@@ -1,0 +1,35 @@
+"""Connected components of a graph that is too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from workstar.llm.storage import stored
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``edges`` (a, b); the component is its smallest node.
+
+    Alternates two steps until nothing changes: every node links its larger
+    neighbours to its smallest one, then its smaller neighbours.  Paths halve
+    with each round, so the number of rounds grows with the logarithm of the
+    longest one.  Nodes must be of an orderable type and not null.
+    """
+    links = (edges.filter("a <> b")
+             .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+    before = None
+    while True:
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("m", "u"))
+        larger = both.join(least, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = larger.groupBy("u").agg(F.min("v").alias("m"))
+        smaller = larger.join(least, "u").filter("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links = stored(smaller.unionByName(least.select("u", F.col("m").alias("v"))).distinct(), "components")
+        state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if state == before:
+            break
+        before = state
+    nodes = links.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    roots = links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return nodes.unionByName(roots)

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workstar.llm import exact_copies, line_copies, mixing, pieces, quality, toxicity, vector_search
+from workstar.llm import (
+    exact_copies, licenses, line_copies, mixing, near_copies, passages, pieces, quality, toxicity, vector_search,
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,3 +56,18 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score from a model trained on the labelled part outside the held-out third."""
     return toxicity.toxicity(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of word shingles and the smallest id of its group of near copies."""
+    return near_copies.near_copies(table(spark, data_dir, "documents"))
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence notice in the documents."""
+    return licenses.license_notices(table(spark, data_dir, "documents"))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage of fifty words or more that another document has too."""
+    return passages.repeated_passages(table(spark, data_dir, "documents"))

@@ -28,6 +28,7 @@ SPACE = "▁"
 _UNIGRAM, _BPE = 1, 2
 _NORMAL, _UNKNOWN, _USER_DEFINED, _BYTE = 1, 2, 4, 6
 _INFINITE = float("inf")
+_ROWS_AT_ONCE = 500
 
 
 @dataclass
@@ -77,10 +78,12 @@ class Encoder(dict):
     stretches (space marks and the word behind them) that encode independently.
     """
 
-    def __init__(self, model: PieceModel, remember: int = 200_000):
+    def __init__(self, model: PieceModel, remember: int = 150_000):
         super().__init__()
         self.model, self.remember = model, remember
+        self.older: dict[str, bytes] = {}
         self.prefixes = {p[:n] for p in model.ids for n in range(1, len(p))}
+        self.characters = {p for p in model.ids if len(p) == 1}
         self.apart: dict[tuple[str, str], float] = {}
         self.whole = {p for p in model.ids if self.merged(list(p)) == [p]} if model.merges else set()
         self.unknown_cost = 0.0 if model.merges else 10.0 - min(model.scores.values(), default=0.0)
@@ -103,10 +106,17 @@ class Encoder(dict):
         return np.frombuffer(b"".join(map(self.__getitem__, found)), np.int32)
 
     def __missing__(self, stretch: str) -> bytes:
-        value = np.array(self.shortest_path(stretch), np.int32).tobytes()
+        if len(self) >= self.remember:  # the older half goes, what is still in use comes back from it
+            self.older = dict(self)
+            self.clear()
+        value = self.older.pop(stretch, None)
+        if value is not None:
+            self[stretch] = value
+            return value
+        plain = self.model.merges and self.characters.issuperset(stretch)
+        path = self.free_path(stretch) if plain else self.shortest_path(stretch)
+        value = np.array(path, np.int32).tobytes()
         if len(stretch) <= 32:
-            if len(self) >= self.remember:
-                self.clear()
             self[stretch] = value
         return value
 
@@ -128,6 +138,42 @@ class Encoder(dict):
         """Whether merging leaves the two pieces as they are when they stand side by side."""
         return self.merged(list(last + piece)) == [last, piece]
 
+    def free_path(self, text: str) -> list[int]:
+        """The one path of weight zero that merging gives, found depth first with the longest arcs first.
+
+        No weight is negative, so the first complete path is the shortest.  At
+        most one free path leads to a position, so none is visited twice.
+        """
+        ids, prefixes, apart, size = self.model.ids, self.prefixes, self.apart, len(text)
+        at, last, open_arcs, path = 0, None, None, []
+        while at < size:
+            if open_arcs is None:
+                open_arcs = []
+                for j in range(at + 1, size + 1):
+                    piece = text[at:j]
+                    if piece in ids:
+                        open_arcs.append(piece)
+                    elif piece not in prefixes:
+                        break
+            while open_arcs:
+                piece = open_arcs.pop()
+                if last is None:
+                    free = piece in self.whole
+                else:
+                    weight = apart.get((last, piece))
+                    if weight is None:
+                        weight = apart[last, piece] = 0.0 if self.stay_apart(last, piece) else _INFINITE
+                    free = weight == 0.0
+                if free:
+                    path.append((at, last, open_arcs))
+                    at, last, open_arcs = at + len(piece), piece, None
+                    break
+            else:
+                at, last, open_arcs = path.pop()
+        if len(apart) > 1_000_000:
+            apart.clear()
+        return [ids[piece] for _, piece, _ in path[1:]] + ([ids[last]] if last else [])
+
     def shortest_path(self, text: str) -> list[int]:
         ids, prefixes, apart = self.model.ids, self.prefixes, self.apart
         merges, scores, size = self.model.merges, self.model.scores, len(text)
@@ -193,11 +239,13 @@ def encoded(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col:
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = Encoder(shipped.value)
-        for pdf in batches:
-            pieces = [encoder.encode(t) for t in pdf["text"]]
-            yield pd.DataFrame({
-                "doc_id": pdf["doc_id"], "pieces": pieces, "n_pieces": [len(p) for p in pieces],
-                "decodes": [encoder.decode(p.tolist()) == (t or "") for p, t in zip(pieces, pdf["text"])]})
+        for batch in batches:
+            for first in range(0, len(batch), _ROWS_AT_ONCE):
+                pdf = batch.iloc[first:first + _ROWS_AT_ONCE]
+                pieces = [encoder.encode(t) for t in pdf["text"]]
+                yield pd.DataFrame({
+                    "doc_id": pdf["doc_id"].to_numpy(), "pieces": pieces, "n_pieces": [len(p) for p in pieces],
+                    "decodes": [encoder.decode(p.tolist()) == (t or "") for p, t in zip(pieces, pdf["text"])]})
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     return rows.mapInPandas(
