@@ -35,6 +35,9 @@ MIN_FREQUENT = 16
 MAX_FREQUENT = 400_000
 _COUNT_AT_ONCE = 4_000_000
 _SALT = 64
+_OUTLINE_BITS = 2048
+# Up to so many nodes, their documents are picked without moving the texts.
+FEW_NODES = 200_000
 
 
 def _node(shingles: np.ndarray) -> int | None:
@@ -44,6 +47,13 @@ def _node(shingles: np.ndarray) -> int | None:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def _outline(shingles: np.ndarray) -> bytes:
+    """A bit for every shingle, by its hash."""
+    bits = np.zeros(_OUTLINE_BITS, bool)
+    bits[(shingles & np.uint64(_OUTLINE_BITS - 1)).astype(np.int64)] = True
+    return np.packbits(bits).tobytes()
+
+
 def _survey(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """A row for each document, and one for each shingle that several documents of a stretch share."""
     pending: list[np.ndarray] = []
@@ -52,21 +62,22 @@ def _survey(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     def shared() -> pd.DataFrame:
         found, counts = np.unique(np.concatenate(pending), return_counts=True)
         found, counts = found[counts > 1], counts[counts > 1]
-        return pd.DataFrame({"doc_id": None, "n_shingles": None, "node": None,
+        return pd.DataFrame({"doc_id": None, "n_shingles": None, "node": None, "outline": None,
                              "shingle": pd.array(found.view(np.int64), "Int64"), "n_docs": pd.array(counts, "Int64")})
 
     for pdf in batches:
-        sizes, nodes = [], []
+        sizes, nodes, outlines = [], [], []
         for s in shingle_sets(pdf["text"].tolist(), WORDS):
             sizes.append(len(s))
             nodes.append(_node(s))
+            outlines.append(_outline(s))
             pending.append(s)
             size += len(s)
             if size >= _COUNT_AT_ONCE:
                 yield shared()
                 pending, size = [], 0
         yield pd.DataFrame({"doc_id": pdf["doc_id"], "n_shingles": pd.array(sizes, "Int64"),
-                            "node": pd.array(nodes, "Int64"), "shingle": None, "n_docs": None})
+                            "node": pd.array(nodes, "Int64"), "outline": outlines, "shingle": None, "n_docs": None})
     if pending:
         yield shared()
 
@@ -136,8 +147,9 @@ def _rows(out) -> pd.DataFrame:
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        yield pd.DataFrame({"node": pdf["node"],
-                            "shingles": [s.tobytes() for s in shingle_sets(pdf["text"].tolist(), WORDS)]})
+        yield pd.DataFrame({"node": pdf["node"], "shingles": [
+            s.tobytes() if _node(s) == node else None
+            for node, s in zip(pdf["node"], shingle_sets(pdf["text"].tolist(), WORDS))]})
 
 
 def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -152,11 +164,31 @@ def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pdf.loc[keep, ["a", "b"]]
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _possible(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Drop pairs whose outlines alone show too many shingles that the other set lacks."""
+    for pdf in batches:
+        a, b = (np.frombuffer(b"".join(pdf[c]), np.uint64).reshape(len(pdf), -1) for c in ("a_outline", "b_outline"))
+        shared = np.minimum(pdf["a_n"] - np.bitwise_count(a & ~b).sum(1, dtype=np.int64),
+                            pdf["b_n"] - np.bitwise_count(b & ~a).sum(1, dtype=np.int64))
+        yield pdf.loc[WHOLE * shared >= PART * (pdf["a_n"] + pdf["b_n"] - shared), ["a", "b"]]
+
+
+def _linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose shingle sets are similar enough."""
-    def side(name):
-        return sets.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_shingles"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(_similar, "a long, b long")
+    def side(of: DataFrame, name: str, *columns: str) -> DataFrame:
+        return of.select(F.col("node").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in columns))
+
+    possible = stored(pairs.join(side(nodes, "a", "n", "outline"), "a").join(side(nodes, "b", "n", "outline"), "b")
+                      .filter(_close_sizes("a_n", "b_n")).mapInPandas(_possible, "a long, b long"), "near-possible")
+    meeting = possible.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    chosen = stored(nodes.join(meeting, "node").select("node", "doc_id", "n"), "near-chosen")
+    if chosen.count() <= FEW_NODES:
+        chosen = F.broadcast(chosen)
+    sets = (texts.join(chosen, "doc_id").select("node", "text").mapInPandas(_sets, "node long, shingles binary"))
+    # an id may stand on several texts: only the set that the node was named after counts
+    sets = stored(sets.filter("shingles is not null"), "near-sets").dropDuplicates(["node"])
+    return stored(possible.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
+                  .mapInPandas(_similar, "a long, b long"), "near-links")
 
 
 def _close_sizes(a: str, b: str):
@@ -169,13 +201,13 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     Words are runs of characters other than ASCII white space, with A-Z in
     lower case.  A text with fewer than five words is one shingle; a missing
     text or one without words has none and is linked with nothing.  Rows that
-    repeat an id each get a row.  Rows without an id link others but never name a
+    repeat an id each get a row.  Rows without an id join the group of an equal text, if any, and never name a
     component.  An empty table gives no rows.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     surveyed = stored(texts.mapInPandas(
-        _survey, "doc_id long, n_shingles long, node long, shingle long, n_docs long"), "near-survey")
+        _survey, "doc_id long, n_shingles long, node long, outline binary, shingle long, n_docs long"), "near-survey")
     rows = surveyed.filter("n_shingles is not null").select("doc_id", "n_shingles", "node")
     frequent = (surveyed.filter("shingle is not null").groupBy("shingle").agg(F.sum("n_docs").alias("n_docs"))
                 .filter(F.col("n_docs") >= MIN_FREQUENT)
@@ -192,19 +224,17 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
              .filter("often or low <> high").select("key", "node", "n"))
     index = stored(index, "near-index").distinct()
 
-    centre = index.groupBy("key").agg(F.min(F.struct("node", "n")).alias("centre"))
-    pairs = stored(index.join(centre, "key")
-                   .select(F.col("centre.node").alias("a"), F.col("node").alias("b"), F.col("centre.n").alias("a_n"), "n")
-                   .filter(F.col("a") != F.col("b")).filter(_close_sizes("a_n", "n"))
-                   .select("a", "b").distinct(), "near-pairs")
-
-    # the shingle sets of the nodes that meet another, from one document of each
-    meeting = index.select("node").distinct()
-    chosen = (rows.filter("node is not null and doc_id is not null").join(meeting, "node")
-              .groupBy("node").agg(F.min("doc_id").alias("doc_id")))
-    sets = stored(texts.join(chosen, "doc_id").select("node", "text").mapInPandas(_sets, "node long, shingles binary"),
-                  "near-sets")
-    links = stored(_linked(pairs, sets), "near-links")
+    nodes = stored(surveyed.filter("node is not null and doc_id is not null")
+                   .groupBy("node").agg(F.min(F.struct("doc_id", "n_shingles", "outline")).alias("of"))
+                   .select("node", "of.doc_id", F.col("of.n_shingles").alias("n"), "of.outline"), "near-nodes")
+
+    # first every node with the one that is the centre of most of its keys
+    centre = index.groupBy("key").agg(F.min("node").alias("a"))
+    pairs = (index.join(centre, "key").filter(F.col("a") != F.col("node")).groupBy("node", "a").count()
+             .groupBy("node").agg(F.max(F.struct("count", "a")).alias("most"))
+             .select("most.a", F.col("node").alias("b")))
+    pairs = stored(pairs, "near-pairs")
+    links = _linked(pairs, nodes, texts)
     found = components(links)
 
     # nodes of one key that are in different groups so far
@@ -216,9 +246,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     left = placed.select("key", F.col("node").alias("a"), F.col("n").alias("a_n"), F.col("component").alias("a_of"))
     right = placed.select("key", F.col("node").alias("b"), F.col("n").alias("b_n"), F.col("component").alias("b_of"))
     rest = (left.join(right, "key").filter(F.col("a_of") < F.col("b_of")).filter(_close_sizes("a_n", "b_n"))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-            .join(pairs, ["a", "b"], "left_anti"))
-    more = stored(_linked(rest, sets), "near-links")
+            .select("a", "b").distinct())
+    more = _linked(rest, nodes, texts)
     if not more.isEmpty():
         found = components(links.unionByName(more))
 

@@ -85,6 +85,7 @@ class Encoder(dict):
         self.prefixes = {p[:n] for p in model.ids for n in range(1, len(p))}
         self.characters = {p for p in model.ids if len(p) == 1}
         self.apart: dict[tuple[str, str], float] = {}
+        self.free: dict[int, bool] = {}
         self.whole = {p for p in model.ids if self.merged(list(p)) == [p]} if model.merges else set()
         self.unknown_cost = 0.0 if model.merges else 10.0 - min(model.scores.values(), default=0.0)
         crossing = any(SPACE in p.lstrip(SPACE) for p in model.ids)
@@ -144,35 +145,34 @@ class Encoder(dict):
         No weight is negative, so the first complete path is the shortest.  At
         most one free path leads to a position, so none is visited twice.
         """
-        ids, prefixes, apart, size = self.model.ids, self.prefixes, self.apart, len(text)
-        at, last, open_arcs, path = 0, None, None, []
+        ids, prefixes, free, size = self.model.ids, self.prefixes, self.free, len(text)
+        at, last, open_arcs, path = 0, -1, None, []
         while at < size:
             if open_arcs is None:
                 open_arcs = []
                 for j in range(at + 1, size + 1):
                     piece = text[at:j]
                     if piece in ids:
-                        open_arcs.append(piece)
+                        open_arcs.append((j, ids[piece]))
                     elif piece not in prefixes:
                         break
             while open_arcs:
-                piece = open_arcs.pop()
-                if last is None:
-                    free = piece in self.whole
-                else:
-                    weight = apart.get((last, piece))
-                    if weight is None:
-                        weight = apart[last, piece] = 0.0 if self.stay_apart(last, piece) else _INFINITE
-                    free = weight == 0.0
-                if free:
+                j, number = open_arcs.pop()
+                pair = last << 32 | number
+                ok = free.get(pair)
+                if ok is None:
+                    before = [text[path[-1][0]:at]] if path else []
+                    piece = text[at:j]
+                    ok = free[pair] = self.merged(list("".join(before) + piece)) == [*before, piece]
+                if ok:
                     path.append((at, last, open_arcs))
-                    at, last, open_arcs = at + len(piece), piece, None
+                    at, last, open_arcs = j, number, None
                     break
             else:
                 at, last, open_arcs = path.pop()
-        if len(apart) > 1_000_000:
-            apart.clear()
-        return [ids[piece] for _, piece, _ in path[1:]] + ([ids[last]] if last else [])
+        if len(free) > 300_000:
+            free.clear()
+        return [number for _, number, _ in path[1:]] + ([last] if path else [])
 
     def shortest_path(self, text: str) -> list[int]:
         ids, prefixes, apart = self.model.ids, self.prefixes, self.apart
@@ -206,7 +206,7 @@ class Encoder(dict):
                     cost[j], back[j] = c, (i, piece)
             if text[i] not in ids and so_far + self.unknown_cost < cost[i + 1]:
                 cost[i + 1], back[i + 1] = so_far + self.unknown_cost, (i, None)
-        if len(apart) > 1_000_000:
+        if len(apart) > 100_000:
             apart.clear()
         out: list[int] = []
         j = size

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_SLAB = 1 << 22
+_SLAB = 900_000
 
 
 def _inverse(odd: int) -> int:
