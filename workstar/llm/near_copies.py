@@ -35,7 +35,6 @@ MIN_FREQUENT = 16
 MAX_FREQUENT = 400_000
 _COUNT_AT_ONCE = 4_000_000
 _SALT = 64
-_OUTLINE_BITS = 2048
 # Up to so many nodes, their documents are picked without moving the texts.
 FEW_NODES = 200_000
 
@@ -48,10 +47,20 @@ def _node(shingles: np.ndarray) -> int | None:
 
 
 def _outline(shingles: np.ndarray) -> bytes:
-    """A bit for every shingle, by its hash."""
-    bits = np.zeros(_OUTLINE_BITS, bool)
-    bits[(shingles & np.uint64(_OUTLINE_BITS - 1)).astype(np.int64)] = True
-    return np.packbits(bits).tobytes()
+    """A bit for every shingle, by its hash; between two and four bits for each of them."""
+    bits = np.zeros(max(64, 2 << len(shingles).bit_length()), bool)
+    bits[(shingles & np.uint64(len(bits) - 1)).astype(np.int64)] = True
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+def _missing(x: bytes, y: bytes) -> tuple[int, int]:
+    """Least number of shingles of each set that the other one lacks."""
+    a, b = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+    while len(a) > len(b):
+        a = a[:len(a) // 2] | a[len(a) // 2:]
+    while len(b) > len(a):
+        b = b[:len(b) // 2] | b[len(b) // 2:]
+    return int(np.bitwise_count(a & ~b).sum()), int(np.bitwise_count(b & ~a).sum())
 
 
 def _survey(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -167,9 +176,8 @@ def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _possible(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Drop pairs whose outlines alone show too many shingles that the other set lacks."""
     for pdf in batches:
-        a, b = (np.frombuffer(b"".join(pdf[c]), np.uint64).reshape(len(pdf), -1) for c in ("a_outline", "b_outline"))
-        shared = np.minimum(pdf["a_n"] - np.bitwise_count(a & ~b).sum(1, dtype=np.int64),
-                            pdf["b_n"] - np.bitwise_count(b & ~a).sum(1, dtype=np.int64))
+        lacks = np.array([_missing(x, y) for x, y in zip(pdf["a_outline"], pdf["b_outline"])]).reshape(-1, 2)
+        shared = np.minimum(pdf["a_n"] - lacks[:, 0], pdf["b_n"] - lacks[:, 1])
         yield pdf.loc[WHOLE * shared >= PART * (pdf["a_n"] + pdf["b_n"] - shared), ["a", "b"]]
 
 
@@ -186,7 +194,7 @@ def _linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
         chosen = F.broadcast(chosen)
     sets = (texts.join(chosen, "doc_id").select("node", "text").mapInPandas(_sets, "node long, shingles binary"))
     # an id may stand on several texts: only the set that the node was named after counts
-    sets = stored(sets.filter("shingles is not null"), "near-sets").dropDuplicates(["node"])
+    sets = stored(sets.filter("shingles is not null"), "near-sets")
     return stored(possible.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
                   .mapInPandas(_similar, "a long, b long"), "near-links")
 
