@@ -33,7 +33,7 @@ WORDS = 5
 PART, WHOLE = 75, 100
 MIN_FREQUENT = 16
 MAX_FREQUENT = 400_000
-_COUNT_AT_ONCE = 4_000_000
+_COUNT_AT_ONCE = 2_000_000
 _SALT = 64
 # Up to so many nodes, their documents are picked without moving the texts.
 FEW_NODES = 200_000
@@ -64,44 +64,75 @@ def _missing(x: bytes, y: bytes) -> tuple[int, int]:
 
 
 def _survey(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A row for each document, and one for each shingle that several documents of a stretch share."""
-    pending: list[np.ndarray] = []
-    size = 0
-
-    def shared() -> pd.DataFrame:
-        found, counts = np.unique(np.concatenate(pending), return_counts=True)
-        found, counts = found[counts > 1], counts[counts > 1]
-        return pd.DataFrame({"doc_id": None, "n_shingles": None, "node": None, "outline": None,
-                             "shingle": pd.array(found.view(np.int64), "Int64"), "n_docs": pd.array(counts, "Int64")})
-
+    """The size, node and outline of every document's shingle set."""
     for pdf in batches:
         sizes, nodes, outlines = [], [], []
         for s in shingle_sets(pdf["text"].tolist(), WORDS):
             sizes.append(len(s))
             nodes.append(_node(s))
             outlines.append(_outline(s))
-            pending.append(s)
-            size += len(s)
-            if size >= _COUNT_AT_ONCE:
-                yield shared()
-                pending, size = [], 0
-        yield pd.DataFrame({"doc_id": pdf["doc_id"], "n_shingles": pd.array(sizes, "Int64"),
-                            "node": pd.array(nodes, "Int64"), "outline": outlines, "shingle": None, "n_docs": None})
-    if pending:
-        yield shared()
+        yield pd.DataFrame({"doc_id": pdf["doc_id"], "n_shingles": sizes,
+                            "node": pd.array(nodes, "Int64"), "outline": outlines})
+
+
+def _short(shingles: np.ndarray) -> np.ndarray:
+    """The upper half of each hash: enough to count by, and half the traffic."""
+    return (shingles >> np.uint64(32)).astype(np.uint32)
+
+
+def _dealt(n_parts: int):
+    """Rows (part, hashes): the shingles of many documents packed by range of their hash."""
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pending: list[np.ndarray] = []
+        size = 0
+
+        def packed() -> pd.DataFrame:
+            found = np.sort(np.concatenate(pending))
+            part = (found.astype(np.uint64) * np.uint64(n_parts)) >> np.uint64(32)
+            starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
+            return pd.DataFrame({"part": part[starts].astype(np.int64),
+                                 "hashes": [h.tobytes() for h in np.split(found, starts[1:])]})
+
+        for pdf in batches:
+            for s in shingle_sets(pdf["text"].tolist(), WORDS):
+                if len(s):
+                    pending.append(_short(s))
+                    size += len(s)
+                if size >= _COUNT_AT_ONCE:
+                    yield packed()
+                    pending, size = [], 0
+        if size:
+            yield packed()
+    return deal
+
+
+def _frequent(pdf: pd.DataFrame) -> pd.DataFrame:
+    found, counts = np.unique(np.frombuffer(b"".join(pdf["hashes"]), np.uint32), return_counts=True)
+    often = counts >= MIN_FREQUENT
+    return pd.DataFrame({"shingle": found[often].astype(np.int64), "n_docs": counts[often]})
+
+
+def frequent_shingles(texts: DataFrame) -> np.ndarray:
+    """Short hashes of the shingles that most documents share, sorted; at most MAX_FREQUENT."""
+    n_parts = max(16, texts.count() // 4000)
+    counted = (texts.mapInPandas(_dealt(n_parts), "part long, hashes binary")
+               .groupBy("part").applyInPandas(_frequent, "shingle long, n_docs long"))
+    found = counted.orderBy(F.desc("n_docs"), "shingle").limit(MAX_FREQUENT).toPandas()["shingle"]
+    return np.sort(found.to_numpy(np.int64).astype(np.uint32))
 
 
 def keys(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Index keys of one shingle set: those of single rare shingles, and those of pairs of frequent ones.
 
-    ``shingles`` and ``frequent`` are sorted.  With n shingles, a similar set
+    ``shingles`` and ``frequent`` (short hashes) are sorted.  With n shingles, a similar set
     leaves at most n * (WHOLE - PART) / WHOLE of them unshared; the prefix must show one more.
     """
     n = len(shingles)
     needed = n * (WHOLE - PART) // WHOLE + 1
-    place = np.searchsorted(frequent, shingles)
+    short = _short(shingles)
+    place = np.searchsorted(frequent, short)
     place[place == len(frequent)] = 0
-    common = frequent[place] == shingles if len(frequent) else np.zeros(n, bool)
+    common = frequent[place] == short if len(frequent) else np.zeros(n, bool)
     rare = shingles[~common][:needed]
     needed -= len(rare)
     if not needed:
@@ -214,14 +245,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    surveyed = stored(texts.mapInPandas(
-        _survey, "doc_id long, n_shingles long, node long, outline binary, shingle long, n_docs long"), "near-survey")
-    rows = surveyed.filter("n_shingles is not null").select("doc_id", "n_shingles", "node")
-    frequent = (surveyed.filter("shingle is not null").groupBy("shingle").agg(F.sum("n_docs").alias("n_docs"))
-                .filter(F.col("n_docs") >= MIN_FREQUENT)
-                .orderBy(F.desc("n_docs"), "shingle").limit(MAX_FREQUENT).toPandas()["shingle"])
+    rows = stored(texts.mapInPandas(_survey, "doc_id long, n_shingles long, node long, outline binary"), "near-survey")
     # which shingles count as frequent decides what is compared first, never what is found
-    shipped = spark.sparkContext.broadcast(np.sort(frequent.to_numpy(np.int64).view(np.uint64)))
+    shipped = spark.sparkContext.broadcast(frequent_shingles(texts))
 
     # keys that at least two nodes share; those of frequent pairs are spread, and all of them stay
     spread = F.when(F.col("often"), F.pmod("node", F.lit(_SALT))).otherwise(F.lit(0))
@@ -232,7 +258,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
              .filter("often or low <> high").select("key", "node", "n"))
     index = stored(index, "near-index").distinct()
 
-    nodes = stored(surveyed.filter("node is not null and doc_id is not null")
+    nodes = stored(rows.filter("node is not null and doc_id is not null")
                    .groupBy("node").agg(F.min(F.struct("doc_id", "n_shingles", "outline")).alias("of"))
                    .select("node", "of.doc_id", F.col("of.n_shingles").alias("n"), "of.outline"), "near-nodes")
 
@@ -259,7 +285,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     if not more.isEmpty():
         found = components(links.unionByName(more))
 
-    grouped = (rows.join(found, "node", "left")
+    grouped = (rows.drop("outline").join(found, "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
     names = grouped.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return (grouped.join(names, "component", "left")
