@@ -271,16 +271,21 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     links = _linked(pairs, nodes, texts)
     found = components(links)
 
-    # nodes of one key that are in different groups so far
-    placed = (index.join(found, "node", "left")
-              .withColumn("component", F.coalesce("component", "node")))
-    open_keys = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                 .filter("low <> high").select("key"))
-    placed = placed.join(open_keys, "key")
-    left = placed.select("key", F.col("node").alias("a"), F.col("n").alias("a_n"), F.col("component").alias("a_of"))
-    right = placed.select("key", F.col("node").alias("b"), F.col("n").alias("b_n"), F.col("component").alias("b_of"))
-    rest = (left.join(right, "key").filter(F.col("a_of") < F.col("b_of")).filter(_close_sizes("a_n", "b_n"))
-            .select("a", "b").distinct())
+    # nodes of one key that are in different groups so far: each meets the larger groups as a whole,
+    # once, however many keys it shares with them
+    members = (nodes.select("node", "n").join(found, "node", "left")
+               .withColumn("component", F.coalesce("component", "node")))
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    members = stored(members.join(sizes, "component").withColumn("rank", F.struct("size", "component")), "near-members")
+    placed = index.select("key", "node").join(members, "node")
+    groups = (placed.groupBy("key").agg(F.min("rank").alias("low"), F.max("rank").alias("high"))
+              .filter("low <> high").select("key"))
+    placed = stored(placed.join(groups, "key"), "near-open")
+    present = placed.select("key", F.col("rank").alias("other")).distinct()
+    facing = (placed.join(present, "key").filter(F.col("rank") < F.col("other"))
+              .select(F.col("node").alias("a"), F.col("n").alias("a_n"), "other").distinct())
+    rest = (facing.join(members.select(F.col("node").alias("b"), F.col("n").alias("b_n"), F.col("rank").alias("other")), "other")
+            .filter(_close_sizes("a_n", "b_n")).select("a", "b"))
     more = _linked(rest, nodes, texts)
     if not more.isEmpty():
         found = components(links.unionByName(more))
