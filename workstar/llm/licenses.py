@@ -110,5 +110,5 @@ def license_notices(docs: DataFrame, notices: dict[str, str] | None = None, leas
             .withColumn("new", F.coalesce(apart, F.lit(True)).cast("int"))
             .withColumn("place", F.sum("new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
             .groupBy("doc_id", "place")
-            .agg(F.max(F.struct("containment", "length", (-F.col("start_word")).alias("start"), "license")).alias("best"))
-            .select("doc_id", (-F.col("best.start")).alias("start_word"), "best.license", "best.containment"))
+            .agg(F.max(F.struct("containment", "length", "start_word", "license")).alias("best"))
+            .select("doc_id", "best.start_word", "best.license", "best.containment"))
