@@ -22,11 +22,12 @@ def hours_worked(clock_in, clock_out) -> Column:
 
     Computed in exact decimal arithmetic from microseconds, so 8h15m gives
     8.2 and ties never depend on binary floating point.  Overnight shifts
-    stored on one date come out negative; a missing time gives NULL.
+    stored on one date come out negative; a missing time, or a span too wide
+    for the column (a clock-out with the wrong year), gives NULL.
     """
     micros = F.timestamp_diff("MICROSECOND", _col(clock_in), _col(clock_out))
     hours = micros.cast("decimal(20,0)") / F.lit(3600000000).cast("decimal(20,0)")
-    return F.bround(hours, 1).cast("decimal(5,2)")
+    return F.bround(hours, 1).try_cast("decimal(5,2)")
 
 
 # Text values a strict approval check accepts as "approved" (lower-cased).
@@ -44,9 +45,9 @@ def approval_flag(approved, strict: bool = False) -> Column:
     a = _col(approved)
     if strict:
         text = F.lower(F.trim(a.cast("string")))
-        return F.when(text.isin(*APPROVED_WORDS), 1).otherwise(0).cast("int")
+        return F.when(text.isin(*APPROVED_WORDS) | text.rlike(r"^1\.0+$"), 1).otherwise(0).cast("int")
     text = a.cast("string")
-    explicit_no = (text == "0") | (F.lower(text) == "false") | (text == "")
+    explicit_no = text.rlike(r"^-?0(\.0+)?$|^0E-?\d+$") | (F.lower(text) == "false") | (text == "")
     return F.when(F.coalesce(explicit_no, F.lit(False)), F.lit(0)).otherwise(F.lit(1)).cast("int")
 
 

@@ -31,8 +31,13 @@ def readable_tables(role: str, tables) -> list[str]:
 
 
 def secure_tables(tables: dict[str, DataFrame], role: str) -> list[str]:
-    """Register the tables a role may read as temporary views; returns their names."""
+    """Register the tables a role may read as temporary views; returns their names.
+
+    Views of the other tables that an earlier role left in the session are dropped.
+    """
     names = readable_tables(role, tables)
+    for name in tables.keys() - set(names):
+        tables[name].sparkSession.catalog.dropTempView(name)
     for name in names:
         tables[name].createOrReplaceTempView(name)
     return names

@@ -261,6 +261,13 @@ def write_with_quarantine(flagged: DataFrame, path: str, fact_cols, quarantine_c
     return os.path.join(path, "load_status=loaded"), os.path.join(path, "load_status=quarantined")
 
 
+def read_quarantine(flagged: DataFrame, path: str, columns: list[str]) -> DataFrame:
+    """The quarantined rows under ``path``; none if the load removed nothing."""
+    schema = flagged.select(*columns).schema.add("load_status", "string")
+    return (flagged.sparkSession.read.schema(schema).parquet(path)
+            .filter(F.col("load_status") == "quarantined").select(*columns))
+
+
 def attendance_separation_quarantine(spark: SparkSession, data_dir: str, as_of=AS_OF,
                                      out_dir: str | None = None) -> DataFrame:
     """Attendance rows the separation rule removes from the fact, with the reason for each.
@@ -273,8 +280,8 @@ def attendance_separation_quarantine(spark: SparkSession, data_dir: str, as_of=A
     flagged = wh.attendance_flagged.withColumn("separation_date", key_to_date("separation_sk"))
     path = out_dir or job_folder(spark, "attendance-load")
     qcols = ["line_no", "employee_id", "date", "separation_date", "cause"]
-    _, quarantine = write_with_quarantine(flagged, path, ATTENDANCE_COLUMNS, qcols)
-    return spark.read.parquet(quarantine).select(*qcols)
+    write_with_quarantine(flagged, path, ATTENDANCE_COLUMNS, qcols)
+    return read_quarantine(flagged, path, qcols)
 
 
 def request_filter_quarantine(spark: SparkSession, data_dir: str, as_of=AS_OF,
@@ -284,5 +291,5 @@ def request_filter_quarantine(spark: SparkSession, data_dir: str, as_of=AS_OF,
     wh = HRWarehouse(spark, data_dir, as_of)
     path = out_dir or job_folder(spark, "request-load")
     qcols = ["line_no", "employee_id", "request_date", "cause"]
-    _, quarantine = write_with_quarantine(wh.request_flagged, path, REQUEST_COLUMNS, qcols)
-    return spark.read.parquet(quarantine).select(*qcols)
+    write_with_quarantine(wh.request_flagged, path, REQUEST_COLUMNS, qcols)
+    return read_quarantine(wh.request_flagged, path, qcols)

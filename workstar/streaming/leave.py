@@ -28,7 +28,7 @@ def request_problems(df: DataFrame) -> Column:
         F.when(F.col("employee_id").isNull(), F.lit("no_employee")),
         F.when(start.isNull() | end.isNull(), F.lit("missing_leave_dates")),
         F.when(end < start, F.lit("reversed_range")),
-        F.when(F.coalesce(F.col("pto_type").rlike(r"^\s*$"), F.lit(True)), F.lit("no_type")),
+        F.when(F.coalesce(F.col("pto_type").rlike(r"(?U)^\s*$"), F.lit(True)), F.lit("no_type")),
     ]
     return F.filter(F.array(*checks), lambda x: x.isNotNull())
 
