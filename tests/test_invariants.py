@@ -84,30 +84,50 @@ def test_numbering_splits_a_dominant_leading_value_without_breaking_order(spark)
         F.when(F.col("id") % 3 == 0, F.lit(50)).when(F.col("id") % 7 == 0, None)
         .otherwise(F.col("id") % 101).alias("d"),
         ((F.col("id") * 37) % 6007).alias("k"))
-    out = number_rows(base.repartition(7), ["d", "k"], "n", partitions=5, sample_rate=10)
+    out = number_rows(base.repartition(7), ["d", "k"], "n", partitions=5)
     rows = sorted(out.collect(), key=lambda r: r.n)
     assert [r.n for r in rows] == list(range(1, 6001))
     keys = [(r.d is not None, r.d if r.d is not None else -1, r.k) for r in rows]
     assert keys == sorted(keys)
 
 
-def test_spread_lookup_matches_each_row_once_and_spreads_the_hot_id(spark):
-    from workstar.operators.lookups import heavy_hitters, lookup_employee, lookup_employee_spread
+def test_one_outlier_leaves_numbering_ranges_even(spark):
+    days = spark.range(20_000).select(F.when(F.col("id") == 77, F.lit(10 ** 9)).otherwise(F.col("id") % 365).alias("day"),
+                                      F.col("id").alias("k"))
+    ranges = days.repartitionByRange(8, "day", "k").groupBy(F.spark_partition_id()).count().collect()
+    assert len(ranges) == 8 and max(r["count"] for r in ranges) < 2 * 20_000 / 8
+    numbered = number_rows(days, ["day", "k"], "n", partitions=8)
+    assert numbered.filter("k = 77").first().n == 20_000
+
+
+def test_frequent_and_missing_ids_are_spread_and_match_once(spark):
+    from workstar.operators.lookups import frequent_ids, lookup_employee
     from workstar.schemas import WAREHOUSE_SCHEMAS
     dim = spark.createDataFrame(
         [(0, 0), (1, 11), (2, 12), (3, 13)], "employee_sk long, employee_id long").select(
         *[F.col(f.name) if f.name in ("employee_sk", "employee_id") else F.lit(None).cast(f.dataType).alias(f.name)
           for f in WAREHOUSE_SCHEMAS["dim_employee"].fields])
-    # one id holds a third of the rows; NULL and unknown ids are included
+    # one id holds a third of the rows; missing and unknown ids are included
     fact = spark.range(0, 3000).select(
         F.col("id").alias("line_no"),
         F.when(F.col("id") % 3 == 0, F.lit(11)).when(F.col("id") % 7 == 0, None)
         .when(F.col("id") % 11 == 0, F.lit(99)).otherwise(F.lit(12) + F.col("id") % 2).alias("employee_id"))
-    hot = heavy_hitters(fact, "employee_id", [F.col("line_no")], min_share=0.2, sample_rate=10)
-    assert {r.employee_id for r in hot.collect()} == {11, 12, 13}
-    spread = lookup_employee_spread(fact, dim, [F.col("line_no")], hot, spread=8)
-    plain = lookup_employee(fact, dim)
-    assert sorted(map(tuple, spread.select("line_no", "employee_sk").collect())) == \
-        sorted(map(tuple, plain.select("line_no", "employee_sk").collect()))
-    salts = fact.filter("employee_id = 11").select(F.pmod(F.xxhash64("line_no"), F.lit(8)).alias("s")).distinct()
-    assert salts.count() == 8
+    frequent = frequent_ids(fact, ["line_no"], tasks=24, sample_rate=5)
+    assert set(frequent) >= {11, 12, 13} and 7 <= frequent[11] <= 12
+    keys = {11: 1, 12: 2, 13: 3}
+    for found in (lookup_employee(fact, dim, ["line_no"], frequent, tasks=24), lookup_employee(fact, dim, ["line_no"])):
+        rows = found.collect()
+        assert len(rows) == 3000 and len({r.line_no for r in rows}) == 3000
+        assert all(r.employee_sk == keys.get(r.employee_id) for r in rows)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "24")
+    try:
+        joined = lookup_employee(fact, dim, ["line_no"], frequent, tasks=24)
+        tasks = dict(map(tuple, joined.withColumn("at", F.spark_partition_id()).groupBy("employee_id").agg(
+            F.countDistinct("at")).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert tasks[None] > 8 and tasks[11] > 3

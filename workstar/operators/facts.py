@@ -8,6 +8,8 @@ the fact and its quarantine come from one pass over the input.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +18,7 @@ from workstar.functions.dates import days_between, key_to_date, parse_date
 from workstar.functions.measures import approval_flag, hours_worked, leave_hours, repair_reason
 from workstar.operators.keys import assign_fact_id
 from workstar.operators.lookups import (
-    heavy_hitters, lookup_course_key, lookup_date_key, lookup_employee, lookup_employee_spread,
-    lookup_role_dates,
+    frequent_ids, lookup_course_key, lookup_date_key, lookup_employee, lookup_role_dates,
 )
 from workstar.operators.transform import (
     after_separation, filter_post_separation, not_future, project_columns,
@@ -33,15 +34,15 @@ PTO_COLUMNS = ("fact_id", "employee_sk", "date_sk", "hours", "pto_type")
 PERFORMANCE_COLUMNS = ("fact_id", "employee_sk", "reviewer_sk", "date_sk", "overall_score")
 
 
-def attendance_flagged(attendance: DataFrame, dim_employee: DataFrame,
-                       dim_calendar: DataFrame) -> DataFrame:
-    """Every attendance row with its fact columns and a ``cause`` (NULL = loaded)."""
-    numbered = assign_fact_id(attendance, ["line_no"])
-    # A pooled id can carry a large share of all clock records: its rows are
-    # spread over several join tasks instead of landing on one.
-    hot = heavy_hitters(attendance, "employee_id", [F.col("line_no")])
-    keyed = lookup_employee_spread(numbered, dim_employee, [F.col("line_no")], hot,
-                                   cutoff_name="separation_sk")
+def _keyed(rows: DataFrame, dim_employee: DataFrame, row_cols: Sequence[str], **options) -> DataFrame:
+    """Employee lookup that spreads a pooled id, which can carry a large share of a fact's rows."""
+    return lookup_employee(rows, dim_employee, row_cols, frequent_ids(rows, row_cols), **options)
+
+
+def _attendance_rows(attendance: DataFrame, dim_employee: DataFrame, dim_calendar: DataFrame,
+                     attributes: Sequence[str] = ()) -> DataFrame:
+    keyed = _keyed(attendance.drop("recorded_at"), dim_employee, ["line_no"], cutoff_name="separation_sk",
+                   attributes=attributes)
     dated = lookup_date_key(keyed, dim_calendar, "date", "date_sk")
     cause = F.when(
         after_separation(F.col("date_sk"), F.col("separation_sk")),
@@ -51,6 +52,22 @@ def attendance_flagged(attendance: DataFrame, dim_employee: DataFrame,
                 .withColumn("cause", cause)
 
 
+def attendance_flagged(attendance: DataFrame, dim_employee: DataFrame,
+                       dim_calendar: DataFrame) -> DataFrame:
+    """Every attendance row with its fact columns and a ``cause`` (NULL = loaded)."""
+    return assign_fact_id(_attendance_rows(attendance, dim_employee, dim_calendar), ["line_no"])
+
+
+def attendance_hours(attendance: DataFrame, dim_employee: DataFrame, dim_calendar: DataFrame) -> DataFrame:
+    """The rows of the attendance fact with their department and without ids.
+
+    For reports: they need no ``fact_id``, so the rows are neither sorted nor stored.
+    """
+    rows = _attendance_rows(attendance, dim_employee, dim_calendar, ["department"])
+    return rows.filter(F.col("cause").isNull()).select(
+        "employee_sk", "department", "date_sk", "hours_worked", "remote_flag")
+
+
 def fact_attendance(attendance: DataFrame, dim_employee: DataFrame, dim_calendar: DataFrame) -> DataFrame:
     """Hours worked per clock record, without records after an employee left."""
     flagged = attendance_flagged(attendance, dim_employee, dim_calendar)
@@ -72,7 +89,7 @@ def request_flagged(leave_requests: DataFrame, dim_employee: DataFrame, dim_cale
     early = F.when(rsk.isNull(), F.lit("outside_calendar")).when(~not_future(rsk, as_of), F.lit("future"))
     dated = dated.withColumn("_early", early)
     numbered = assign_fact_id(dated, ["line_no"], where=F.col("_early").isNull())
-    keyed = lookup_employee(numbered, dim_employee, cutoff_name="separation_sk")
+    keyed = _keyed(numbered, dim_employee, ["line_no"], cutoff_name="separation_sk")
     keyed = lookup_role_dates(keyed, dim_calendar, {"start_date": "start_date_sk", "end_date": "end_date_sk"})
     start, end = F.col("start_date_sk"), F.col("end_date_sk")
     span = F.when((start > 0) & (end > 0), days_between(key_to_date(start), key_to_date(end)))
@@ -96,7 +113,7 @@ def fact_request(leave_requests: DataFrame, dim_employee: DataFrame, dim_calenda
 def fact_survey(survey: DataFrame, dim_employee: DataFrame, dim_calendar: DataFrame) -> DataFrame:
     """Survey answers keyed by employee and date, without answers after separation."""
     numbered = assign_fact_id(survey, ["line_no"])
-    keyed = lookup_employee(numbered, dim_employee, cutoff_name="separation_sk")
+    keyed = _keyed(numbered, dim_employee, ["line_no"], cutoff_name="separation_sk")
     dated = lookup_date_key(keyed, dim_calendar, "survey_date", "date_sk")
     kept = filter_post_separation(dated, "date_sk", "separation_sk")
     return project_columns(kept, SURVEY_COLUMNS)
@@ -105,7 +122,7 @@ def fact_survey(survey: DataFrame, dim_employee: DataFrame, dim_calendar: DataFr
 def fact_training(training: DataFrame, dim_employee: DataFrame, dim_course: DataFrame) -> DataFrame:
     """Whole-number score per training event; every event is kept."""
     numbered = assign_fact_id(training, ["line_no"])
-    keyed = lookup_employee(numbered, dim_employee)
+    keyed = _keyed(numbered, dim_employee, ["fact_id"])
     coursed = lookup_course_key(keyed, dim_course)
     return coursed.withColumn("score", F.col("score").cast("int")).select(*TRAINING_COLUMNS)
 
@@ -113,7 +130,7 @@ def fact_training(training: DataFrame, dim_employee: DataFrame, dim_course: Data
 def fact_pto(daily_leave: DataFrame, dim_employee: DataFrame, dim_calendar: DataFrame) -> DataFrame:
     """Leave hours and type per employee day; every row kept."""
     numbered = assign_fact_id(daily_leave, ["date", "employee_id", "hours", "pto_type"])
-    keyed = lookup_employee(numbered, dim_employee)
+    keyed = _keyed(numbered, dim_employee, ["fact_id"])
     dated = lookup_date_key(keyed, dim_calendar, "date", "date_sk")
     return dated.select(*PTO_COLUMNS)
 
@@ -121,13 +138,8 @@ def fact_pto(daily_leave: DataFrame, dim_employee: DataFrame, dim_calendar: Data
 def fact_performance(reviews: DataFrame, dim_employee: DataFrame, dim_calendar: DataFrame) -> DataFrame:
     """Review score keyed by reviewed employee, reviewer and review date."""
     numbered = assign_fact_id(reviews, ["review_date", "employee_id", "manager_id", "overall_score"])
-    keyed = lookup_employee(numbered, dim_employee)
-    keyed = lookup_employee(keyed, dim_employee, id_col="manager_id", sk_name="reviewer_sk")
+    keyed = _keyed(numbered, dim_employee, ["fact_id"])
+    managers = frequent_ids(numbered, ["fact_id"], "manager_id")
+    keyed = lookup_employee(keyed, dim_employee, ["fact_id"], managers, id_col="manager_id", sk_name="reviewer_sk")
     dated = lookup_date_key(keyed, dim_calendar, "review_date", "date_sk")
     return dated.select(*PERFORMANCE_COLUMNS)
-
-
-__all__ = [
-    "attendance_flagged", "fact_attendance", "request_flagged", "fact_request", "fact_survey",
-    "fact_training", "fact_pto", "fact_performance", "after_separation",
-]

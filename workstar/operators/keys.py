@@ -2,20 +2,13 @@
 
 Dense 1..N numbering in a total order is the one place where a naive Spark
 plan (a window with no PARTITION BY) would pull a whole fact table into one
-task.  `number_rows` keeps the work distributed:
-
-1. put every row in a bucket that is a monotone function of the order key
-   (ranges of equal width of the first column, NULLs in front; a value that
-   dominates a range is split again on the second column);
-2. count rows per bucket -- a small table, partially aggregated before its
-   shuffle -- and turn the counts into running offsets, broadcast back;
-3. number rows inside each bucket with a running count over a window
-   partitioned by the bucket, and add the offset.
-
-Because the bucket depends only on a row's own value, every branch of the
-plan and every retried task agrees on it, whatever order rows arrive in.
-One small aggregate (minimum and maximum of the order columns, as scalar
-subqueries) sizes the buckets.
+task.  `number_rows` keeps the work distributed: rows are range-partitioned on
+all ordering columns, sorted inside each range and stored with their place in
+it; the sizes of the ranges, one row each, then give every range its offset.
+
+Spark takes the range bounds from a sample of the rows, so ranges hold about
+equally many of them whatever the values are: one review date for everyone, a
+block of NULLs or a single far outlier.
 """
 
 from __future__ import annotations
@@ -24,7 +17,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from workstar.session import stored
 
 
 def _cols(cols) -> list[Column]:
@@ -41,53 +35,8 @@ def dedup_keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence) ->
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-def _ordinal(c: Column, dtype) -> Column:
-    """A number that orders like ``c`` (dates and times as counts, text by
-    its first six UTF-8 bytes, which is how Spark compares strings)."""
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(c).cast("double")
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(c.cast("timestamp")).cast("double")
-    if isinstance(dtype, T.StringType):
-        prefix = F.rpad(F.hex(F.substring(c, 1, 6)), 12, "0")
-        return F.conv(prefix, 16, 10).cast("double")
-    if isinstance(dtype, T.BooleanType):
-        return c.cast("int").cast("double")
-    return c.cast("double")
-
-
-def _range_bucket(df: DataFrame, v: Column, buckets: int) -> Column:
-    """Equal-width bucket of ordinal ``v`` between its minimum and maximum.
-
-    NULLs get bucket -1 (they sort first); the bounds are scalar subqueries.
-    """
-    lo = df.agg(F.min(v)).scalar()
-    hi = df.agg(F.max(v)).scalar()
-    width = F.greatest((hi - lo) / F.lit(buckets), F.lit(1e-9))
-    inside = F.least(F.floor((v - lo) / width), F.lit(buckets - 1))
-    return F.when(v.isNull(), F.lit(-1)).otherwise(inside).cast("int")
-
-
-def _dominant_values(df: DataFrame, b1: Column, v: Column, order: list[Column], sample_rate: int) -> DataFrame:
-    """Per first-level bucket, the leading value that dominates a hash sample of it.
-
-    The sample keeps rows whose order key hashes to 0 modulo ``sample_rate``,
-    so it is the same on every run and every retry.  The result has at most
-    one row per bucket.
-    """
-    sample = df.filter(F.pmod(F.xxhash64(*order), F.lit(sample_rate)) == 0)
-    per_value = sample.groupBy(b1.alias("_b1"), v.alias("_hv")).agg(F.count(F.lit(1)).alias("_c"))
-    # max over (count, value) breaks ties by value, so a recomputation picks
-    # the same value and every branch of the plan buckets rows alike.
-    per_bucket = per_value.groupBy("_b1").agg(
-        F.max(F.struct("_c", "_hv")).alias("_top"), F.sum("_c").alias("_all_c"))
-    dominant = (F.col("_top._c") >= 4) & (F.col("_top._c") * 2 >= F.col("_all_c"))
-    return per_bucket.filter(dominant).select("_b1", F.col("_top._hv").alias("_hot"), F.lit(True).alias("_has_hot"))
-
-
 def number_rows(df: DataFrame, order_by: Sequence, name: str, partitions: int | None = None,
-                dtype: str = "bigint", where: Column | None = None, sub_buckets: int = 16,
-                sample_rate: int = 1000) -> DataFrame:
+                dtype: str = "bigint", where: Column | None = None) -> DataFrame:
     """Add ``name`` numbering rows 1..N in ``order_by`` order (ascending, NULLs first).
 
     With ``where``, only rows satisfying it are numbered (1..N among them) and
@@ -96,54 +45,22 @@ def number_rows(df: DataFrame, order_by: Sequence, name: str, partitions: int |
     numbers in arbitrary order; give a total order when the numbering must be
     reproducible.
 
-    Buckets are ranges of the first ordering column.  When one value of that
-    column dominates a bucket (one review date for everyone, or NULL), rows
-    holding it are split again into ``sub_buckets`` ranges of the second
-    column, with the bucket's smaller and larger values on either side, so a
-    value held by a large share of the rows is still spread over many tasks.
+    The rows are stored once with their places, so every later read and every
+    retried task sees the same numbers.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = _cols(order_by)
-    names = []
-    for i, (c, col) in enumerate(zip(order_by[:2], order[:2])):
-        if isinstance(c, str):
-            names.append(c)
-        else:
-            df = df.withColumn(f"_order{i}", col)
-            names.append(f"_order{i}")
-    v = _ordinal(F.col(names[0]), df.schema[names[0]].dataType)
-    keyed = df.withColumn("_b1", _range_bucket(df, v, n))
-    if len(names) > 1:
-        hot = _dominant_values(df, _range_bucket(df, v, n), v, order, sample_rate)
-        keyed = keyed.join(F.broadcast(hot), "_b1", "left")
-        side = (F.when(F.col("_has_hot").isNull(), F.lit(0))
-                .when(v.eqNullSafe(F.col("_hot")), F.lit(1))
-                .when(v < F.col("_hot"), F.lit(0)).otherwise(F.lit(2)))
-        second = _ordinal(F.col(names[1]), df.schema[names[1]].dataType)
-        split = _range_bucket(df, second, sub_buckets)
-        keyed = keyed.withColumn("_side", side).withColumn(
-            "_b2", F.when(F.col("_side") == 1, split).otherwise(F.lit(0))).drop("_hot", "_has_hot")
-        keys = ["_b1", "_side", "_b2"]
-    else:
-        keys = ["_b1"]
-    counted = F.lit(1) if where is None else F.when(where, 1).otherwise(0)
-    keyed = keyed.withColumn("_counted", counted)
-    sizes = keyed.groupBy(*keys).agg(F.sum("_counted").alias("_n"))
-    running = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*keys, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_off"))
-    # Range partitioning on the bucket key gives every task about one bucket
-    # and already clusters the rows the window needs, so no second shuffle.
-    # The partition count is left to the session so adaptive execution can
-    # merge neighbouring ranges when the input is small.
-    inside = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = keyed.repartitionByRange(*keys).withColumn("_pos", F.sum("_counted").over(inside))
-    out = (
-        local.join(F.broadcast(offsets), keys)
-        .withColumn(name, F.when(F.col("_counted") == 1, F.col("_off") + F.col("_pos")).cast(dtype))
-        .drop(*keys, "_counted", "_pos", "_off", *[c for c in names if c.startswith("_order")])
-    )
-    return out
+    counted = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
+    order = _cols(order_by) if where is None else [~counted, *_cols(order_by)]
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    # the identifier holds the range in its upper bits and the place in the range in the lower 33
+    placed = ranged.sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id())
+    rows = stored(placed, f"numbered-{name}").withColumn("_range", F.shiftright("_place", 33))
+    sizes = rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    number = F.col("_offset") + F.col("_place").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return (rows.join(F.broadcast(offsets), "_range")
+            .withColumn(name, F.when(counted, number).cast(dtype))
+            .drop("_range", "_place", "_offset"))
 
 
 def extract_dimension(df: DataFrame, cols: Sequence[str], order_col: str) -> DataFrame:

@@ -6,38 +6,73 @@ unknown member (key 0) is never a join target, so it cannot double a fact.
 
 Join strategy is left to Spark: the calendar is a few thousand days and is
 broadcast from its size estimate; the employee dimension is broadcast while
-it is under the broadcast threshold and otherwise sort-merge joined, with
-adaptive skew handling splitting the partition of a pooled high-volume id.
+it is under the broadcast threshold and otherwise sort-merge joined.  For that
+case rows without an id and rows of very frequent ids are spread over tasks.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workstar.functions.dates import date_key
 
 
-def employee_keys(dim_employee: DataFrame) -> DataFrame:
-    """Real members of the employee dimension with their separation key."""
-    return dim_employee.filter(F.col("employee_sk") != 0).select(
-        "employee_id", "employee_sk", date_key("separation_date").alias("separation_sk")
-    )
+def _tasks(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def lookup_employee(fact: DataFrame, dim_employee: DataFrame, id_col: str = "employee_id",
-                    sk_name: str = "employee_sk", cutoff_name: str | None = None) -> DataFrame:
-    """Attach ``sk_name`` (and optionally the separation key) for ``id_col``.
+def frequent_ids(df: DataFrame, row_cols: Sequence[str], id_col: str = "employee_id",
+                 tasks: int | None = None, sample_rate: int = 100) -> dict[int, int]:
+    """Ids with more rows than an average task holds, and over how many tasks to spread each.
 
-    Fetching the separation cutoff in the same join saves a second pass over
-    the fact for the post-separation filter.
+    Counted on the rows whose ``row_cols`` hash to 0 modulo ``sample_rate``.
+    Only ids with at least 1% of these rows count, so there are at most 100;
+    smaller ones are left to Spark's adaptive skew handling.
+    """
+    tasks = tasks or _tasks(df)
+    sample = df.filter(F.col(id_col).isNotNull() & (F.pmod(F.xxhash64(*row_cols), F.lit(sample_rate)) == 0))
+    # the rollup's total comes first, so one pass gives the counts and what they are a share of
+    top = sample.rollup(id_col).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n")).limit(101).collect()
+    total = max((r.n for r in top), default=0)
+    return {r[0]: math.ceil(r.n * tasks / total) for r in top
+            if r[0] is not None and r.n * 100 >= total and r.n * tasks > total}
+
+
+def lookup_employee(fact: DataFrame, dim_employee: DataFrame, row_cols: Sequence[str],
+                    frequent: dict[int, int] | None = None, id_col: str = "employee_id",
+                    sk_name: str = "employee_sk", cutoff_name: str | None = None,
+                    attributes: Sequence[str] = (), tasks: int | None = None) -> DataFrame:
+    """Attach ``sk_name`` (and optionally the separation key and other attributes) for ``id_col``.
+
+    Rows without an id, and those of the ``frequent`` ids, are spread over
+    several join tasks by a hash of ``row_cols``, which must tell rows apart;
+    the dimension rows of frequent ids are repeated for each of these tasks.
+    Every fact row still meets at most one dimension row.
+
+    Fetching the separation cutoff and attributes in the same join saves
+    further passes over the fact.
     """
-    keys = employee_keys(dim_employee)
-    cols = [F.col("employee_id").alias("_lk_id"), F.col("employee_sk").alias(sk_name)]
+    def spread(key: Column) -> Column:
+        if not frequent:
+            return F.lit(1)
+        sizes = F.create_map(*(F.lit(x).cast("bigint") for pair in frequent.items() for x in pair))
+        return F.when(key.isin(list(frequent)), F.element_at(sizes, key)).otherwise(F.lit(1))
+
+    given = F.col(id_col).cast("bigint")
+    share = F.when(given.isNull(), F.lit(tasks or _tasks(fact))).otherwise(spread(given))
+    salted = fact.withColumn("_salt", F.when(share > 1, F.pmod(F.xxhash64(*row_cols), share)).otherwise(F.lit(0)))
+    members = dim_employee.filter(F.col("employee_sk") != 0)
+    cols = [F.col("employee_id").alias("_lk_id"), F.col("employee_sk").alias(sk_name), *attributes]
     if cutoff_name:
-        cols.append(F.col("separation_sk").alias(cutoff_name))
-    keys = keys.select(*cols)
-    return fact.join(keys, fact[id_col] == keys["_lk_id"], "left").drop("_lk_id")
+        cols.append(date_key("separation_date").alias(cutoff_name))
+    keys = members.select(*cols, F.explode(F.sequence(F.lit(0).cast("bigint"), spread(F.col("employee_id")) - 1))
+                          .alias("_lk_salt"))
+    return (salted.join(keys, (salted[id_col] == keys["_lk_id"]) & (salted["_salt"] == keys["_lk_salt"]), "left")
+            .drop("_lk_id", "_lk_salt", "_salt"))
 
 
 def lookup_date_key(fact: DataFrame, dim_calendar: DataFrame, date_col, sk_name: str) -> DataFrame:
@@ -59,14 +94,6 @@ def lookup_role_dates(fact: DataFrame, dim_calendar: DataFrame, roles: dict[str,
     return fact
 
 
-def attach_separation_cutoff(fact: DataFrame, dim_employee: DataFrame, sk: str = "employee_sk",
-                             cutoff_name: str = "separation_sk") -> DataFrame:
-    """Add the separation day key of each fact row's employee (by surrogate key)."""
-    cut = employee_keys(dim_employee).select(F.col("employee_sk").alias("_cut_sk"),
-                                             F.col("separation_sk").alias(cutoff_name))
-    return fact.join(cut, fact[sk] == cut["_cut_sk"], "left").drop("_cut_sk")
-
-
 def lookup_course_key(fact: DataFrame, dim_course: DataFrame) -> DataFrame:
     """(code, name) -> course key; a NULL code matches a NULL code."""
     courses = dim_course.filter(F.col("course_sk") != 0).select(
@@ -74,55 +101,3 @@ def lookup_course_key(fact: DataFrame, dim_course: DataFrame) -> DataFrame:
     )
     cond = fact["course_code"].eqNullSafe(courses["_cc"]) & fact["course_name"].eqNullSafe(courses["_cn"])
     return fact.join(courses, cond, "left").drop("_cc", "_cn")
-
-
-def calendar_attributes(fact: DataFrame, dim_calendar: DataFrame, sk_col: str, cols) -> DataFrame:
-    """Attach calendar attributes of ``sk_col`` (key 0 gives the unknown row's zeros)."""
-    cal = dim_calendar.select(F.col("date_sk").alias(f"_c_{sk_col}"), *cols)
-    return fact.join(cal, fact[sk_col] == cal[f"_c_{sk_col}"], "left").drop(f"_c_{sk_col}")
-
-
-def lookup_employee_key(fact: DataFrame, dim_employee: DataFrame, id_col: str = "employee_id") -> DataFrame:
-    """Employee id -> ``employee_sk``; NULL or unknown ids give NULL."""
-    return lookup_employee(fact, dim_employee, id_col=id_col)
-
-
-def heavy_hitters(df: DataFrame, key: str, order_cols, min_share: float = 0.01,
-                  sample_rate: int = 100) -> DataFrame:
-    """Key values holding at least ``min_share`` of a hash sample of the rows.
-
-    The sample keeps rows whose ``order_cols`` hash to 0 modulo ``sample_rate``,
-    so it is the same on every run.  At most 1 / ``min_share`` values can
-    qualify, so the result is small enough to broadcast whatever the input.
-    """
-    sample = df.filter(F.pmod(F.xxhash64(*order_cols), F.lit(sample_rate)) == 0).select(key)
-    total = sample.agg(F.count(F.lit(1))).scalar()
-    counts = sample.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
-    return counts.filter(F.col("_c") >= F.greatest(total, F.lit(1)) * F.lit(min_share)).select(key)
-
-
-def lookup_employee_spread(fact: DataFrame, dim_employee: DataFrame, salt_cols, hot_ids: DataFrame,
-                           spread: int = 16, id_col: str = "employee_id", sk_name: str = "employee_sk",
-                           cutoff_name: str | None = None) -> DataFrame:
-    """``lookup_employee`` that spreads the rows of very frequent ids over ``spread`` tasks.
-
-    Fact rows of a hot id get a salt from a hash of ``salt_cols`` (stable
-    across retries); the dimension rows of hot ids are repeated once per
-    salt, all other ids keep salt 0.  Every fact row still meets exactly one
-    dimension row, and the hot id's rows no longer share one join task.
-    """
-    hot = F.broadcast(hot_ids.select(F.col(hot_ids.columns[0]).alias("_hot_id"), F.lit(True).alias("_is_hot")))
-    tagged = fact.join(hot, fact[id_col] == hot["_hot_id"], "left").drop("_hot_id")
-    tagged = tagged.withColumn("_salt", F.when(F.col("_is_hot"), F.pmod(F.xxhash64(*salt_cols), F.lit(spread)))
-                               .otherwise(F.lit(0)).cast("int")).drop("_is_hot")
-    keys = employee_keys(dim_employee)
-    cols = [F.col("employee_id").alias("_lk_id"), F.col("employee_sk").alias(sk_name)]
-    if cutoff_name:
-        cols.append(F.col("separation_sk").alias(cutoff_name))
-    keys = keys.select(*cols)
-    keys = keys.join(hot, keys["_lk_id"] == hot["_hot_id"], "left").drop("_hot_id")
-    all_salts = F.sequence(F.lit(0), F.lit(spread - 1))
-    keys = keys.withColumn("_lk_salt", F.explode(F.when(F.col("_is_hot"), all_salts).otherwise(F.array(F.lit(0))))) \
-        .drop("_is_hot")
-    cond = (tagged[id_col] == keys["_lk_id"]) & (tagged["_salt"] == keys["_lk_salt"])
-    return tagged.join(keys, cond, "left").drop("_lk_id", "_lk_salt", "_salt")

@@ -102,6 +102,10 @@ class HRWarehouse:
     def fact_attendance(self) -> DataFrame:
         return facts.fact_attendance(self.extract("attendance"), self.dim_employee, self.dim_calendar)
 
+    @cached_property
+    def attendance_hours(self) -> DataFrame:
+        return facts.attendance_hours(self.extract("attendance"), self.dim_employee, self.dim_calendar)
+
     @cached_property
     def request_flagged(self) -> DataFrame:
         return facts.request_flagged(self.extract("leave_requests"), self.dim_employee,

@@ -31,9 +31,7 @@ def approx_distinct_employees_per_day(spark: SparkSession, data_dir: str) -> Dat
 def approx_shift_length_quantiles(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Approximate median and 90th percentile of hours per shift, per department."""
     wh = HRWarehouse(spark, data_dir, as_of)
-    fact = wh.fact_attendance.filter(F.col("hours_worked").isNotNull())
-    dep = wh.dim_employee.select(F.col("employee_sk").alias("_esk"), "department")
-    star = fact.join(dep, fact["employee_sk"] == dep["_esk"], "left")
+    star = wh.attendance_hours.filter(F.col("hours_worked").isNotNull())
     q = F.percentile_approx(F.col("hours_worked").cast("double"), [0.5, 0.9], QUANTILE_ACCURACY)
     out = star.groupBy("department").agg(F.count(F.lit(1)).alias("shifts"), q.alias("_q"))
     return out.select("department", "shifts", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))

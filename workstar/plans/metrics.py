@@ -151,7 +151,7 @@ def cohort_retention(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFra
 def attendance_metrics(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Hours worked per department and month, leaving out records after an employee left."""
     wh = HRWarehouse(spark, data_dir, as_of)
-    star = _with_calendar(_with_department(wh.fact_attendance, wh), wh, ["year", "month"])
+    star = _with_calendar(wh.attendance_hours, wh, ["year", "month"])
     star = star.withColumn("year_month", (F.col("year") * 100 + F.col("month")).cast("int"))
     return M.attendance_metrics(star, ["department", "year_month"])
 
@@ -159,10 +159,12 @@ def attendance_metrics(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataF
 def attendance_drilldown(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Attendance records and hours by year, quarter and month with subtotals and a total."""
     wh = HRWarehouse(spark, data_dir, as_of)
-    star = _with_calendar(wh.fact_attendance, wh, ["year", "quarter", "month"])
+    daily = wh.attendance_hours.groupBy("date_sk").agg(
+        F.count(F.lit(1)).alias("day_records"), F.sum("hours_worked").alias("day_hours"))
+    star = _with_calendar(daily, wh, ["year", "quarter", "month"])
     out = M.drilldown(star, ["year", "quarter", "month"],
-                      [F.count(F.lit(1)).alias("records"),
-                       F.sum("hours_worked").cast("decimal(15,2)").alias("total_hours")],
+                      [F.coalesce(F.sum("day_records"), F.lit(0)).alias("records"),
+                       F.sum("day_hours").cast("decimal(15,2)").alias("total_hours")],
                       ["year", "quarter", "month"])
     return out.select("level", "year", "quarter", "month", "records", "total_hours")
 
@@ -170,7 +172,7 @@ def attendance_drilldown(spark: SparkSession, data_dir: str, as_of=AS_OF) -> Dat
 def attendance_month_pivot(spark: SparkSession, data_dir: str, as_of=AS_OF, year: int = 2024) -> DataFrame:
     """Hours per employee in each month of a year, one column per month (m01..m12)."""
     wh = HRWarehouse(spark, data_dir, as_of)
-    star = _with_calendar(wh.fact_attendance.filter(F.col("employee_sk").isNotNull()), wh,
+    star = _with_calendar(wh.attendance_hours.filter(F.col("employee_sk").isNotNull()), wh,
                           [F.col("year").alias("_y"), F.col("month").alias("_m")])
     in_year = star.filter(F.col("_y") == year)
     pivot = in_year.groupBy("employee_sk").pivot("_m", list(range(1, 13))).agg(
@@ -181,8 +183,8 @@ def attendance_month_pivot(spark: SparkSession, data_dir: str, as_of=AS_OF, year
 def remote_share_by_weekday(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Share of remote attendance per department and day of the week."""
     wh = HRWarehouse(spark, data_dir, as_of)
-    dated = wh.fact_attendance.filter(F.col("date_sk") != 0)
-    star = _with_calendar(_with_department(dated, wh), wh, ["weekday"])
+    dated = wh.attendance_hours.filter(F.col("date_sk") != 0)
+    star = _with_calendar(dated, wh, ["weekday"])
     flag = F.col("remote_flag")
     out = star.groupBy("department", "weekday").agg(
         F.count(F.lit(1)).alias("records"), F.count(flag).alias("flagged"),
@@ -193,7 +195,7 @@ def remote_share_by_weekday(spark: SparkSession, data_dir: str, as_of=AS_OF) ->
 def weekend_work_report(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Attendance on weekend days per department and month."""
     wh = HRWarehouse(spark, data_dir, as_of)
-    star = _with_calendar(_with_department(wh.fact_attendance, wh), wh, ["year", "month", "is_weekend"])
+    star = _with_calendar(wh.attendance_hours, wh, ["year", "month", "is_weekend"])
     weekend = star.filter((F.col("is_weekend") == 1) & (F.col("date_sk") != 0))
     return weekend.groupBy("department", (F.col("year") * 100 + F.col("month")).cast("int").alias("year_month")).agg(
         F.count(F.lit(1)).alias("records"), F.countDistinct("employee_sk").alias("employees"),
@@ -417,7 +419,7 @@ def employee_profile_360(spark: SparkSession, data_dir: str, as_of=AS_OF) -> Dat
     """
     wh = HRWarehouse(spark, data_dir, as_of)
     emp = wh.employees().select("employee_sk", "employee_id", "department")
-    att = wh.fact_attendance.groupBy("employee_sk").agg(
+    att = wh.attendance_hours.groupBy("employee_sk").agg(
         F.count(F.lit(1)).alias("attendance_records"),
         F.sum("hours_worked").cast("decimal(15,2)").alias("hours_worked"))
     leave = wh.fact_request.groupBy("employee_sk").agg(
@@ -452,7 +454,7 @@ def department_scorecard(spark: SparkSession, data_dir: str, as_of=AS_OF, year:
         per_emp = f.groupBy("employee_sk").agg(*measures)
         return per_emp.join(key_dep, "employee_sk")
 
-    att = per_dept(wh.fact_attendance, _year_of_key("date_sk"), [F.sum("hours_worked").alias("v")]) \
+    att = per_dept(wh.attendance_hours, _year_of_key("date_sk"), [F.sum("hours_worked").alias("v")]) \
         .groupBy("department").agg(F.sum("v").cast("decimal(15,2)").alias("hours_2024"))
     leave = per_dept(wh.fact_request, _year_of_key("request_date_sk"), [F.sum("hours_taken").alias("v")]) \
         .groupBy("department").agg(F.sum("v").cast("bigint").alias("leave_hours_2024"))
@@ -483,8 +485,8 @@ def overtime_report(spark: SparkSession, data_dir: str, as_of=AS_OF, threshold:
     Uses attendance facts on calendar days; the month is the calendar row's.
     """
     wh = HRWarehouse(spark, data_dir, as_of)
-    long_shifts = wh.fact_attendance.filter((F.col("date_sk") > 0) & (F.col("hours_worked") > threshold))
-    star = _with_calendar(_with_department(long_shifts, wh), wh, ["year", "month"])
+    long_shifts = wh.attendance_hours.filter((F.col("date_sk") > 0) & (F.col("hours_worked") > threshold))
+    star = _with_calendar(long_shifts, wh, ["year", "month"])
     extra = F.col("hours_worked") - F.lit(threshold).cast("decimal(5,2)")
     return star.groupBy("department", (F.col("year") * 100 + F.col("month")).cast("int").alias("year_month")).agg(
         F.count(F.lit(1)).alias("long_shifts"), F.countDistinct("employee_sk").alias("employees"),

@@ -22,6 +22,7 @@ from workstar.config import AS_OF
 from workstar.functions.dates import age_years, lit_date
 from workstar.operators.keys import dedup_keep_first
 from workstar.plans.context import HRWarehouse
+from workstar.session import stored
 
 RISK_FEATURES = ("salary_band_f", "low_band", "age_f", "age_missing", "over_62", "tenure_f",
                  "remote_mismatch", "remote_pref", "surveys", "avg_satisfaction_f",
@@ -135,7 +136,7 @@ def employee_segments(spark: SparkSession, data_dir: str, as_of=AS_OF, k: int =
     wh = HRWarehouse(spark, data_dir, as_of)
     emp = wh.employees().select("employee_sk", "employee_id", "department")
     flag = F.col("remote_flag")
-    att = wh.fact_attendance.groupBy("employee_sk").agg(
+    att = wh.attendance_hours.groupBy("employee_sk").agg(
         F.count(F.lit(1)).alias("attendance_records"),
         F.avg(F.col("hours_worked").cast("double")).alias("avg_hours"),
         F.try_divide(F.sum(F.when(flag == "1", 1.0).otherwise(0.0)), F.count(flag).cast("double")).alias("remote_share"))
@@ -149,6 +150,7 @@ def employee_segments(spark: SparkSession, data_dir: str, as_of=AS_OF, k: int =
                 "leave_requests": 0.0, "avg_satisfaction": 5.5, "avg_engagement": 5.5}
     prof = prof.select("employee_sk", "employee_id", "department",
                        *[F.coalesce(F.col(c).cast("double"), F.lit(v)).alias(c) for c, v in defaults.items()])
+    prof = stored(prof, "employee-profiles")  # the scaler, k-means and the labels all read it
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=list(SEGMENT_FEATURES), outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for: adaptive execution re-plans joins and
 # splits skewed partitions at runtime; UTC keeps date arithmetic stable.
@@ -67,8 +67,24 @@ def job_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once into a new job folder and read it back.
+
+    Later steps start from the files: nothing is computed twice, and a lost
+    executor costs a re-read only.
+    """
+    path = job_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def warehouse_root(spark: SparkSession) -> str:
-    """Folder where the HR warehouse versions are stored (the session's warehouse)."""
+    """Folder where the HR warehouse versions are stored (the session's warehouse).
+
+    On a cluster ``spark.sql.warehouse.dir`` must be set; its default is a folder of one machine.
+    """
+    if not _is_local(spark) and not spark.sparkContext.getConf().contains("spark.sql.warehouse.dir"):
+        raise RuntimeError("spark.sql.warehouse.dir must name a shared folder on a cluster")
     base = spark.conf.get("spark.sql.warehouse.dir")
     if base.startswith("file:"):
         base = base[len("file:"):]
