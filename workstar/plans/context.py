@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from workstar.config import AS_OF, SEED
 from workstar.operators import dimensions as dims
 from workstar.operators import facts
+from workstar.operators.shifts import whole_shifts
 from workstar.session import job_folder
 from workstar.sources.extracts import extract_path, read_extract
 
@@ -33,17 +34,18 @@ class HRWarehouse:
     """Extracts of one folder and the warehouse tables built from them, as of a date."""
 
     def __init__(self, spark: SparkSession, data_dir: str, as_of=AS_OF, seed: int = SEED,
-                 materialize: bool = True):
+                 materialize: bool = True, source_format: str = "parquet"):
         self.spark = spark
         self.data_dir = data_dir
         self.as_of = as_of
         self.seed = seed
         self.materialize = materialize
+        self.source_format = source_format
         self._extracts: dict[str, DataFrame] = {}
 
     def _signature(self, extract: str) -> tuple:
         sc = self.spark.sparkContext
-        path = sc._jvm.org.apache.hadoop.fs.Path(extract_path(self.data_dir, extract))
+        path = sc._jvm.org.apache.hadoop.fs.Path(extract_path(self.data_dir, extract, self.source_format))
         fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
         summary = fs.getContentSummary(path)
         return (str(path), summary.getLength(), summary.getFileCount(),
@@ -69,7 +71,7 @@ class HRWarehouse:
 
     def extract(self, name: str) -> DataFrame:
         if name not in self._extracts:
-            self._extracts[name] = read_extract(self.spark, self.data_dir, name)
+            self._extracts[name] = read_extract(self.spark, self.data_dir, name, self.source_format)
         return self._extracts[name]
 
     # dimensions
@@ -106,6 +108,11 @@ class HRWarehouse:
     def attendance_hours(self) -> DataFrame:
         return facts.attendance_hours(self.extract("attendance"), self.dim_employee, self.dim_calendar)
 
+    @cached_property
+    def shift_hours(self) -> DataFrame:
+        """Like ``attendance_hours``, with resent punches once and overnight shifts put right."""
+        return facts.attendance_hours(whole_shifts(self.extract("attendance")), self.dim_employee, self.dim_calendar)
+
     @cached_property
     def request_flagged(self) -> DataFrame:
         return facts.request_flagged(self.extract("leave_requests"), self.dim_employee,

@@ -59,6 +59,16 @@ fact_attendance AS (
   SELECT fact_id, employee_sk, date_sk, hours_worked, remote_flag FROM att_flagged
   WHERE NOT coalesce(separation_sk IS NOT NULL AND (date_sk IS NULL OR date_sk > separation_sk), false))"""
 
+# Attendance with each punch once and overnight shifts put right.
+_SHIFTS = """
+shifts AS (
+  SELECT employee_id, date, clock_in_time, remote_flag, line_no,
+    CASE WHEN clock_out_time < clock_in_time THEN clock_out_time + INTERVAL 1 DAY ELSE clock_out_time END AS clock_out_time
+  FROM (SELECT employee_id, date, clock_in_time, clock_out_time, remote_flag, min(line_no) AS line_no
+        FROM attendance GROUP BY ALL))"""
+
+_FACT_SHIFTS = _FACT_ATTENDANCE.replace("FROM attendance", "FROM shifts")
+
 _FACT_REQUEST = """
 req_parsed AS (
   SELECT *, CASE
@@ -856,7 +866,7 @@ UNION ALL SELECT 'fact_training', (SELECT count(*) FROM training_events), (SELEC
 SELECT table_name, rows_in, rows_loaded, rows_in - rows_loaded AS rows_removed, null_employee_keys,
   null_date_keys FROM counts"""
 
-ABSENCE_RATE_BY_DEPARTMENT = _with(_DIM_EMPLOYEE, _DIM_CALENDAR, _FACT_ATTENDANCE, _FACT_REQUEST, _LEAVE_DAYS) + """,
+ABSENCE_RATE_BY_DEPARTMENT = _with(_DIM_EMPLOYEE, _DIM_CALENDAR, _SHIFTS, _FACT_SHIFTS, _FACT_REQUEST, _LEAVE_DAYS) + """,
 w AS (SELECT e.department, year(c.date) * 100 + month(c.date) AS year_month, sum(f.hours_worked) AS w
       FROM fact_attendance f JOIN dim_calendar c ON f.date_sk = c.date_sk
       LEFT JOIN dim_employee e ON f.employee_sk = e.employee_sk
@@ -872,13 +882,30 @@ SELECT department, year_month, CAST(coalesce(sum(w), 0) AS DECIMAL(15,2)) AS wor
 FROM both_sides GROUP BY department, year_month"""
 
 SICK_LEAVE_BRADFORD_FACTOR = _with(_DIM_EMPLOYEE, _DIM_CALENDAR, _FACT_REQUEST, _LEAVE_DAYS) + """,
-spells AS (SELECT DISTINCT fact_id, employee_sk, start_day, end_day FROM leave_days
-           WHERE employee_sk IS NOT NULL AND lower(trim(pto_type)) = 'sick leave' AND year(start_day) = 2024)
-SELECT employee_sk, count(*) AS spells, CAST(sum(date_diff('day', start_day, end_day) + 1) AS BIGINT) AS sick_days,
-  count(*) * count(*) * sum(date_diff('day', start_day, end_day) + 1) AS bradford_factor
+days AS (SELECT DISTINCT employee_sk, leave_date AS d FROM leave_days
+         WHERE employee_sk IS NOT NULL AND lower(trim(pto_type)) = 'sick leave'),
+firsts AS (SELECT employee_sk, d FROM days x WHERE year(d) = 2024 AND NOT EXISTS (
+             SELECT 1 FROM days y WHERE y.employee_sk = x.employee_sk AND y.d = x.d - 1)),
+ends AS (SELECT employee_sk, d FROM days x WHERE NOT EXISTS (
+           SELECT 1 FROM days y WHERE y.employee_sk = x.employee_sk AND y.d = x.d + 1)),
+spells AS (SELECT f.employee_sk, f.d, min(e.d) - f.d + 1 AS n FROM firsts f
+           JOIN ends e ON e.employee_sk = f.employee_sk AND e.d >= f.d GROUP BY f.employee_sk, f.d)
+SELECT employee_sk, count(*) AS spells, CAST(sum(n) AS BIGINT) AS sick_days, count(*) * count(*) * sum(n) AS bradford_factor
 FROM spells GROUP BY employee_sk"""
 
-OVERTIME_REPORT = _ATT + """
+UNEXPLAINED_ABSENCE_REPORT = _with(_DIM_EMPLOYEE, _DIM_CALENDAR, _FACT_ATTENDANCE, _FACT_REQUEST, _LEAVE_DAYS) + """,
+expected AS (SELECT DISTINCT e.employee_sk, c.date, c.date_sk FROM employees e JOIN dim_calendar c
+             ON c.date_sk <> 0 AND c.is_weekend = 0 AND c.date >= e.hire_date
+             AND c.date <= least(coalesce(e.separation_date, DATE '2025-06-30'), DATE '2025-06-30')),
+judged AS (SELECT *, EXISTS (SELECT 1 FROM fact_attendance f WHERE f.employee_sk = x.employee_sk AND f.date_sk = x.date_sk) AS att,
+             EXISTS (SELECT 1 FROM leave_days l WHERE l.employee_sk = x.employee_sk AND l.leave_date = x.date) AS away
+           FROM expected x)
+SELECT employee_sk, year(date) * 100 + month(date) AS year_month, count(*) AS expected_days,
+  count(*) FILTER (att) AS attended_days, count(*) FILTER (NOT att AND away) AS leave_days,
+  count(*) FILTER (NOT att AND NOT away) AS unexplained_days
+FROM judged GROUP BY ALL"""
+
+OVERTIME_REPORT = _with(_DIM_EMPLOYEE, _DIM_CALENDAR, _SHIFTS, _FACT_SHIFTS) + """
 SELECT e.department, c.year * 100 + c.month AS year_month, count(*) AS long_shifts,
   count(DISTINCT f.employee_sk) AS employees, CAST(sum(f.hours_worked - 10) AS DECIMAL(15,2)) AS overtime_hours
 FROM fact_attendance f JOIN dim_calendar c ON f.date_sk = c.date_sk

@@ -482,10 +482,11 @@ def department_scorecard(spark: SparkSession, data_dir: str, as_of=AS_OF, year:
 def overtime_report(spark: SparkSession, data_dir: str, as_of=AS_OF, threshold: float = 10.0) -> DataFrame:
     """Shifts longer than a threshold (10 hours) per department and month, with the hours beyond it.
 
-    Uses attendance facts on calendar days; the month is the calendar row's.
+    Every punch counts once, and overnight shifts end on the next day.  Shifts
+    on calendar days count; the month is the calendar row's.
     """
     wh = HRWarehouse(spark, data_dir, as_of)
-    long_shifts = wh.attendance_hours.filter((F.col("date_sk") > 0) & (F.col("hours_worked") > threshold))
+    long_shifts = wh.shift_hours.filter((F.col("date_sk") > 0) & (F.col("hours_worked") > threshold))
     star = _with_calendar(long_shifts, wh, ["year", "month"])
     extra = F.col("hours_worked") - F.lit(threshold).cast("decimal(5,2)")
     return star.groupBy("department", (F.col("year") * 100 + F.col("month")).cast("int").alias("year_month")).agg(

@@ -13,6 +13,7 @@ from workstar.config import AS_OF
 from workstar.functions.dates import date_format_class, key_to_date, parse_date, tenure_years
 from workstar.operators import quality as Q
 from workstar.operators.keys import dedup_keep_first
+from workstar.operators.shifts import PUNCH_COLUMNS
 from workstar.plans.context import HRWarehouse
 from workstar.schemas import RAW_SCHEMAS, TEXT_WIDTHS
 from workstar.session import job_folder
@@ -178,9 +179,6 @@ def attendance_shift_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged
 
 
-PUNCH_COLUMNS = ("employee_id", "date", "clock_in_time", "clock_out_time", "remote_flag")
-
-
 def duplicate_punch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clock records delivered more than once with identical punch content."""
     att = HRWarehouse(spark, data_dir).extract("attendance")

@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 
 from workstar.config import AS_OF, SEED
 from workstar.operators import dimensions as dims
+from workstar.operators import facts
+from workstar.operators.golden import golden_records
 from workstar.plans.context import HRWarehouse
 from workstar.schemas import WAREHOUSE_TABLES
+from workstar.session import stored
+from workstar.sources.catalog import row_counts
 
 
 def build_warehouse(spark: SparkSession, data_dir: str, as_of=AS_OF, seed: int | None = None) -> dict[str, DataFrame]:
@@ -23,20 +27,32 @@ def build_warehouse(spark: SparkSession, data_dir: str, as_of=AS_OF, seed: int |
     """
     wh = HRWarehouse(spark, data_dir, as_of, seed if seed is not None else SEED)
     if seed is not None:
-        from workstar.operators import facts as FB
-        emp = dims.dim_employee_synthetic(wh.extract("staff"), as_of, seed)
-        cal = wh.dim_calendar
-        return {
-            "dim_employee": emp, "dim_department": wh.dim_department, "dim_manager": wh.dim_manager,
-            "dim_calendar": cal, "dim_course": wh.dim_course,
-            "fact_attendance": FB.fact_attendance(wh.extract("attendance"), emp, cal),
-            "fact_request": FB.fact_request(wh.extract("leave_requests"), emp, cal, as_of),
-            "fact_survey": FB.fact_survey(wh.extract("survey_responses"), emp, cal),
-            "fact_training": FB.fact_training(wh.extract("training_events"), emp, wh.dim_course),
-        }
+        # the facts of this context look their employees up in the seeded dimension
+        wh.dim_employee = stored(dims.dim_employee_synthetic(wh.extract("staff"), as_of, seed), "dim_employee")
     return {name: wh.table(name) for name in WAREHOUSE_TABLES}
 
 
+def warehouse_seeded_build(spark: SparkSession, data_dir: str, as_of=AS_OF, seed: int = SEED) -> DataFrame:
+    """Rows of every table of a warehouse with seeded separations, and those that the separations removed."""
+    wh = HRWarehouse(spark, data_dir, as_of, seed)
+    tables = build_warehouse(spark, data_dir, as_of, seed)
+    emp = tables["dim_employee"]
+    requests = facts.request_flagged(wh.extract("leave_requests"), emp, wh.dim_calendar, as_of)
+    late = {"fact_attendance": wh.extract("attendance"), "fact_survey": wh.extract("survey_responses"),
+            "fact_request": requests.filter("cause is null or cause = 'after_separation'")}
+    kept = row_counts(tables)
+    offered = row_counts(late).withColumnRenamed("row_count", "offered")
+    return kept.join(offered, "table_name", "left").select(
+        "table_name", "row_count", F.coalesce(F.col("offered") - F.col("row_count"), F.lit(0)).cast("bigint")
+        .alias("removed_after_separation"))
+
+
+def employee_golden_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One clean record per employee: the latest filled values, one spelling per value."""
+    wh = HRWarehouse(spark, data_dir)
+    return golden_records(wh.extract("staff"), wh.extract("departments"))
+
+
 def dim_employee_build(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Employee dimension: first listing per id, keys, tenure and age, unknown member."""
     return HRWarehouse(spark, data_dir, as_of).dim_employee

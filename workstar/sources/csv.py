@@ -27,18 +27,39 @@ def _typed(c: str, dtype: T.DataType):
     if isinstance(dtype, T.StringType):
         return F.when(col == _EMPTY_MARK, F.lit("")).otherwise(col).alias(c)
     text = F.when(col == _EMPTY_MARK, F.lit(None)).otherwise(col)
+    if isinstance(dtype, T.DateType):
+        text = F.when(_is_iso_date(text), text)
     return text.try_cast(dtype).alias(c)
 
 
+def _is_iso_date(text):
+    return text.rlike(r"^\d{4}-\d{2}-\d{2}$") & text.try_cast("date").isNotNull()
+
+
+def _as_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Headed CSV with every column as text."""
+    return (spark.read.option("header", True).option("multiLine", multi_line).option("escape", '"')
+            .option("emptyValue", _EMPTY_MARK).option("inferSchema", False).csv(path))
+
+
+def malformed_dates(spark: SparkSession, path: str, column: str, may_be_empty: bool = True) -> DataFrame:
+    """Values of a CSV column that are no real yyyy-MM-dd date; empty fields count unless they may be empty."""
+    text = F.col(f"`{column}`")
+    empty = text.isNull() | (text == _EMPTY_MARK)
+    bad = F.when(empty, F.lit(not may_be_empty)).otherwise(~_is_iso_date(text))
+    return _as_text(spark, path).filter(bad).select(F.when(~empty, text).otherwise("").alias(column))
+
+
 def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType,
-                       required: list[str] | None = None) -> DataFrame:
+                       required: list[str] | None = None, multi_line: bool = True) -> DataFrame:
     """Read headed CSV files, binding ``schema`` to columns by header name.
 
     Raises MissingColumnsError naming every required column the header lacks
-    (all schema columns are required unless ``required`` narrows them).
+    (all schema columns are required unless ``required`` narrows them).  Text
+    may hold line breaks; without ``multi_line`` it may not, and a large file
+    is split over many tasks.
     """
-    raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-           .option("emptyValue", _EMPTY_MARK).option("inferSchema", False).csv(path))
+    raw = _as_text(spark, path, multi_line)
     present = set(raw.columns)
     needed = required if required is not None else schema.fieldNames()
     missing = [c for c in needed if c not in present]
@@ -53,11 +74,6 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType,
     return raw.select(*cols)
 
 
-def csv_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Headed CSV with inferred types (for exploration; prefer a declared schema)."""
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
-
-
 def write_csv(df: DataFrame, path: str, mode: str = "error") -> None:
     """Write headed CSV that reads back unchanged with ``read_csv_by_header``.
 
@@ -67,13 +83,3 @@ def write_csv(df: DataFrame, path: str, mode: str = "error") -> None:
     (df.write.mode(mode).option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
-
-
-def csv_scan_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Headed CSV with a declared schema, bound by header name (see ``read_csv_by_header``)."""
-    return read_csv_by_header(spark, path, schema)
-
-
-def csv_export(df: DataFrame, path: str) -> None:
-    """Write a table as headed CSV into a new folder (see ``write_csv``)."""
-    write_csv(df, path)
