@@ -8,7 +8,7 @@ into classes, and there only pairs of one class are keys; such a prefix is longe
 by one shingle for every class, because one shared shingle of a class no longer shows.
 
 Documents with equal shingle sets are one node.  What is wanted are the groups
-that links connect, so of each key the nodes are first compared with one of them,
+that links connect, so of each key the nodes are first compared with a few of them,
 and only nodes that are still in different groups afterwards with each other.  A
 group of thousands of copies costs thousands of comparisons, not millions, and
 no link between groups is missed.
@@ -35,6 +35,8 @@ MIN_FREQUENT = 16
 MAX_FREQUENT = 400_000
 _COUNT_AT_ONCE = 2_000_000
 _SALT = 64
+# Rounds in which open groups meet one more member of the largest group; they change the cost only.
+OTHER_CENTRES = 2
 # Up to so many nodes, their documents are picked without moving the texts.
 FEW_NODES = 200_000
 
@@ -234,6 +236,23 @@ def _close_sizes(a: str, b: str):
     return (F.col(a) * WHOLE >= F.col(b) * PART) & (F.col(b) * WHOLE >= F.col(a) * PART)
 
 
+def _members(nodes: DataFrame, found: DataFrame) -> DataFrame:
+    """Every node with its size and the rank (size, component) of the group it is in so far."""
+    members = (nodes.select("node", "n").join(found, "node", "left")
+               .withColumn("component", F.coalesce("component", "node")))
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return stored(members.join(sizes, "component").select("node", "n", F.struct("size", "component").alias("rank")),
+                  "near-members")
+
+
+def _open(placed: DataFrame, members: DataFrame) -> DataFrame:
+    """The entries of keys whose nodes are in more than one group."""
+    placed = placed.select("key", "node").join(members, "node")
+    keys_left = (placed.groupBy("key").agg(F.min("rank").alias("low"), F.max("rank").alias("high"))
+                 .filter("low <> high").select("key"))
+    return stored(placed.join(keys_left, "key"), "near-open")
+
+
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest id that links reach) of every row.
 
@@ -271,16 +290,25 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     links = _linked(pairs, nodes, texts)
     found = components(links)
 
+    # then with other members of the largest group that meets in a key: copies of one text that
+    # differ too much from the first centre are mostly close to one of these
+    placed = index
+    for turn in range(OTHER_CENTRES):
+        members = _members(nodes, found)
+        placed = _open(placed, members)
+        centre = placed.groupBy("key").agg(
+            F.max_by(F.struct(F.col("node").alias("a"), F.col("rank").alias("other")),
+                     F.struct("rank", F.xxhash64("node", F.lit(turn)))).alias("of")).select("key", "of.*")
+        pairs = (placed.join(centre, "key").filter(F.col("rank") != F.col("other")).groupBy("node", "a").count()
+                 .groupBy("node").agg(F.max(F.struct("count", "a")).alias("most"))
+                 .select("most.a", F.col("node").alias("b")))
+        links = links.unionByName(_linked(stored(pairs, "near-pairs"), nodes, texts))
+        found = components(links)
+
     # nodes of one key that are in different groups so far: each meets the larger groups as a whole,
     # once, however many keys it shares with them
-    members = (nodes.select("node", "n").join(found, "node", "left")
-               .withColumn("component", F.coalesce("component", "node")))
-    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    members = stored(members.join(sizes, "component").withColumn("rank", F.struct("size", "component")), "near-members")
-    placed = index.select("key", "node").join(members, "node")
-    groups = (placed.groupBy("key").agg(F.min("rank").alias("low"), F.max("rank").alias("high"))
-              .filter("low <> high").select("key"))
-    placed = stored(placed.join(groups, "key"), "near-open")
+    members = _members(nodes, found)
+    placed = _open(placed, members)
     present = placed.select("key", F.col("rank").alias("other")).distinct()
     facing = (placed.join(present, "key").filter(F.col("rank") < F.col("other"))
               .select(F.col("node").alias("a"), F.col("n").alias("a_n"), "other").distinct())
