@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workstar.llm.components import components
-from workstar.llm.storage import stored
+from workstar.llm.storage import small_batches, stored
 from workstar.llm.text_hashing import mixed_bits, shingle_sets
 
 WORDS = 5
@@ -119,7 +119,8 @@ def frequent_shingles(texts: DataFrame) -> np.ndarray:
     n_parts = max(16, texts.count() // 4000)
     counted = (texts.mapInPandas(_dealt(n_parts), "part long, hashes binary")
                .groupBy("part").applyInPandas(_frequent, "shingle long, n_docs long"))
-    found = counted.orderBy(F.desc("n_docs"), "shingle").limit(MAX_FREQUENT).toPandas()["shingle"]
+    with small_batches(texts.sparkSession):
+        found = counted.orderBy(F.desc("n_docs"), "shingle").limit(MAX_FREQUENT).toPandas()["shingle"]
     return np.sort(found.to_numpy(np.int64).astype(np.uint32))
 
 
