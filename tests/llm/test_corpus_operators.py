@@ -96,6 +96,32 @@ def test_passages_are_found_where_they_repeat(spark):
     assert {(r.doc_id, r.first_word, r.last_word) for r in got} == {(1, 30, 89), (2, 0, 59)}
 
 
+def shared_words(texts, least=50):
+    """(doc_id, place) of every word in a run of ``least`` words that another text has too."""
+    holders = {}
+    for i, text in texts.items():
+        w = text.split()
+        for j in range(len(w) - least + 1):
+            holders.setdefault(tuple(w[j:j + least]), []).append((i, j))
+    return {(i, k) for held in holders.values() if len({i for i, _ in held}) > 1
+            for i, j in held for k in range(j, j + least)}
+
+
+def found_words(spark, texts):
+    return {(r.doc_id, k) for r in passages.repeated_passages(docs(spark, texts.items())).collect()
+            for k in range(r.first_word, r.last_word + 1)}
+
+
+def test_passages_are_found_among_longer_continuations_of_others(spark):
+    rng = np.random.default_rng(5)
+    base = made_up(120).split()
+    texts = {}
+    for i in range(150):  # made-up texts that hold different cuts of one passage
+        first, n = rng.integers(0, 70), rng.integers(30, 60)
+        texts[i] = " ".join([made_up(20, 1000 + 100 * i), *base[first:first + n], made_up(20, 1050 + 100 * i)])
+    assert found_words(spark, texts) == shared_words(texts)
+
+
 def test_license_notices(spark):
     got = licenses.license_notices(docs(spark, [
         (1, "Some text. Released under the MIT License."), (2, "under the hood"), (3, None),

@@ -7,6 +7,12 @@ cluster; those with the longest common beginning become neighbours.
 Neighbours from different documents are compared word by word to the right and
 then to the left, and matches that are long enough are joined into passages.
 
+The neighbour with the longest continuation is not always the one that shares
+the words before it.  So every window of the least length around a minimiser is
+hashed as well, and the windows that two documents hold are added.  Suffixes
+with one minimiser lie together, which settles most windows on the spot; only
+those at the edges of a batch are gathered from the whole table.
+
 The sort splits a beginning that very many documents share over several
 tasks, and the rows at the edges of the tasks are compared afterwards.
 """
@@ -21,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workstar.llm.storage import stored
-from workstar.llm.text_hashing import Words, slabs
+from workstar.llm.text_hashing import Words, mixed_bits, slabs
 
 GRAM = 8
 MIN_WORDS = 50
@@ -95,6 +101,65 @@ def _matches(rows: pd.DataFrame, min_words: int) -> list[tuple]:
     return out
 
 
+def _context(sides: list[bytes], reach: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the first 0 to ``reach`` words of every context, and how many words each has."""
+    words = np.frombuffer(b"".join(s.ljust(2 * reach, b"\0") for s in sides), np.uint16).reshape(-1, reach)
+    factors = np.random.default_rng(seed).integers(1, 1 << 63, reach, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    sums = np.zeros((len(sides), reach + 1), np.uint64)
+    np.cumsum((words.astype(np.uint64) + np.uint64(1)) * factors, axis=1, out=sums[:, 1:])
+    return sums, np.array([len(s) // 2 for s in sides])
+
+
+def _shared_windows(rows: pd.DataFrame, min_words: int) -> tuple[list[tuple], pd.DataFrame]:
+    """Windows around the minimisers of a batch in suffix order that two of its documents hold, joined for each row.
+
+    The first and the last minimiser may have more rows in other batches.  Their
+    windows are returned too: with their place if one document of the batch has
+    them, else once with the smallest and the largest document.
+    """
+    reach = min_words - GRAM
+    key, doc = rows["key"].to_numpy(), rows["doc_id"].to_numpy()
+    begins = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+    several = np.minimum.reduceat(doc, begins) < np.maximum.reduceat(doc, begins)
+    several[[0, -1]] = True
+    chosen = np.flatnonzero(np.repeat(several, np.diff(np.r_[begins, len(key)])))
+    key, doc, at = key[chosen], doc[chosen], rows["at"].to_numpy()[chosen]
+    after, n_after = _context(rows["after"].iloc[chosen].tolist(), reach, 1)
+    before, n_before = _context(rows["before"].iloc[chosen].tolist(), reach, 2)
+    left = np.arange(reach + 1)  # words of the window before the minimiser
+    row, left = np.nonzero((left <= n_before[:, None]) & (reach - left <= n_after[:, None]))
+    window = mixed_bits(mixed_bits(key.view(np.uint64)[row] + left.astype(np.uint64))
+                        + before[row, left] + after[row, reach - left]).view(np.int64)
+    if not len(window):
+        return [], pd.DataFrame()
+
+    order = np.argsort(window, kind="stable")
+    begins = np.flatnonzero(np.r_[True, np.diff(window[order]) != 0])
+    least, most = (f.reduceat(doc[row[order]], begins) for f in (np.minimum, np.maximum))
+    group = np.empty(len(window), int)
+    group[order] = np.repeat(np.arange(len(begins)), np.diff(np.r_[begins, len(window)]))
+    shared = least < most
+
+    hit = np.flatnonzero(shared[group])
+    found = []
+    if len(hit):
+        other = np.where(least[group[hit]] == doc[row[hit]], most[group[hit]], least[group[hit]])
+        runs = np.flatnonzero(np.r_[True, (np.diff(row[hit]) != 0) | (np.diff(left[hit]) != 1)])
+        ends = np.r_[runs[1:], len(hit)] - 1
+        place = row[hit[runs]]
+        found = list(zip(doc[place], at[place] - left[hit[ends]], at[place] - left[hit[runs]] + min_words,
+                         np.minimum.reduceat(other, runs)))
+
+    edge = (key[row] == key[0]) | (key[row] == key[-1])
+    alone = np.flatnonzero(edge & ~shared[group])
+    met = np.unique(group[edge & shared[group]])
+    first = at[row[alone]] - left[alone]
+    return found, pd.concat([
+        pd.DataFrame({"window": window[alone], "doc_id": doc[row[alone]], "first": first, "last": first + min_words,
+                      "other_id": doc[row[alone]]}),
+        pd.DataFrame({"window": window[order][begins[met]], "doc_id": least[met], "other_id": most[met]})])
+
+
 def _edge(rows: pd.DataFrame) -> int:
     """Length of the last run of one document and the row before it."""
     doc = rows["doc_id"].to_numpy()
@@ -105,7 +170,7 @@ def _edge(rows: pd.DataFrame) -> int:
 def _neighbours(min_words: int, edges: bool):
     columns = ["key", "after", "before", "doc_id", "at"]
     found = ["first", "last", "other_id"]
-    returned = columns + found if edges else ["doc_id", *found]
+    returned = [*columns, *found, "window"] if edges else ["doc_id", *found]
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         carried, head = None, None
@@ -115,7 +180,12 @@ def _neighbours(min_words: int, edges: bool):
             rows = pdf[columns] if carried is None else pd.concat([carried, pdf[columns]], ignore_index=True)
             if head is None:
                 head = rows.iloc[:_edge(rows[::-1])]
-            yield pd.DataFrame(_matches(rows, min_words), columns=["doc_id", *found]).reindex(columns=returned)
+            matches = _matches(rows, min_words)
+            if edges:
+                shared, windows = _shared_windows(pdf, min_words)
+                matches += shared
+                yield windows.reindex(columns=returned)
+            yield pd.DataFrame(matches, columns=["doc_id", *found]).drop_duplicates().reindex(columns=returned)
             carried = rows.iloc[-_edge(rows):]
         if edges and carried is not None:
             yield pd.concat([head, carried], ignore_index=True).reindex(columns=returned)
@@ -127,7 +197,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str =
     """Passages of at least ``min_words`` words that stand in another document too.
 
     Returns doc_id, first_word, last_word (from 0, both included), n_words and
-    other_id (the smallest id found next to it in suffix order).  Words are runs
+    other_id (the smallest id found to share a part of it).  Words are runs
     of characters other than ASCII white space, with A-Z in lower case.
     Documents that share nothing, missing texts and short ones give no rows.
     A repeat inside one document is no match.  Rows without an id take no part,
@@ -141,12 +211,19 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str =
     suffixes = (texts.mapInPandas(_suffixes(min_words), _SUFFIX)
                 .repartitionByRange(*order).sortWithinPartitions(*order))
     found = "first int, last int, other_id long"
-    compared = stored(suffixes.mapInPandas(_neighbours(min_words, True), f"{_SUFFIX}, {found}"), "passages")
+    compared = stored(suffixes.mapInPandas(_neighbours(min_words, True), f"{_SUFFIX}, {found}, window long"), "passages")
     # a few rows for each task of the sort, so one task can hold them
     edges = (compared.filter("key is not null").select("key", "after", "before", "doc_id", "at")
              .repartition(1).sortWithinPartitions(*order)
              .mapInPandas(_neighbours(min_words, False), f"doc_id long, {found}"))
-    spans = compared.filter("key is null").select("doc_id", "first", "last", "other_id").unionByName(edges)
+    # windows at the edges of batches: a document has one at most once in each batch, so no window is frequent here
+    windows = compared.filter("window is not null").select("window", "doc_id", "first", "last", "other_id")
+    met = (windows.groupBy("window").agg(F.min("doc_id").alias("least"), F.max("other_id").alias("most"))
+           .filter("least < most"))
+    late = windows.filter("first is not null").join(met, "window").select(
+        "doc_id", "first", "last", F.when(F.col("least") == F.col("doc_id"), F.col("most")).otherwise(F.col("least")).alias("other_id"))
+    spans = (compared.filter("key is null and window is null").select("doc_id", "first", "last", "other_id")
+             .unionByName(edges).unionByName(late))
 
     before = Window.partitionBy("doc_id").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
     so_far = Window.partitionBy("doc_id").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, 0)
