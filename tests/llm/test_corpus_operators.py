@@ -122,6 +122,14 @@ def test_passages_are_found_among_longer_continuations_of_others(spark):
     assert found_words(spark, texts) == shared_words(texts)
 
 
+def test_passages_cover_stretches_of_one_word_and_what_stands_beside_them(spark):
+    before, behind = made_up(45, 5000), made_up(45, 6000)
+    texts = {i: f"{made_up(9, 100 * i)} {before} {'again ' * n}{behind} {made_up(9, 100 * i + 50)}"
+             for i, n in enumerate((400, 130, 57, 20))}
+    texts |= {8: "once " * 500, 9: "once " * 50}
+    assert found_words(spark, texts) == shared_words(texts)
+
+
 def test_license_notices(spark):
     got = licenses.license_notices(docs(spark, [
         (1, "Some text. Released under the MIT License."), (2, "under the hood"), (3, None),

@@ -35,13 +35,20 @@ _SUFFIX = "key long, after binary, before binary, doc_id long, at int"
 
 
 def minimisers(grams: np.ndarray, window: int) -> np.ndarray:
-    """Positions of the smallest value of every ``window`` neighbours, leftmost on a tie."""
-    if len(grams) <= window:
-        return np.array([int(np.argmin(grams))]) if len(grams) else np.zeros(0, int)
-    views = np.lib.stride_tricks.sliding_window_view(grams, window)
+    """Positions of the smallest value of every ``window`` neighbours, leftmost on a tie.
+
+    In a stretch that repeats one word every position ties.  Its first and last
+    one stay, to which the text on either side is aligned, and between them one
+    in every ``window`` - 1, so that neighbouring matches cover the stretch.
+    """
+    if not len(grams):
+        return np.zeros(0, int)
+    views = np.lib.stride_tricks.sliding_window_view(grams, min(window, len(grams)))
     chosen = np.unique(np.argmin(views, axis=1) + np.arange(len(views)))
-    # in a stretch that repeats one word every position ties; its first one stands for all
-    return chosen[(chosen == 0) | (grams[chosen] != grams[chosen - 1])]
+    begins = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]])
+    stretch = np.searchsorted(begins, chosen, "right") - 1
+    first, last = begins[stretch], np.r_[begins[1:], len(grams)][stretch] - 1
+    return np.unique(np.r_[first, last, chosen[(chosen - first) % max(1, window - 1) == 0]])
 
 
 def _suffixes(min_words: int):
