@@ -65,6 +65,16 @@ def test_every_prefix_of_the_schedule_is_within_a_block_of_its_target():
     assert sorted(slots) == list(range(1044))
 
 
+def test_the_schedule_stays_within_a_block_of_exact_weights():
+    weights = {"a": 0.61803, "b": 0.2, "c": 0.18157, "d": 0.0004}
+    source = {first + place: s for s, _, _, first, _, places in mixing.schedule(
+        {s: int(w * 60_000) + 1 for s, w in weights.items()}, weights) for place in places}
+    counts = dict.fromkeys(weights, 0)
+    for n in range(1, 50_001):
+        counts[source[n - 1]] += 1
+        assert all(abs(counts[s] - n * w) < 1 for s, w in weights.items()), n
+
+
 def test_mixing_places_every_row_once(spark):
     rows = mixing.mixed(docs(spark, ODD), block_chars=10).collect()
     assert len(rows) == len(ODD)

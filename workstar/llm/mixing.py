@@ -4,9 +4,9 @@ The texts of a source are dealt, in a repeatable random order, to blocks of
 equal size.  With weight w, block j of a source may start at slot floor(j / w)
 and must be placed by slot ceil((j + 1) / w); giving every slot to the released
 block with the earliest deadline keeps each source within one block of its
-target at every point of the mixture.  Whole-number weights make the schedule
-repeat, so one short period is planned and every block computes its own slot.
-When a source is used up, the others go on in proportion to their weights:
+target at every point of the mixture.  The whole mixture is planned with the exact
+weights, as the error of rounded ones would add up; that takes one number for each
+block.  When a source is used up, the others go on in proportion to their weights:
 nothing is dropped or repeated.
 """
 
@@ -20,17 +20,21 @@ from pyspark.sql import functions as F
 
 BLOCK_CHARS = 100_000
 PERIOD = 1000
+EXACT = 1 << 53
 BUCKET_ROWS = 200_000
 
 
-def whole_weights(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Slots of each source in one period, at least one each."""
+def whole_weights(weights: dict[str, float]) -> dict[str, int]:
+    """Weights as whole numbers, as exact as the given ones."""
     total = sum(weights.values())
-    return {s: max(1, round(w / total * period)) for s, w in weights.items()}
+    return {s: max(1, round(w / total * EXACT)) for s, w in weights.items()}
 
 
-def earliest_deadline_first(shares: dict[str, int]) -> list[str]:
-    """The source of each slot of one period, in which source s has shares[s] slots."""
+def earliest_deadline_first(shares: dict[str, int], blocks: dict[str, int] | None = None) -> list[str]:
+    """The source of each slot, in which source s has shares[s] of every sum(shares) slots.
+
+    The list ends when a source has placed all its ``blocks``, without them after sum(shares) slots.
+    """
     period = sum(shares.values())
     waiting = [(0, s, 0) for s in sorted(shares)]
     heapq.heapify(waiting)
@@ -42,46 +46,32 @@ def earliest_deadline_first(shares: dict[str, int]) -> list[str]:
             heapq.heappush(ready, (-(-(j + 1) * period // shares[s]), s, j))
         _, s, j = heapq.heappop(ready)
         order.append(s)
-        if j + 1 < shares[s]:
-            heapq.heappush(waiting, ((j + 1) * period // shares[s], s, j + 1))
+        if blocks and j + 1 == blocks[s]:
+            break
+        heapq.heappush(waiting, ((j + 1) * period // shares[s], s, j + 1))
     return order
 
 
 def schedule(blocks: dict[str, int], weights: dict[str, float], period: int = PERIOD) -> list[tuple]:
     """Stretches of the mixture as rows (source, first block, last block + 1, first slot, period, slots).
 
-    A stretch repeats one period until a source has less than a period left,
-    then a part of a period runs until that source is used up.  There are at
-    most two stretches for each source, whatever the number of blocks.
+    A stretch has up to ``period`` slots, and ``slots`` counts from its first one.
+    When a source is used up, a new plan starts for those that are left.
     """
     left = {s: n for s, n in blocks.items() if n > 0}
     used = dict.fromkeys(left, 0)
     slot, out = 0, []
     while left:
-        shares = whole_weights({s: weights[s] for s in left}, period)
-        order = earliest_deadline_first(shares)
-        places: dict[str, list[int]] = {s: [] for s in left}
-        for i, s in enumerate(order):
-            places[s].append(i)
-        cycles = min(left[s] // shares[s] for s in left)
-        if cycles:
-            for s in left:
-                out.append((s, used[s], used[s] + cycles * shares[s], slot, len(order), places[s]))
-                used[s] += cycles * shares[s]
-                left[s] -= cycles * shares[s]
-            slot += cycles * len(order)
-        if all(left.values()):
-            taken = dict.fromkeys(left, 0)
-            for end, s in enumerate(order, 1):
-                taken[s] += 1
-                if taken[s] == left[s]:
-                    break
-            for s, n in taken.items():
-                if n:
-                    out.append((s, used[s], used[s] + n, slot, len(order), places[s][:n]))
-                    used[s] += n
-                    left[s] -= n
-            slot += end
+        order = earliest_deadline_first(whole_weights({s: weights[s] for s in left}), left)
+        for start in range(0, len(order), period):
+            places: dict[str, list[int]] = {}
+            for i, s in enumerate(order[start:start + period]):
+                places.setdefault(s, []).append(i)
+            for s, own in places.items():
+                out.append((s, used[s], used[s] + len(own), slot + start, period, own))
+                used[s] += len(own)
+                left[s] -= len(own)
+        slot += len(order)
         left = {s: n for s, n in left.items() if n}
     return out
 
@@ -101,8 +91,8 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, id_col: str
     with the smallest given weight.  Sorting by slot and row_key gives the mixture.  A
     missing source is a source of its own, named ''.  An empty text has size
     one.  A text longer than a block fills the slots after its own.  Repeated rows are placed
-    separately and an empty table gives no rows.  The number of sources must
-    be small enough to list (the plan holds a few rows for each).
+    separately and an empty table gives no rows.  The sources and the blocks
+    must be few enough to list (a terabyte of text has ten million blocks).
     """
     spark = docs.sparkSession
     rows = docs.select(
@@ -131,14 +121,17 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, id_col: str
 
     plan = spark.createDataFrame(
         schedule({s: -(-n // block_chars) for s, n in sizes.items()}, weights, period),
-        "p_source string, first long, last long, first_slot long, period long, places array<int>")
-    nth = F.col("block") - F.col("first")
-    per_period = F.size("places")
-    slot = (F.col("first_slot") + F.floor(nth / per_period) * F.col("period")
-            + F.get("places", (nth % per_period).cast("int")))
-    return (placed.join(F.broadcast(plan), (F.col("source") == F.col("p_source"))
-                        & (F.col("block") >= F.col("first")) & (F.col("block") < F.col("last")))
-            .select("doc_id", "source", "n_chars", "block", slot.cast("long").alias("slot"), "row_key"))
+        "source string, first long, last long, first_slot long, period long, places array<int>")
+    slots = (plan.select("source", "first", "first_slot", F.posexplode("places").alias("nth", "place"))
+             .select("source", (F.col("first") + F.col("nth")).alias("block"),
+                     (F.col("first_slot") + F.col("place")).alias("slot")))
+    return placed.join(slots, ["source", "block"]).select("doc_id", "source", "n_chars", "block", "slot", "row_key")
+
+
+def places(docs: DataFrame, weights: dict[str, float] | None = None, id_col: str = "doc_id", **options) -> DataFrame:
+    """The place of every id in the mixture: doc_id, slot, row_key.  Rows that repeat an id share one of theirs."""
+    return (mixed(docs, weights, id_col, **options).groupBy("doc_id")
+            .agg(F.min(F.struct("slot", "row_key")).alias("place")).select("doc_id", "place.*"))
 
 
 def in_mixing_order(docs: DataFrame, weights: dict[str, float] | None = None, id_col: str = "doc_id",
@@ -147,8 +140,7 @@ def in_mixing_order(docs: DataFrame, weights: dict[str, float] | None = None, id
 
     Rows that repeat an id share the place of one of them.
     """
-    places = (mixed(docs, weights, id_col, **options).groupBy("doc_id")
-              .agg(F.min(F.struct("slot", "row_key")).alias("_place"))
-              .withColumnRenamed("doc_id", "_placed_id"))
-    return (docs.join(places, docs[id_col].eqNullSafe(places["_placed_id"]))
+    placed = places(docs, weights, id_col, **options).select(
+        F.col("doc_id").alias("_placed_id"), F.struct("slot", "row_key").alias("_place"))
+    return (docs.join(placed, docs[id_col].eqNullSafe(placed["_placed_id"]))
             .orderBy("_place").drop("_place", "_placed_id"))
