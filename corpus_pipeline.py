@@ -9,6 +9,7 @@ last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from workstar.llm import exact_copies, mixing, near_copies, pieces, quality
 from workstar.llm.jobs import piece_model_path, table
@@ -36,8 +37,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """doc_id, pieces, n_pieces and decodes of every document, in the order of the mixture."""
-    return pieces.encoded(docs, piece_model_path())
+    """doc_id, pieces, n_pieces, decodes, slot and row_key of every document.
+
+    Sorting by slot and row_key gives the mixture.  The order of rows alone would
+    not last, as Spark reads the files of a table in any order.
+    """
+    encoded = pieces.encoded(docs, piece_model_path())
+    places = mixing.places(docs).withColumnRenamed("doc_id", "placed_id")
+    return encoded.join(places, F.col("doc_id").eqNullSafe(F.col("placed_id"))).drop("placed_id")
 
 
 STAGES = [

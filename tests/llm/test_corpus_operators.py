@@ -6,6 +6,7 @@ import os
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from workstar.llm import (
     exact_copies, licenses, line_copies, mixing, near_copies, passages, pieces, quality, toxicity, vector_search,
 )
@@ -81,6 +82,15 @@ def test_mixing_places_every_row_once(spark):
     assert mixing.in_mixing_order(docs(spark, ODD)).count() == len(ODD)
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a piece model")
+def test_encoded_documents_keep_their_place_in_the_mixture(spark):
+    rows = spark.createDataFrame([(i, made_up(3000, i), "ab"[i % 3 == 0]) for i in range(60)],
+                                 "doc_id long, text string, source string")
+    mixture = [r.doc_id for r in corpus_pipeline.mix_sources(spark, rows, "").collect()]
+    encoded = corpus_pipeline.encode_pieces(spark, rows.repartition(7), "").collect()
+    assert [r.doc_id for r in sorted(encoded, key=lambda r: (r.slot, r.row_key))] == mixture
+
+
 def test_near_copies_equal_brute_force(spark):
     base = made_up(60).split()
     texts = {i: " ".join(base[:i] + ["edit"] * (i % 3) + base[i:]) for i in range(0, 60, 2)}
