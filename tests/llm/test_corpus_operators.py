@@ -157,6 +157,24 @@ def test_license_notices(spark):
     assert {(r.doc_id, r.license, r.start_word, r.containment) for r in got} == {(1, "MIT", 2, 1.0), (4, "Apache-2.0", 1, 1.0)}
 
 
+def test_short_notices_and_file_headers(spark):
+    header = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+              "Public License as published by the Free Software Foundation, either version 3 of the License, or later.")
+    got = licenses.license_notices(docs(spark, [
+        (1, "All rights reserved."), (2, "x All rights reserved. Released under the MIT License."), (3, f"/* {header} */"),
+        (4, "all rights were reserved"), (5, "x y All rights reserved")])).collect()
+    assert {(r.doc_id, r.license, r.start_word) for r in got} == {
+        (1, "All rights reserved", 0), (2, "All rights reserved", 1), (2, "MIT", 4), (3, "GPL-3.0 (header)", 0),
+        (5, "All rights reserved", 2)}
+
+
+def test_every_notice_is_found_as_itself(spark):
+    names = sorted(licenses.NOTICES)
+    got = licenses.license_notices(docs(spark, [
+        (2 * i + odd, "word " * odd + licenses.NOTICES[n]) for i, n in enumerate(names) for odd in (0, 1)])).collect()
+    assert {(r.doc_id, r.license) for r in got} == {(2 * i + odd, n) for i, n in enumerate(names) for odd in (0, 1)}
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a piece model")
 def test_pieces_equal_the_merging_encoder(spark):
     import sentencepiece
