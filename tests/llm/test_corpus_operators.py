@@ -168,6 +168,14 @@ def test_short_notices_and_file_headers(spark):
         (5, "All rights reserved", 2)}
 
 
+def test_notices_with_an_edited_end_are_found_at_every_position(spark):
+    edited = [f"Released under the MIT {w}." for w in ("Licence", "terms", "conditions", "agreement")] + [
+        f"{w} under the MIT License." for w in ("Distributed", "Published", "Available", "Provided")]
+    texts = ["word " * n + e for e in edited for n in range(4)]
+    got = licenses.license_notices(docs(spark, enumerate(texts))).collect()
+    assert {(r.doc_id, r.license) for r in got} == {(i, "MIT") for i in range(len(texts))}
+
+
 def test_every_notice_is_found_as_itself(spark):
     names = sorted(licenses.NOTICES)
     got = licenses.license_notices(docs(spark, [

@@ -1,9 +1,9 @@
 """Find licence notices in texts by MinHash bands over overlapping windows of words.
 
 Every text is read as pairs of neighbouring words.  Windows of three pairs
-start at every second pair, so a notice of five words or more fills at least
-one window completely.  A notice of two to four words has one signature over all
-its pairs, which is looked up at every pair.  Only places with a pair that some
+start at every pair, so any three pairs in a row that an edit left alone fill a
+window.  A notice of two or three words has one signature over all its pairs,
+which is looked up at every pair too.  Only places with a pair that some
 template has can match, so only they get signatures.  A window has one signature per band; a notice that is
 there word for word meets its template in every band, and an edited one in
 the windows that the edits left alone.  What a signature retrieves is checked
@@ -64,8 +64,8 @@ NOTICES = {
             "be held liable for any damages arising from the use of this software.",
 }
 
-WINDOW, STRIDE = 3, 2
-SHORT = 3  # pairs of a notice that may lie between the windows of a text
+WINDOW = 3
+SLACK = 2  # words that may be added inside a notice
 BANDS = ((0x1F83D9AB, 0x5BE0CD19), (0x3C6EF372, 0x510E527F), (0x6A09E667, 0x2B3E6C1F))
 _SPREAD = 1 << 31
 
@@ -102,7 +102,7 @@ def template_windows(spark: SparkSession, notices: dict[str, str]) -> DataFrame:
     pairs = given.select("license", word_pairs(words(F.col("notice"))).alias("template"))
     starts = F.sequence(F.lit(0), F.greatest(F.size("template") - WINDOW, F.lit(0)))
     found = signatures(F.col("template"), F.col("offset"))
-    for size in range(1, SHORT + 1):
+    for size in range(1, WINDOW):
         found = F.when(F.size("template") == size, F.array(whole_signature(F.col("template"), F.lit(0), size))).otherwise(found)
     return (pairs.select("license", "template", F.explode(starts).alias("offset"))
             .select("license", "template", "offset", F.explode(found).alias("signature")))
@@ -124,7 +124,7 @@ def license_notices(docs: DataFrame, notices: dict[str, str] | None = None, leas
     if min(lengths, default=2) < 2:
         raise ValueError("a template needs at least two words")
     longest = max(lengths, default=2)
-    short = sorted({n - 1 for n in lengths if n - 1 <= SHORT})
+    short = sorted({n - 1 for n in lengths if n <= WINDOW})
     templates = template_windows(spark, notices)
     listed = templates.select("signature", "template").collect()
     known = list({r["signature"] for r in listed})
@@ -139,7 +139,7 @@ def license_notices(docs: DataFrame, notices: dict[str, str] | None = None, leas
 
     def looked_up(i):
         whole = [whole_signature(F.col("pairs"), i, size) for size in short]
-        windows = F.when(i % STRIDE == 0, signatures(F.col("pairs"), i)).otherwise(F.array().cast("array<bigint>"))
+        windows = signatures(F.col("pairs"), i)
         return F.filter(F.concat(windows, F.array(*whole)) if whole else windows, lambda s: s.isin(known))
 
     hits = F.filter(F.transform(starts, lambda i: F.struct(i.alias("at"), looked_up(i).alias("bands"))),
@@ -152,7 +152,7 @@ def license_notices(docs: DataFrame, notices: dict[str, str] | None = None, leas
                  .select("doc_id", "w.at", "w.first", "w.around", F.explode("w.bands").alias("signature"))
                  .join(F.broadcast(templates), "signature")
                  .withColumn("start_word", F.greatest(F.col("at") - F.col("offset"), F.lit(0))))
-    there = F.slice("around", F.greatest(F.col("start_word") - F.col("first"), F.lit(0)) + 1, F.size("template") + STRIDE)
+    there = F.slice("around", F.greatest(F.col("start_word") - F.col("first"), F.lit(0)) + 1, F.size("template") + SLACK)
     share = F.size(F.array_intersect("template", there)) / F.size(F.array_distinct("template"))
     # edits shift a window against its template: the first pair they share tells where the notice starts
     pair = F.get(F.array_intersect(there, "template"), 0)
