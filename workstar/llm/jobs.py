@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workstar.llm import (
-    exact_copies, licenses, line_copies, mixing, near_copies, passages, pieces, quality, toxicity, vector_search,
+    exact_copies, licenses, line_copies, mixing, near_copies, packing, passages, pieces, quality, spelling, toxicity,
+    vector_codes, vector_search,
 )
 
 
@@ -71,3 +72,19 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passage of fifty words or more that another document has too."""
     return passages.repeated_passages(table(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """The place of every piece of every document in training sequences of 4096 tokens."""
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.packed(table(spark, data_dir, "documents"), path)
+
+
+def spelling_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every longer word of the documents with the frequent word that it is a variant of."""
+    return spelling.spelling_variants(table(spark, data_dir, "documents"))
+
+
+def vector_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's code of eight bytes and how far it is from the vector."""
+    return vector_codes.compressed(table(spark, data_dir, "embeddings"))
