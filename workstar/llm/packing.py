@@ -2,9 +2,9 @@
 
 How well items pack depends on their lengths alone, so the packing is planned on
 the number of items of each length: a few thousand numbers, however many
-documents there are.  First, sets of one to three items that provably dominate every other way
-to fill a sequence with the largest of them are fixed for good (Martello and
-Toth), which shrinks the instance without losing an optimal packing.  Best fit places the rest.
+documents there are.  First, sets of one to three items that provably dominate every
+other way to fill a sequence with the same item are fixed for good (Martello and Toth),
+which shrinks the instance without losing an optimal packing.  Best fit places the rest.
 
 The plan says which places in the order by length go to which sequences, so each
 item finds its own place without meeting the others of its sequence.
@@ -13,6 +13,7 @@ item finds its own place without meeting the others of its sequence.
 from __future__ import annotations
 
 import functools
+import os
 import struct
 import zlib
 from bisect import bisect_left, bisect_right
@@ -26,7 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from workstar.llm.storage import small_batches
+from workstar.llm.storage import stored
+from workstar.llm.text_hashing import slabs
 from workstar.operators.keys import number_rows
 
 CAPACITY = 4096
@@ -40,6 +42,8 @@ _KNOWN_LENGTH = 40
 @functools.lru_cache(maxsize=1)
 def _tokenizer(definition: str) -> Tokenizer:
     _KNOWN.clear()
+    # Spark keeps every core busy with a task of its own
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Tokenizer.from_str(definition)
 
 
@@ -54,21 +58,19 @@ def token_ids(tokenizer: Tokenizer, texts: list[str | None]) -> Iterator[bytes]:
     For tokenizers that drop white space: a token then never reaches over it, so
     the ids of a text are those of its words, and a repeated word is encoded once.
     """
-    for text in texts:
-        words = (text or "").encode("utf-8", "replace").split()
-        new = list({w for w in words if w not in _KNOWN})
-        if len(_KNOWN) + len(new) > _KNOWN_WORDS:
+    for _, part in slabs(texts):
+        split = [(text or "").encode("utf-8", "replace").split() for text in part]
+        words = {w for held in split for w in held}
+        if len(_KNOWN) + len(words) > _KNOWN_WORDS:
             _KNOWN.clear()
-            new = list(set(words))
-        long = {}
+        new = list(words - _KNOWN.keys())
         for first in range(0, len(new), 50_000):
-            part = new[first:first + 50_000]
-            for word, ids in zip(part, _encode(tokenizer, part)):
-                (_KNOWN if len(word) <= _KNOWN_LENGTH else long)[word] = ids
-        if long:
-            yield b"".join([long[w] if w in long else _KNOWN[w] for w in words])
-        else:
-            yield b"".join(map(_KNOWN.__getitem__, words))
+            _KNOWN.update(zip(new[first:first + 50_000], _encode(tokenizer, new[first:first + 50_000])))
+        for held in split:
+            yield b"".join(map(_KNOWN.__getitem__, held))
+        for word in new:
+            if len(word) > _KNOWN_LENGTH:
+                del _KNOWN[word]
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
@@ -131,13 +133,13 @@ class _Items:
 
 def _pair_above(items: _Items, room: int, least: int, taken: Counter) -> bool:
     """Whether two items fit into ``room`` whose sum is more than ``least``."""
-    low, high = 0, bisect_right(items.sizes, room) - 1
+    sizes = [s for s in items.sizes[:bisect_right(items.sizes, room)] if items.counts[s] > taken[s]]
+    low, high = 0, len(sizes) - 1
     while low <= high:
-        a, b = items.sizes[low], items.sizes[high]
-        enough = items.counts[a] - taken[a] >= (2 if low == high else 1) and items.counts[b] > taken[b]
-        if a + b > room:
+        together = sizes[low] + sizes[high]
+        if together > room:
             high -= 1
-        elif enough and a + b > least:
+        elif together > least and (low < high or items.counts[sizes[low]] - taken[sizes[low]] > 1):
             return True
         else:
             low += 1
@@ -251,9 +253,9 @@ def packed(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_co
     Every sequence is filled from 0 without gaps.  Rows that repeat an id are packed
     separately, those without one too, and an empty table gives no rows.
     """
-    with small_batches(docs.sparkSession):
-        pieces = number_rows(token_pieces(docs, tokenizer_path, id_col, text_col, capacity, end_id),
-                             ["length", "doc_id", "piece"], "place")
+    # stored first, as numbering looks at the rows twice
+    pieces = stored(token_pieces(docs, tokenizer_path, id_col, text_col, capacity, end_id), "token-pieces")
+    pieces = number_rows(pieces, ["length", "doc_id", "piece"], "place")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     shipped = docs.sparkSession.sparkContext.broadcast(_places(counts, plan_sequences(counts, capacity)))
 

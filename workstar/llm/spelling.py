@@ -81,13 +81,13 @@ def trie_neighbours(words: DataFrame) -> DataFrame:
     own, arrived = _letter(F.col("position")), []
     while True:
         frontier = stored(frontier, "spelling-frontier")
-        if frontier.isEmpty():
-            break
         # of several equal letters in a row only the last is skipped
         skipped = (frontier.filter((F.col("edits") == 0) & (own != _letter(F.col("position") + 1)))
                    .withColumn("position", F.col("position") + 1).withColumn("edits", F.lit(1)))
         states = frontier.unionByName(skipped)
         arrived.append(states.filter("position = size and edits = 1").select("word", "node"))
+        if frontier.isEmpty():
+            break
         step = states.filter("position < size").withColumn("own", own).join(edges, "node")
         edits = F.col("edits") + (F.col("letter") != F.col("own")).cast("int")
         frontier = (step.filter((F.col("letter") == F.col("own")) | ((F.col("edits") == 0) & (F.col("letter") > F.col("own"))))
