@@ -11,10 +11,10 @@ import decimal
 import math
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
 
-from workstar.schemas import RAW_SCHEMAS
 from workstar.session import build_session
 
 
@@ -42,8 +42,8 @@ def spark():
 def duck_rows(sql: str, folder: str):
     import duckdb
     con = duckdb.connect()
-    for t in RAW_SCHEMAS:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t)}.parquet')")
+    for path in Path(folder).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).fetchall()
 
 

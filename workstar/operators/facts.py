@@ -39,8 +39,9 @@ def _keyed(rows: DataFrame, dim_employee: DataFrame, row_cols: Sequence[str], **
     return lookup_employee(rows, dim_employee, row_cols, frequent_ids(rows, row_cols), **options)
 
 
-def _attendance_rows(attendance: DataFrame, dim_employee: DataFrame, dim_calendar: DataFrame,
+def attendance_keyed(attendance: DataFrame, dim_employee: DataFrame, dim_calendar: DataFrame,
                      attributes: Sequence[str] = ()) -> DataFrame:
+    """Attendance rows with keys, hours and a ``cause`` (NULL = loaded), but without ids of their own."""
     keyed = _keyed(attendance.drop("recorded_at"), dim_employee, ["line_no"], cutoff_name="separation_sk",
                    attributes=attributes)
     dated = lookup_date_key(keyed, dim_calendar, "date", "date_sk")
@@ -55,7 +56,7 @@ def _attendance_rows(attendance: DataFrame, dim_employee: DataFrame, dim_calenda
 def attendance_flagged(attendance: DataFrame, dim_employee: DataFrame,
                        dim_calendar: DataFrame) -> DataFrame:
     """Every attendance row with its fact columns and a ``cause`` (NULL = loaded)."""
-    return assign_fact_id(_attendance_rows(attendance, dim_employee, dim_calendar), ["line_no"])
+    return assign_fact_id(attendance_keyed(attendance, dim_employee, dim_calendar), ["line_no"])
 
 
 def attendance_hours(attendance: DataFrame, dim_employee: DataFrame, dim_calendar: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def attendance_hours(attendance: DataFrame, dim_employee: DataFrame, dim_calenda
 
     For reports: they need no ``fact_id``, so the rows are neither sorted nor stored.
     """
-    rows = _attendance_rows(attendance, dim_employee, dim_calendar, ["department"])
+    rows = attendance_keyed(attendance, dim_employee, dim_calendar, ["department"])
     return rows.filter(F.col("cause").isNull()).select(
         "employee_sk", "department", "date_sk", "hours_worked", "remote_flag")
 
@@ -83,13 +84,24 @@ def request_flagged(leave_requests: DataFrame, dim_employee: DataFrame, dim_cale
     Unparseable or missing request dates get key 0 and are never dropped.
     ``fact_id`` numbers, in one pass, the rows that pass the first two rules.
     """
+    dated = request_dated(leave_requests, dim_calendar, as_of)
+    numbered = assign_fact_id(dated, ["line_no"], where=F.col("early").isNull())
+    return request_keyed(numbered, dim_employee, dim_calendar)
+
+
+def request_dated(leave_requests: DataFrame, dim_calendar: DataFrame, as_of=AS_OF) -> DataFrame:
+    """Leave requests with their date key and ``early``, the first two causes of ``request_flagged``."""
     parsed = leave_requests.withColumn("_request_day", parse_date("request_date"))
     dated = lookup_date_key(parsed, dim_calendar, "_request_day", "request_date_sk")
     rsk = F.col("request_date_sk")
     early = F.when(rsk.isNull(), F.lit("outside_calendar")).when(~not_future(rsk, as_of), F.lit("future"))
-    dated = dated.withColumn("_early", early)
-    numbered = assign_fact_id(dated, ["line_no"], where=F.col("_early").isNull())
-    keyed = _keyed(numbered, dim_employee, ["line_no"], cutoff_name="separation_sk")
+    return dated.withColumn("early", early)
+
+
+def request_keyed(dated: DataFrame, dim_employee: DataFrame, dim_calendar: DataFrame) -> DataFrame:
+    """Rows of ``request_dated`` with the other keys, measures and the final ``cause``."""
+    rsk = F.col("request_date_sk")
+    keyed = _keyed(dated, dim_employee, ["line_no"], cutoff_name="separation_sk")
     keyed = lookup_role_dates(keyed, dim_calendar, {"start_date": "start_date_sk", "end_date": "end_date_sk"})
     start, end = F.col("start_date_sk"), F.col("end_date_sk")
     span = F.when((start > 0) & (end > 0), days_between(key_to_date(start), key_to_date(end)))
@@ -98,8 +110,8 @@ def request_flagged(leave_requests: DataFrame, dim_employee: DataFrame, dim_cale
         keyed.withColumn("reason", repair_reason("pto_type", "reason"))
         .withColumn("approved", approval_flag("approved"))
         .withColumn("hours_taken", leave_hours(F.col("approved"), span))
-        .withColumn("cause", F.coalesce(F.col("_early"), late))
-        .drop("_early")
+        .withColumn("cause", F.coalesce(F.col("early"), late))
+        .drop("early")
     )
 
 
@@ -112,19 +124,26 @@ def fact_request(leave_requests: DataFrame, dim_employee: DataFrame, dim_calenda
 
 def fact_survey(survey: DataFrame, dim_employee: DataFrame, dim_calendar: DataFrame) -> DataFrame:
     """Survey answers keyed by employee and date, without answers after separation."""
-    numbered = assign_fact_id(survey, ["line_no"])
+    return project_columns(survey_keyed(assign_fact_id(survey, ["line_no"]), dim_employee, dim_calendar), SURVEY_COLUMNS)
+
+
+def survey_keyed(numbered: DataFrame, dim_employee: DataFrame, dim_calendar: DataFrame) -> DataFrame:
+    """Numbered survey answers with their keys, without answers after separation."""
     keyed = _keyed(numbered, dim_employee, ["line_no"], cutoff_name="separation_sk")
     dated = lookup_date_key(keyed, dim_calendar, "survey_date", "date_sk")
-    kept = filter_post_separation(dated, "date_sk", "separation_sk")
-    return project_columns(kept, SURVEY_COLUMNS)
+    return filter_post_separation(dated, "date_sk", "separation_sk")
 
 
 def fact_training(training: DataFrame, dim_employee: DataFrame, dim_course: DataFrame) -> DataFrame:
     """Whole-number score per training event; every event is kept."""
-    numbered = assign_fact_id(training, ["line_no"])
+    return training_keyed(assign_fact_id(training, ["line_no"]), dim_employee, dim_course).select(*TRAINING_COLUMNS)
+
+
+def training_keyed(numbered: DataFrame, dim_employee: DataFrame, dim_course: DataFrame) -> DataFrame:
+    """Numbered training events with their keys and whole-number score."""
     keyed = _keyed(numbered, dim_employee, ["fact_id"])
     coursed = lookup_course_key(keyed, dim_course)
-    return coursed.withColumn("score", F.col("score").cast("int")).select(*TRAINING_COLUMNS)
+    return coursed.withColumn("score", F.col("score").cast("int"))
 
 
 def fact_pto(daily_leave: DataFrame, dim_employee: DataFrame, dim_calendar: DataFrame) -> DataFrame:
