@@ -106,3 +106,21 @@ def employee_manager(employees: DataFrame, edges: DataFrame) -> DataFrame:
     mgr = employees.select(F.col("employee_id").alias("_m"), F.col("employee_sk").alias("manager_sk"),
                            F.col("name").alias("manager_name"))
     return with_mgr.join(mgr, with_mgr["manager_id"] == mgr["_m"], "left").drop("_m")
+
+
+def all_ancestors(edges: DataFrame) -> DataFrame:
+    """(employee_id, ancestor_id) of every manager at any depth, never the employee itself.
+
+    Each round joins the pairs found so far with themselves and so doubles the reach: the rounds
+    grow with the logarithm of the depth.  Cycles end when no new pair appears.
+    """
+    pairs = _settle(edges.select("employee_id", F.col("manager_id").alias("ancestor_id")).distinct())
+    known = pairs.count()
+    while True:
+        further = pairs.select(F.col("employee_id").alias("ancestor_id"), F.col("ancestor_id").alias("_next"))
+        longer = pairs.join(further, "ancestor_id").select("employee_id", F.col("_next").alias("ancestor_id"))
+        pairs = _settle(pairs.unionByName(longer).distinct())
+        found = pairs.count()
+        if found == known:
+            return pairs.filter(F.col("employee_id") != F.col("ancestor_id"))
+        known = found

@@ -919,3 +919,52 @@ SELECT manager_id, count(*) AS direct_reports,
 FROM (SELECT DISTINCT employee_id, manager_id FROM reporting_lines
       WHERE manager_id IS NOT NULL AND manager_id <> employee_id)
 GROUP BY manager_id"""
+
+# -- stays, reviews before surveys, common managers --------------------------------
+
+ATTRITION_SURVIVAL = _EMP.rstrip() + """,
+people AS (
+  SELECT department, coalesce(separation_date < DATE '2025-06-30', false) AS gone,
+         date_diff('day', hire_date, CASE WHEN gone THEN separation_date ELSE DATE '2025-06-30' END) AS stay
+  FROM dim_employee WHERE employee_sk <> 0 AND hire_date <= DATE '2025-06-30'
+    AND (separation_date IS NULL OR separation_date >= hire_date)),
+days AS (SELECT DISTINCT stay AS t FROM people WHERE gone),
+company AS (SELECT t, count(*) AS n, count(*) FILTER (gone AND stay = t) AS d FROM days JOIN people ON stay >= t GROUP BY t),
+own AS (
+  SELECT g.department, c.t, c.n, c.d, count(p.stay) AS n_own, count(p.stay) FILTER (p.gone AND p.stay = c.t) AS d_own
+  FROM (SELECT DISTINCT department FROM people) g CROSS JOIN company c
+  LEFT JOIN people p ON p.department IS NOT DISTINCT FROM g.department AND p.stay >= c.t GROUP BY ALL),
+curve AS (
+  SELECT *, product(CASE WHEN n_own = 0 THEN 1 ELSE 1 - d_own / n_own END) OVER (PARTITION BY department ORDER BY t) AS share,
+         n_own / n AS p FROM own),
+tests AS (
+  SELECT department, coalesce(min(share) FILTER (t <= 365), 1) AS stay_1_year, coalesce(min(share) FILTER (t <= 1825), 1) AS stay_5_years,
+         min(t) FILTER (share <= 0.5 + 1e-9) AS median_days, sum(d * p) AS e,
+         sum(CASE WHEN n = 1 THEN 0 ELSE d * p * (1 - p) * (n - d) / (n - 1) END) AS v
+  FROM curve GROUP BY department)
+SELECT g.department, g.employees, g.leavers, coalesce(stay_1_year, 1), coalesce(stay_5_years, 1), median_days,
+       CASE WHEN v > 1e-9 THEN (g.leavers - e) ** 2 / v END AS chi_square
+FROM (SELECT department, count(*) AS employees, count(*) FILTER (gone) AS leavers FROM people GROUP BY department) g
+LEFT JOIN tests ON tests.department IS NOT DISTINCT FROM g.department"""
+
+SURVEY_WITH_LAST_REVIEW = """
+SELECT s.line_no, s.employee_id, s.survey_date, s.satisfaction_score, r.review_date AS last_review_date,
+       r.score AS last_score, CAST(date_diff('day', r.review_date, s.survey_date) AS INTEGER) AS days_since_review
+FROM survey_responses s ASOF LEFT JOIN (
+  SELECT employee_id, review_date, max(overall_score) AS score FROM performance_reviews
+  WHERE overall_score IS NOT NULL AND NOT isnan(overall_score) AND review_date IS NOT NULL GROUP BY 1, 2) r
+ON s.employee_id = r.employee_id AND s.survey_date >= r.review_date"""
+
+DEPARTMENT_COMMON_MANAGER = _WALK + """,
+listed AS (SELECT employee_id, department FROM staff WHERE employee_id <> 0
+           QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY line_no) = 1),
+above AS (SELECT employee_id, ancestor_id FROM pairs WHERE employee_id <> ancestor_id),
+reports AS (SELECT ancestor_id, count(*) AS reports FROM above GROUP BY ancestor_id),
+covers AS (SELECT * FROM above UNION SELECT ancestor_id, ancestor_id FROM reports),
+covered AS (SELECT l.department, c.ancestor_id, count(*) AS covered FROM covers c JOIN listed l USING (employee_id) GROUP BY ALL),
+best AS (
+  SELECT department, ancestor_id, covered, row_number() OVER (PARTITION BY department ORDER BY covered DESC, reports, ancestor_id) AS place
+  FROM covered JOIN reports USING (ancestor_id))
+SELECT g.department, g.employees, b.ancestor_id AS manager_id, coalesce(b.covered, 0) AS covered
+FROM (SELECT department, count(*) AS employees FROM listed GROUP BY department) g
+LEFT JOIN best b ON b.department IS NOT DISTINCT FROM g.department AND b.place = 1"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from workstar.config import AS_OF
 from workstar.operators.hierarchy import (
-    ancestor_pairs, employee_manager, hierarchy_closure, levels_from_roots, reporting_edges,
+    all_ancestors, ancestor_pairs, employee_manager, hierarchy_closure, levels_from_roots, reporting_edges,
 )
 from workstar.plans.context import HRWarehouse
 
@@ -65,3 +65,22 @@ def manager_span_of_control(spark: SparkSession, data_dir: str, low: int = 3, hi
     n = F.col("direct_reports")
     band = F.when(n < low, "below").when(n > high, "above").otherwise("within")
     return spans.withColumn("span_band", band)
+
+
+def department_common_manager(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """The lowest manager above each department's people, or above as many of them as anyone.
+
+    A manager also covers themselves.  Of managers who cover equally many, the one with the
+    fewest reports at any depth stands lowest; then the smallest id counts.
+    """
+    wh = HRWarehouse(spark, data_dir, as_of)
+    members = wh.employees().select("employee_id", F.struct("department").alias("of"))
+    above = all_ancestors(reporting_edges(wh.extract("reporting_lines")))
+    reports = above.groupBy("ancestor_id").agg(F.count(F.lit(1)).alias("reports"))
+    covered = (above.unionByName(reports.select(F.col("ancestor_id").alias("employee_id"), "ancestor_id"))
+               .join(members, "employee_id").groupBy("of", "ancestor_id").agg(F.count(F.lit(1)).alias("covered")))
+    best = covered.join(reports, "ancestor_id").groupBy("of").agg(
+        F.min(F.struct((-F.col("covered")).alias("less"), "reports", "ancestor_id")).alias("best"))
+    return members.groupBy("of").agg(F.count(F.lit(1)).alias("employees")).join(best, "of", "left").select(
+        "of.department", "employees", F.col("best.ancestor_id").alias("manager_id"),
+        F.coalesce(-F.col("best.less"), F.lit(0)).cast("bigint").alias("covered"))

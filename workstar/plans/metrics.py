@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from workstar.config import AS_OF
 from workstar.functions.dates import age_at_separation, lit_date
 from workstar.operators import metrics as M
+from workstar.operators.asof import latest_before
 from workstar.operators.metrics import active_on, count_if, ratio
+from workstar.operators.survival import staying_curve
 from workstar.plans.context import HRWarehouse
 
 
@@ -492,3 +494,24 @@ def overtime_report(spark: SparkSession, data_dir: str, as_of=AS_OF, threshold:
     return star.groupBy("department", (F.col("year") * 100 + F.col("month")).cast("int").alias("year_month")).agg(
         F.count(F.lit(1)).alias("long_shifts"), F.countDistinct("employee_sk").alias("employees"),
         F.sum(extra).cast("decimal(15,2)").alias("overtime_hours"))
+
+
+def attrition_survival(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """How long people stay per department, and whether it loses people unlike the others."""
+    d = lit_date(as_of)
+    people = HRWarehouse(spark, data_dir, as_of).employees().filter(F.col("hire_date") <= d)
+    left = F.coalesce(F.col("separation_date") < d, F.lit(False))
+    people = people.filter("separation_date is null or separation_date >= hire_date").select(
+        "department", left.alias("left"),
+        F.datediff(F.when(left, F.col("separation_date")).otherwise(d), "hire_date").alias("stay"))
+    return staying_curve(people, "department", {"stay_1_year": 365, "stay_5_years": 1825})
+
+
+def survey_with_last_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every survey answer with the employee's latest performance review up to that day."""
+    wh = HRWarehouse(spark, data_dir)
+    reviews = wh.extract("performance_reviews").filter(~F.isnan("overall_score")).select(
+        "employee_id", F.col("review_date").alias("last_review_date"), F.col("overall_score").alias("last_score"))
+    answers = wh.extract("survey_responses").select("line_no", "employee_id", "survey_date", "satisfaction_score")
+    found = latest_before(answers, reviews, "employee_id", "survey_date", "last_review_date", "last_score")
+    return found.withColumn("days_since_review", F.datediff("survey_date", "last_review_date"))
