@@ -108,6 +108,32 @@ def test_near_copies_equal_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), group[i]) for i in texts}
 
 
+def test_a_large_group_of_near_copies_equals_brute_force(spark):
+    """Made-up copies of one text with more or fewer edits: many links are just above or below the limit."""
+    rng = np.random.default_rng(9)
+    base = made_up(100).split()
+    texts = {}
+    for i in range(400):
+        words = base.copy()
+        for at in rng.choice(100, rng.integers(0, 9), replace=False):
+            words[at] = f"edit{rng.integers(0, 3)}" if i % 2 else f"edit{i}x{at}"
+        texts[i] = " ".join(words)
+    sets = [{tuple(w[j:j + 5]) for j in range(96)} for w in (t.split() for t in texts.values())]
+    near = [[b for b, y in enumerate(sets) if 100 * len(x & y) >= 75 * len(x | y)] for x in sets]
+    group = list(range(400))
+    for i in range(400):
+        if group[i] == i:
+            reach = [i]
+            for a in reach:
+                for b in near[a]:
+                    if group[b] == b and b > i:
+                        group[b] = i
+                        reach.append(b)
+    assert 20 < len(set(group)) < 390
+    got = near_copies.near_copies(docs(spark, texts.items())).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(group))
+
+
 def test_passages_are_found_where_they_repeat(spark):
     shared = made_up(60, 9000)
     got = passages.repeated_passages(docs(spark, [

@@ -7,11 +7,11 @@ shingle is an index key by itself.  Shingles that many documents share fall
 into classes, and there only pairs of one class are keys; such a prefix is longer
 by one shingle for every class, because one shared shingle of a class no longer shows.
 
-Documents with equal shingle sets are one node.  What is wanted are the groups
-that links connect, so of each key the nodes are first compared with a few of them,
-and only nodes that are still in different groups afterwards with each other.  A
-group of thousands of copies costs thousands of comparisons, not millions, and
-no link between groups is missed.
+Documents with equal shingle sets are one node.  What is wanted are the groups that links
+connect, so of each key the nodes are first compared with a few of them.  Nodes of a key that
+are still in different groups afterwards are compared with each other only where the shingles
+that other groups have too leave a link possible.  A group of thousands of copies costs
+thousands of comparisons, not millions, and no link between groups is missed.
 """
 
 from __future__ import annotations
@@ -24,9 +24,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from workstar.operators.components import components
 from workstar.llm.storage import small_batches, stored
 from workstar.llm.text_hashing import mixed_bits, shingle_sets
+from workstar.operators.components import components
 
 WORDS = 5
 # Least similarity as a fraction, so that no decision depends on rounding.
@@ -36,7 +36,7 @@ MAX_FREQUENT = 400_000
 _COUNT_AT_ONCE = 2_000_000
 _SALT = 64
 # Rounds in which open groups meet one more member of the largest group; they change the cost only.
-OTHER_CENTRES = 2
+OTHER_CENTRES = 1
 # Up to so many nodes, their documents are picked without moving the texts.
 FEW_NODES = 200_000
 
@@ -65,47 +65,53 @@ def _missing(x: bytes, y: bytes) -> tuple[int, int]:
     return int(np.bitwise_count(a & ~b).sum()), int(np.bitwise_count(b & ~a).sum())
 
 
-def _survey(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The size, node and outline of every document's shingle set."""
-    for pdf in batches:
-        sizes, nodes, outlines = [], [], []
-        for s in shingle_sets(pdf["text"].tolist(), WORDS):
-            sizes.append(len(s))
-            nodes.append(_node(s))
-            outlines.append(_outline(s))
-        yield pd.DataFrame({"doc_id": pdf["doc_id"], "n_shingles": sizes,
-                            "node": pd.array(nodes, "Int64"), "outline": outlines})
-
-
 def _short(shingles: np.ndarray) -> np.ndarray:
     """The upper half of each hash: enough to count by, and half the traffic."""
     return (shingles >> np.uint64(32)).astype(np.uint32)
 
 
-def _dealt(n_parts: int):
-    """Rows (part, hashes): the shingles of many documents packed by range of their hash."""
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+_SURVEY = "doc_id long, n_shingles long, node long, outline binary, part long, hashes binary"
+
+
+def _survey(n_parts: int):
+    """A row for every document, and rows (part, hashes) for counting.
+
+    The former have the size, node and outline of the shingle set.  The latter hold the shingles of many
+    documents, packed by range of their hash.
+    """
+    def survey(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pending: list[np.ndarray] = []
         size = 0
 
+        def rows(**columns) -> pd.DataFrame:
+            numbers = {c: pd.array(columns.get(c, [None]), "Int64") for c in ("doc_id", "n_shingles", "node", "part")}
+            n = max(map(len, numbers.values()))
+            return pd.DataFrame({c: v if len(v) == n else pd.array([None] * n, "Int64") for c, v in numbers.items()}
+                                | {c: columns.get(c, [None] * n) for c in ("outline", "hashes")})
+
         def packed() -> pd.DataFrame:
             found = np.sort(np.concatenate(pending))
             part = (found.astype(np.uint64) * np.uint64(n_parts)) >> np.uint64(32)
             starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
-            return pd.DataFrame({"part": part[starts].astype(np.int64),
-                                 "hashes": [h.tobytes() for h in np.split(found, starts[1:])]})
+            return rows(part=part[starts].astype(np.int64), hashes=[h.tobytes() for h in np.split(found, starts[1:])])
 
         for pdf in batches:
+            sizes, nodes, outlines = [], [], []
             for s in shingle_sets(pdf["text"].tolist(), WORDS):
+                sizes.append(len(s))
+                nodes.append(_node(s))
+                outlines.append(_outline(s))
                 if len(s):
                     pending.append(_short(s))
                     size += len(s)
                 if size >= _COUNT_AT_ONCE:
                     yield packed()
                     pending, size = [], 0
+            if sizes:
+                yield rows(doc_id=pdf["doc_id"], n_shingles=sizes, node=nodes, outline=outlines)
         if size:
             yield packed()
-    return deal
+    return survey
 
 
 def _frequent(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -114,12 +120,10 @@ def _frequent(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"shingle": found[often].astype(np.int64), "n_docs": counts[often]})
 
 
-def frequent_shingles(texts: DataFrame) -> np.ndarray:
+def frequent_shingles(packs: DataFrame) -> np.ndarray:
     """Short hashes of the shingles that most documents share, sorted; at most MAX_FREQUENT."""
-    n_parts = max(16, texts.count() // 4000)
-    counted = (texts.mapInPandas(_dealt(n_parts), "part long, hashes binary")
-               .groupBy("part").applyInPandas(_frequent, "shingle long, n_docs long"))
-    with small_batches(texts.sparkSession):
+    counted = packs.groupBy("part").applyInPandas(_frequent, "shingle long, n_docs long")
+    with small_batches(packs.sparkSession):
         found = counted.orderBy(F.desc("n_docs"), "shingle").limit(MAX_FREQUENT).toPandas()["shingle"]
     return np.sort(found.to_numpy(np.int64).astype(np.uint32))
 
@@ -254,6 +258,44 @@ def _open(placed: DataFrame, members: DataFrame) -> DataFrame:
     return stored(placed.join(keys_left, "key"), "near-open")
 
 
+def _shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        for node, s in zip(pdf["node"], shingle_sets(pdf["text"].tolist(), WORDS)):
+            if _node(s) == node:
+                yield pd.DataFrame({"node": np.full(len(s), node), "shingle": s.view(np.int64)})
+
+
+def _shareable(placed: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """(node, shingle, holders): the shingles of open nodes that nodes of at least two groups have."""
+    ranks = placed.select("node", "rank").distinct()
+    chosen = nodes.join(ranks, "node").select("node", "doc_id")
+    held = stored(texts.join(chosen, "doc_id").select("node", "text")
+                  .mapInPandas(_shingles, "node long, shingle long").join(ranks, "node"), "near-held")
+    both = (held.groupBy("shingle").agg(F.min("rank").alias("low"), F.max("rank").alias("high"),
+                                        F.count(F.lit(1)).alias("holders")).filter("low <> high"))
+    return stored(held.join(both, "shingle").select("node", "shingle", "holders"), "near-shareable")
+
+
+def _facing(placed: DataFrame, shareable: DataFrame) -> DataFrame:
+    """Pairs (a, b) of open nodes of different groups that can be similar.
+
+    Every node lists its shareable shingles, those with the fewest holders first.  The first one that two
+    nodes have in common limits how many can follow; pairs that meet in no shingle early enough are none.
+    """
+    open_nodes = placed.select("node", "n", "rank", "shared").distinct()
+    order = Window.partitionBy("node").orderBy("holders", "shingle")
+    left = F.col("shared") + 1 - F.row_number().over(order)
+    listed = (shareable.join(open_nodes, "node").withColumn("left", left)
+              .filter(F.col("left") * WHOLE >= F.col("n") * PART))
+
+    def side(name: str) -> DataFrame:
+        return listed.select("shingle", F.col("node").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("n", "rank", "left")))
+
+    enough = F.least("a_left", "b_left") * (WHOLE + PART) >= (F.col("a_n") + F.col("b_n")) * PART
+    return (side("a").join(side("b"), "shingle")
+            .filter((F.col("a_rank") < F.col("b_rank")) & _close_sizes("a_n", "b_n") & enough).select("a", "b").distinct())
+
+
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest id that links reach) of every row.
 
@@ -265,9 +307,10 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    rows = stored(texts.mapInPandas(_survey, "doc_id long, n_shingles long, node long, outline binary"), "near-survey")
+    survey = stored(texts.mapInPandas(_survey(max(16, texts.count() // 4000)), _SURVEY), "near-survey")
+    rows = survey.filter("part is null").drop("part", "hashes")
     # which shingles count as frequent decides what is compared first, never what is found
-    shipped = spark.sparkContext.broadcast(frequent_shingles(texts))
+    shipped = spark.sparkContext.broadcast(frequent_shingles(survey.filter("part is not null").select("part", "hashes")))
 
     # keys that at least two nodes share; those of frequent pairs are spread, and all of them stay
     spread = F.when(F.col("often"), F.pmod("node", F.lit(_SALT))).otherwise(F.lit(0))
@@ -293,28 +336,28 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     # then with other members of the largest group that meets in a key: copies of one text that
     # differ too much from the first centre are mostly close to one of these
-    placed = index
+    # no link can rest on shingles that no other group has: most nodes that are still open have too few others
+    placed = _open(index, _members(nodes, found))
+    shareable = _shareable(placed, nodes, texts)
+    bounds = shareable.groupBy("node").agg(F.count(F.lit(1)).alias("shared"))
+    placed = stored(placed.join(bounds, "node").filter(F.col("shared") * WHOLE >= F.col("n") * PART), "near-linkable")
+    bounds = stored(placed.select("node", "shared").distinct(), "near-bounds")
     for turn in range(OTHER_CENTRES):
         members = _members(nodes, found)
-        placed = _open(placed, members)
+        placed = _open(placed, members).join(bounds, "node")
+        # the member that shares most of its shingles is closest to all others
         centre = placed.groupBy("key").agg(
             F.max_by(F.struct(F.col("node").alias("a"), F.col("rank").alias("other")),
-                     F.struct("rank", F.xxhash64("node", F.lit(turn)))).alias("of")).select("key", "of.*")
+                     F.struct("rank", F.col("shared") / F.col("n"), F.xxhash64("node", F.lit(turn)))).alias("of")).select("key", "of.*")
         pairs = (placed.join(centre, "key").filter(F.col("rank") != F.col("other")).groupBy("node", "a").count()
                  .groupBy("node").agg(F.max(F.struct("count", "a")).alias("most"))
                  .select("most.a", F.col("node").alias("b")))
         links = links.unionByName(_linked(stored(pairs, "near-pairs"), nodes, texts))
         found = components(links)
 
-    # nodes of one key that are in different groups so far: each meets the larger groups as a whole,
-    # once, however many keys it shares with them
-    members = _members(nodes, found)
-    placed = _open(placed, members)
-    present = placed.select("key", F.col("rank").alias("other")).distinct()
-    facing = (placed.join(present, "key").filter(F.col("rank") < F.col("other"))
-              .select(F.col("node").alias("a"), F.col("n").alias("a_n"), "other").distinct())
-    rest = (facing.join(members.select(F.col("node").alias("b"), F.col("n").alias("b_n"), F.col("rank").alias("other")), "other")
-            .filter(_close_sizes("a_n", "b_n")).select("a", "b"))
+    # at last all pairs of different groups that can still be similar
+    placed = _open(placed.drop("shared"), _members(nodes, found)).join(bounds, "node")
+    rest = stored(_facing(placed, shareable), "near-facing")
     more = _linked(rest, nodes, texts)
     if not more.isEmpty():
         found = components(links.unionByName(more))

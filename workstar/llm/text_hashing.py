@@ -15,6 +15,8 @@ import numpy as np
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SLAB = 900_000
+# Length of the tables of powers; longer texts go through them in steps.
+_STEP = 1 << 20
 
 
 def _inverse(odd: int) -> int:
@@ -22,15 +24,21 @@ def _inverse(odd: int) -> int:
 
 
 @functools.cache
-def _tables(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A random number for every byte value, and the powers of the base and of its inverse."""
+def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A random number for every byte value, and the first powers of the base and of its inverse."""
     byte_values = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    forward = np.full(size, _BASE)
-    backward = np.full(size, np.uint64(_inverse(int(_BASE))))
+    forward = np.full(_STEP, _BASE)
+    backward = np.full(_STEP, np.uint64(_inverse(int(_BASE))))
     forward[0] = backward[0] = 1
     return byte_values, np.cumprod(forward), np.cumprod(backward)
 
 
+def _steps(base: int, n: int) -> np.ndarray:
+    """The powers 0, _STEP, 2 * _STEP, ... of ``base``: with the tables, they give every power."""
+    step = pow(base, _STEP, 1 << 64)
+    return np.array([pow(step, k, 1 << 64) for k in range(n)], np.uint64)
+
+
 def mixed_bits(x: np.ndarray) -> np.ndarray:
     """Spread the information of each 64-bit number over all its bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -53,10 +61,14 @@ class Words:
     def _build(self, texts: list[bytes], fold_case: bool) -> None:
         rows = [b" ".join((t.lower() if fold_case else t).split()) for t in texts]
         data = np.frombuffer(b" ".join(rows) + b" ", np.uint8)
-        size = 1 << max(16, int(len(data)).bit_length())
-        byte_values, powers, self._back = _tables(size)
+        byte_values, powers, _ = _tables()
         self._prefix = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(byte_values[data] * powers[: len(data)], out=self._prefix[1:])
+        forward = _steps(int(_BASE), len(data) // _STEP + 1)
+        self._back = _steps(_inverse(int(_BASE)), len(forward))
+        for k, step in enumerate(forward):
+            part = data[k * _STEP:(k + 1) * _STEP]
+            self._prefix[k * _STEP + 1:][:len(part)] = byte_values[part] * powers[:len(part)] * step
+        np.cumsum(self._prefix, out=self._prefix)
         ends = np.flatnonzero(data == 32)
         starts = np.r_[0, ends[:-1] + 1]
         full = ends > starts  # an empty text leaves a gap without a word
@@ -77,7 +89,8 @@ class Words:
 
     def stretch(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hash of the bytes between each start and end."""
-        return mixed_bits((self._prefix[end] - self._prefix[start]) * self._back[start])
+        back = _tables()[2][start & (_STEP - 1)] * self._back[start // _STEP]
+        return mixed_bits((self._prefix[end] - self._prefix[start]) * back)
 
 
 def slabs(texts: list[str | None], size: int = _SLAB) -> Iterator[tuple[int, list[str | None]]]:
