@@ -37,6 +37,8 @@ _COUNT_AT_ONCE = 2_000_000
 _SALT = 64
 # Rounds in which open groups meet one more member of the largest group; they change the cost only.
 OTHER_CENTRES = 1
+# A node isn't compared with more groups, or with larger ones, as a whole; this changes the cost only.
+MANY = 50
 # Up to so many nodes, their documents are picked without moving the texts.
 FEW_NODES = 200_000
 
@@ -262,38 +264,43 @@ def _shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for node, s in zip(pdf["node"], shingle_sets(pdf["text"].tolist(), WORDS)):
             if _node(s) == node:
-                yield pd.DataFrame({"node": np.full(len(s), node), "shingle": s.view(np.int64)})
+                yield pd.DataFrame({"node": np.full(len(s), node), "shingle": _short(s).view(np.int32)})
 
 
-def _shareable(placed: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """(node, shingle, holders): the shingles of open nodes that nodes of at least two groups have."""
-    ranks = placed.select("node", "rank").distinct()
-    chosen = nodes.join(ranks, "node").select("node", "doc_id")
-    held = stored(texts.join(chosen, "doc_id").select("node", "text")
-                  .mapInPandas(_shingles, "node long, shingle long").join(ranks, "node"), "near-held")
-    both = (held.groupBy("shingle").agg(F.min("rank").alias("low"), F.max("rank").alias("high"),
-                                        F.count(F.lit(1)).alias("holders")).filter("low <> high"))
-    return stored(held.join(both, "shingle").select("node", "shingle", "holders"), "near-shareable")
+def _shareable(involved: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The shingles of every node on which a link to another group can rest, with ``left``.
 
-
-def _facing(placed: DataFrame, shareable: DataFrame) -> DataFrame:
-    """Pairs (a, b) of open nodes of different groups that can be similar.
-
-    Every node lists its shareable shingles, those with the fewest holders first.  The first one that two
-    nodes have in common limits how many can follow; pairs that meet in no shingle early enough are none.
+    These are the shingles that at least two groups have.  A node lists them from the rarest on, and
+    ``left`` counts those from there to the end of the list.  It stops where too few are left for any
+    link: most nodes share so little with any other that they list nothing.
     """
-    open_nodes = placed.select("node", "n", "rank", "shared").distinct()
-    order = Window.partitionBy("node").orderBy("holders", "shingle")
-    left = F.col("shared") + 1 - F.row_number().over(order)
-    listed = (shareable.join(open_nodes, "node").withColumn("left", left)
-              .filter(F.col("left") * WHOLE >= F.col("n") * PART))
+    chosen = nodes.join(involved.select("node"), "node").select("node", "doc_id")
+    held = stored(texts.join(chosen, "doc_id").select("node", "text").mapInPandas(_shingles, "node long, shingle int"),
+                  "near-held")
+    common = (held.join(involved.select("node", "rank"), "node").groupBy("shingle")
+              .agg(F.min("rank").alias("low"), F.max("rank").alias("high"), F.count(F.lit(1)).alias("holders"))
+              .filter("low <> high").select("shingle", "holders"))
+    from_end = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("shingle"))
+    listed = held.join(common, "shingle").withColumn("left", F.row_number().over(from_end)).join(involved, "node")
+    return stored(listed.filter(F.col("left") * WHOLE >= F.col("n") * PART), "near-shareable")
+
+
+def _possible_pairs(listed: DataFrame, found: DataFrame) -> DataFrame:
+    """Pairs (a, b) of listed nodes that can be similar.
+
+    The first shingle that two nodes have in common limits how many can follow, so nodes are a
+    pair only if they meet early in their lists.  Those that ``found`` puts into one group are none.
+    """
+    listed = listed.join(found, "node", "left").withColumn("now", F.coalesce("component", "node"))
 
     def side(name: str) -> DataFrame:
-        return listed.select("shingle", F.col("node").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("n", "rank", "left")))
+        return listed.select("shingle", F.col("node").alias(name),
+                             *(F.col(c).alias(f"{name}_{c}") for c in ("n", "rank", "left", "now")))
 
     enough = F.least("a_left", "b_left") * (WHOLE + PART) >= (F.col("a_n") + F.col("b_n")) * PART
-    return (side("a").join(side("b"), "shingle")
-            .filter((F.col("a_rank") < F.col("b_rank")) & _close_sizes("a_n", "b_n") & enough).select("a", "b").distinct())
+    apart = (F.col("a_now") != F.col("b_now")) & (F.col("a_rank") < F.col("b_rank"))
+    return (side("a").join(side("b"), "shingle").filter(apart & _close_sizes("a_n", "b_n") & enough)
+            .select("a", "b").distinct())
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -336,28 +343,44 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     # then with other members of the largest group that meets in a key: copies of one text that
     # differ too much from the first centre are mostly close to one of these
-    # no link can rest on shingles that no other group has: most nodes that are still open have too few others
-    placed = _open(index, _members(nodes, found))
-    shareable = _shareable(placed, nodes, texts)
-    bounds = shareable.groupBy("node").agg(F.count(F.lit(1)).alias("shared"))
-    placed = stored(placed.join(bounds, "node").filter(F.col("shared") * WHOLE >= F.col("n") * PART), "near-linkable")
-    bounds = stored(placed.select("node", "shared").distinct(), "near-bounds")
+    placed = index
     for turn in range(OTHER_CENTRES):
         members = _members(nodes, found)
-        placed = _open(placed, members).join(bounds, "node")
-        # the member that shares most of its shingles is closest to all others
+        placed = _open(placed, members)
         centre = placed.groupBy("key").agg(
             F.max_by(F.struct(F.col("node").alias("a"), F.col("rank").alias("other")),
-                     F.struct("rank", F.col("shared") / F.col("n"), F.xxhash64("node", F.lit(turn)))).alias("of")).select("key", "of.*")
+                     F.struct("rank", F.xxhash64("node", F.lit(turn)))).alias("of")).select("key", "of.*")
         pairs = (placed.join(centre, "key").filter(F.col("rank") != F.col("other")).groupBy("node", "a").count()
                  .groupBy("node").agg(F.max(F.struct("count", "a")).alias("most"))
                  .select("most.a", F.col("node").alias("b")))
         links = links.unionByName(_linked(stored(pairs, "near-pairs"), nodes, texts))
         found = components(links)
 
-    # at last all pairs of different groups that can still be similar
-    placed = _open(placed.drop("shared"), _members(nodes, found)).join(bounds, "node")
-    rest = stored(_facing(placed, shareable), "near-facing")
+    # nodes of one key that are in different groups so far: each meets the larger groups, once, however many
+    # keys it shares with them; few small groups as a whole, others only where a link is possible
+    placed = _open(placed, _members(nodes, found))
+    present = placed.select("key", F.col("rank").alias("other")).distinct()
+    facing = stored(placed.join(present, "key").filter(F.col("rank") < F.col("other"))
+                    .select("node", "n", "rank", "other").distinct(), "near-facing")
+    members = stored(placed.select("node", "n", "rank").distinct(), "near-facing")
+    busy = facing.groupBy("node").count().filter(F.col("count") > MANY).select("node", F.lit(True).alias("busy"))
+    facing = stored(facing.join(busy, "node", "left").withColumn("large", F.col("other.size") > MANY)
+                    .withColumn("many", F.col("large") | F.col("busy").isNotNull()), "near-facing")
+    small = members.select(F.col("node").alias("b"), F.col("n").alias("b_n"), F.col("rank").alias("other"))
+    rest = (facing.filter("not many").join(small, "other").filter(_close_sizes("n", "b_n"))
+            .select(F.col("node").alias("a"), "b"))
+    met = facing.filter("many")
+    involved = stored(met.select("node", "n", "rank").unionByName(
+        members.join(met.select(F.col("other").alias("rank")).distinct(), "rank").select("node", "n", "rank")).distinct(),
+        "near-involved")
+    listed = _shareable(involved, nodes, texts)
+    # the member that shares most of its shingles is closest to all others, so most links show here
+    members = listed.groupBy("node").agg(F.max(F.col("left") / F.col("n")).alias("share"), F.first("rank").alias("rank"))
+    centre = members.groupBy(F.col("rank").alias("other")).agg(F.max_by("node", F.struct("share", "node")).alias("a"))
+    pairs = met.filter("large").join(members.select("node"), "node").join(centre, "other").select("a", F.col("node").alias("b"))
+    links = links.unionByName(_linked(stored(pairs, "near-pairs"), nodes, texts))
+    found = components(links)
+    rest = stored(rest.unionByName(_possible_pairs(listed, found)).distinct(), "near-rest")
     more = _linked(rest, nodes, texts)
     if not more.isEmpty():
         found = components(links.unionByName(more))
