@@ -37,7 +37,7 @@ _COUNT_AT_ONCE = 2_000_000
 _SALT = 64
 # Rounds in which open groups meet one more member of the largest group; they change the cost only.
 OTHER_CENTRES = 1
-# A node isn't compared with more groups, or with larger ones, as a whole; this changes the cost only.
+# Up to so many nodes of a key are all compared with each other; this changes the cost only.
 MANY = 50
 # Up to so many nodes, their documents are picked without moving the texts.
 FEW_NODES = 200_000
@@ -356,28 +356,24 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         links = links.unionByName(_linked(stored(pairs, "near-pairs"), nodes, texts))
         found = components(links)
 
-    # nodes of one key that are in different groups so far: each meets the larger groups, once, however many
-    # keys it shares with them; few small groups as a whole, others only where a link is possible
+    # nodes of one key that are still in different groups: in keys of few nodes all of them are compared,
+    # in others only those between which a link is possible
     placed = _open(placed, _members(nodes, found))
-    present = placed.select("key", F.col("rank").alias("other")).distinct()
-    facing = stored(placed.join(present, "key").filter(F.col("rank") < F.col("other"))
-                    .select("node", "n", "rank", "other").distinct(), "near-facing")
-    members = stored(placed.select("node", "n", "rank").distinct(), "near-facing")
-    busy = facing.groupBy("node").count().filter(F.col("count") > MANY).select("node", F.lit(True).alias("busy"))
-    facing = stored(facing.join(busy, "node", "left").withColumn("large", F.col("other.size") > MANY)
-                    .withColumn("many", F.col("large") | F.col("busy").isNotNull()), "near-facing")
-    small = members.select(F.col("node").alias("b"), F.col("n").alias("b_n"), F.col("rank").alias("other"))
-    rest = (facing.filter("not many").join(small, "other").filter(_close_sizes("n", "b_n"))
-            .select(F.col("node").alias("a"), "b"))
-    met = facing.filter("many")
-    involved = stored(met.select("node", "n", "rank").unionByName(
-        members.join(met.select(F.col("other").alias("rank")).distinct(), "rank").select("node", "n", "rank")).distinct(),
-        "near-involved")
+    many = placed.groupBy("key").count().filter(F.col("count") > MANY).select("key")
+    few = placed.join(many, "key", "left_anti")
+    rest = (few.select("key", F.col("node").alias("a"), F.col("n").alias("a_n"), F.col("rank").alias("a_rank"))
+            .join(few.select("key", F.col("node").alias("b"), F.col("n").alias("b_n"), F.col("rank").alias("b_rank")), "key")
+            .filter((F.col("a_rank") < F.col("b_rank")) & _close_sizes("a_n", "b_n")).select("a", "b"))
+    crowded = placed.join(many, "key", "left_semi")
+    involved = stored(crowded.select("node", "n", "rank").distinct(), "near-involved")
     listed = _shareable(involved, nodes, texts)
     # the member that shares most of its shingles is closest to all others, so most links show here
-    members = listed.groupBy("node").agg(F.max(F.col("left") / F.col("n")).alias("share"), F.first("rank").alias("rank"))
-    centre = members.groupBy(F.col("rank").alias("other")).agg(F.max_by("node", F.struct("share", "node")).alias("a"))
-    pairs = met.filter("large").join(members.select("node"), "node").join(centre, "other").select("a", F.col("node").alias("b"))
+    shares = listed.groupBy("node").agg(F.max(F.col("left") / F.col("n")).alias("share"))
+    crowded = crowded.join(shares, "node")
+    centre = crowded.groupBy("key").agg(F.max_by(F.struct(F.col("node").alias("a"), F.col("rank").alias("other")),
+                                                 F.struct("rank", "share", "node")).alias("of")).select("key", "of.*")
+    pairs = (crowded.join(centre, "key").filter(F.col("rank") != F.col("other"))
+             .select("a", F.col("node").alias("b")).distinct())
     links = links.unionByName(_linked(stored(pairs, "near-pairs"), nodes, texts))
     found = components(links)
     rest = stored(rest.unionByName(_possible_pairs(listed, found)).distinct(), "near-rest")
