@@ -82,13 +82,18 @@ def days_between(start, end) -> Column:
     return F.datediff(_col(end), _col(start))
 
 
+def years_since(hire, as_of) -> Column:
+    """Days since hire / 365.25, rounded half-even to two places, however many years they are."""
+    days = F.datediff(lit_date(as_of), _col(hire)).cast("decimal(12,0)")
+    return F.bround(days / F.lit(365.25).cast("decimal(6,2)"), 2)
+
+
 def tenure_years(hire, as_of) -> Column:
     """Days since hire / 365.25, rounded half-even to two places, DECIMAL(5,2).
 
     A hire date so far off that the years do not fit gives NULL.
     """
-    days = F.datediff(lit_date(as_of), _col(hire)).cast("decimal(12,0)")
-    return F.bround(days / F.lit(365.25).cast("decimal(6,2)"), 2).try_cast("decimal(5,2)")
+    return years_since(hire, as_of).try_cast("decimal(5,2)")
 
 
 def age_years(birth, as_of) -> Column:

@@ -17,6 +17,12 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def elapsed_hours(clock_in, clock_out) -> Column:
+    """Elapsed hours, rounded half-even to one place, however many they are."""
+    micros = F.timestamp_diff("MICROSECOND", _col(clock_in), _col(clock_out))
+    return F.bround(micros.cast("decimal(20,0)") / F.lit(3600000000).cast("decimal(20,0)"), 1)
+
+
 def hours_worked(clock_in, clock_out) -> Column:
     """Elapsed hours, rounded half-even to one place, as DECIMAL(5,2).
 
@@ -25,9 +31,7 @@ def hours_worked(clock_in, clock_out) -> Column:
     stored on one date come out negative; a missing time, or a span too wide
     for the column (a clock-out with the wrong year), gives NULL.
     """
-    micros = F.timestamp_diff("MICROSECOND", _col(clock_in), _col(clock_out))
-    hours = micros.cast("decimal(20,0)") / F.lit(3600000000).cast("decimal(20,0)")
-    return F.bround(hours, 1).try_cast("decimal(5,2)")
+    return elapsed_hours(clock_in, clock_out).try_cast("decimal(5,2)")
 
 
 # Text values a strict approval check accepts as "approved" (lower-cased).

@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from workstar.config import AS_OF
-from workstar.functions.dates import age_at_separation, lit_date
+from workstar.functions.dates import age_at_separation, age_years, lit_date
 from workstar.operators import metrics as M
+from workstar.operators.anonymous import large_groups
 from workstar.operators.asof import latest_before
+from workstar.operators.golden import golden_records
 from workstar.operators.metrics import active_on, count_if, ratio
 from workstar.operators.survival import staying_curve
 from workstar.plans.context import HRWarehouse
@@ -515,3 +517,40 @@ def survey_with_last_review(spark: SparkSession, data_dir: str) -> DataFrame:
     answers = wh.extract("survey_responses").select("line_no", "employee_id", "survey_date", "satisfaction_score")
     found = latest_before(answers, reviews, "employee_id", "survey_date", "last_review_date", "last_score")
     return found.withColumn("days_since_review", F.datediff("survey_date", "last_review_date"))
+
+
+def anonymous_attrition_extract(spark: SparkSession, data_dir: str, as_of=AS_OF, smallest: int = 10) -> DataFrame:
+    """Employees and leavers by ranges of age, hire year and salary band, in groups of at least ten people.
+
+    A missing value counts as 0, and departments with fewer people are left out.
+    """
+    wh = HRWarehouse(spark, data_dir, as_of)
+    people = golden_records(wh.extract("staff"), wh.extract("departments")).filter(F.col("hire_date") <= lit_date(as_of))
+    attributes = {"age": age_years("birth_date", as_of), "hire_year": F.year("hire_date"), "salary_band": F.col("salary_band")}
+    shown = people.select("department", *[F.coalesce(c, F.lit(0)).alias(name) for name, c in attributes.items()],
+                          F.coalesce(F.col("separation_date") < lit_date(as_of), F.lit(False)).alias("leavers"))
+    return large_groups(shown, "department", list(attributes), "leavers", smallest)
+
+
+def pay_gap_like_for_like(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Salary bands of men less those of women per department, plain and against men of the same job.
+
+    The second gap takes each woman who has male colleagues of her department and job title, and compares
+    her band with their mean.  Positive gaps mean that men are in higher bands.
+    """
+    wh = HRWarehouse(spark, data_dir, as_of)
+    people = golden_records(wh.extract("staff"), wh.extract("departments")).filter(active_on(as_of))
+    band, gender = F.col("salary_band"), F.lower("gender")
+    jobs = people.filter(band.isNotNull()).groupBy("department", "job_title").agg(
+        *[x for sex, name in (("female", "women"), ("male", "men")) for x in (
+            F.count_if(gender == sex).alias(name),
+            F.coalesce(F.sum(F.when(gender == sex, band.cast("bigint"))), F.lit(0)).alias(f"{name}_bands"))])
+    same_job = F.col("job_title").isNotNull() & (F.col("men") > 0) & (F.col("women") > 0)
+    job_gap = F.when(same_job, F.col("women") * F.col("men_bands") / F.col("men") - F.col("women_bands"))
+    found = jobs.withColumn("job_gap", job_gap).groupBy("department").agg(
+        *[F.sum(c).alias(c) for c in ("women", "men", "women_bands", "men_bands", "job_gap")],
+        F.coalesce(F.sum(F.when(same_job, F.col("women"))), F.lit(0)).alias("compared_women"))
+    return found.filter("women > 0 and men > 0").select(
+        "department", "women", "men",
+        (F.col("men_bands") / F.col("men") - F.col("women_bands") / F.col("women")).alias("raw_gap"),
+        "compared_women", ratio(F.col("job_gap"), F.col("compared_women")).alias("adjusted_gap"))

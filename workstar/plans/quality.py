@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from workstar.config import AS_OF
 from workstar.functions.dates import date_format_class, key_to_date, parse_date, tenure_years
 from workstar.operators import quality as Q
+from workstar.operators.drift import column_drift
 from workstar.operators.keys import dedup_keep_first
 from workstar.operators.shifts import PUNCH_COLUMNS
 from workstar.plans.context import HRWarehouse
@@ -291,3 +292,9 @@ def request_filter_quarantine(spark: SparkSession, data_dir: str, as_of=AS_OF,
     qcols = ["line_no", "employee_id", "request_date", "cause"]
     write_with_quarantine(wh.request_flagged, path, REQUEST_COLUMNS, qcols)
     return read_quarantine(wh.request_flagged, path, qcols)
+
+
+def extract_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every column of the numbered extracts moved between the early and the late half of its lines."""
+    wh = HRWarehouse(spark, data_dir)
+    return column_drift({name: wh.extract(name) for name, schema in RAW_SCHEMAS.items() if "line_no" in schema.fieldNames()})

@@ -15,39 +15,41 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Stand-in for a quoted empty field while reading, so it is not taken for NULL.
-_EMPTY_MARK = "\u0001\u0002"
+EMPTY_MARK = "\u0001\u0002"
 
 
 class MissingColumnsError(ValueError):
     pass
 
 
-def _typed(c: str, dtype: T.DataType):
+def typed(c: str, dtype: T.DataType):
+    """A text column of ``as_text`` in its own type; a value that doesn't fit becomes NULL."""
     col = F.col(f"`{c}`")
     if isinstance(dtype, T.StringType):
-        return F.when(col == _EMPTY_MARK, F.lit("")).otherwise(col).alias(c)
-    text = F.when(col == _EMPTY_MARK, F.lit(None)).otherwise(col)
+        return F.when(col == EMPTY_MARK, F.lit("")).otherwise(col).alias(c)
+    text = F.when(col == EMPTY_MARK, F.lit(None)).otherwise(col)
     if isinstance(dtype, T.DateType):
-        text = F.when(_is_iso_date(text), text)
+        text = F.when(is_iso_date(text), text)
     return text.try_cast(dtype).alias(c)
 
 
-def _is_iso_date(text):
-    return text.rlike(r"^\d{4}-\d{2}-\d{2}$") & text.try_cast("date").isNotNull()
+def is_iso_date(text):
+    """Whether a text is a real day written as yyyy-MM-dd, and nothing else."""
+    return text.rlike(r"^\d{4}-\d{2}-\d{2}\z") & text.try_cast("date").isNotNull()
 
 
-def _as_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Headed CSV with every column as text."""
+def as_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Headed CSV with every column as text; an empty text is EMPTY_MARK, and a missing value is NULL."""
     return (spark.read.option("header", True).option("multiLine", multi_line).option("escape", '"')
-            .option("emptyValue", _EMPTY_MARK).option("inferSchema", False).csv(path))
+            .option("emptyValue", EMPTY_MARK).option("inferSchema", False).csv(path))
 
 
 def malformed_dates(spark: SparkSession, path: str, column: str, may_be_empty: bool = True) -> DataFrame:
     """Values of a CSV column that are no real yyyy-MM-dd date; empty fields count unless they may be empty."""
     text = F.col(f"`{column}`")
-    empty = text.isNull() | (text == _EMPTY_MARK)
-    bad = F.when(empty, F.lit(not may_be_empty)).otherwise(~_is_iso_date(text))
-    return _as_text(spark, path).filter(bad).select(F.when(~empty, text).otherwise("").alias(column))
+    empty = text.isNull() | (text == EMPTY_MARK)
+    bad = F.when(empty, F.lit(not may_be_empty)).otherwise(~is_iso_date(text))
+    return as_text(spark, path).filter(bad).select(F.when(~empty, text).otherwise("").alias(column))
 
 
 def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType,
@@ -59,7 +61,7 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType,
     may hold line breaks; without ``multi_line`` it may not, and a large file
     is split over many tasks.
     """
-    raw = _as_text(spark, path, multi_line)
+    raw = as_text(spark, path, multi_line)
     present = set(raw.columns)
     needed = required if required is not None else schema.fieldNames()
     missing = [c for c in needed if c not in present]
@@ -68,7 +70,7 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType,
     cols = []
     for f in schema.fields:
         if f.name in present:
-            cols.append(_typed(f.name, f.dataType))
+            cols.append(typed(f.name, f.dataType))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return raw.select(*cols)
