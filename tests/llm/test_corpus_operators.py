@@ -5,6 +5,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from workstar.llm import (
@@ -243,3 +244,23 @@ def test_empty_tables_give_no_rows(spark):
     for job in (exact_copies.exact_copies, line_copies.drop_repeated_lines, mixing.mixed, near_copies.near_copies,
                 passages.repeated_passages, licenses.license_notices, quality.judged):
         assert job(none).count() == 0, job.__name__
+
+
+def test_calibrated_scores_match_the_share_of_positive_labels():
+    rng = np.random.default_rng(4)
+    odds = rng.normal(0, 3, 40_000)
+    labels = (rng.random(len(odds)) < 1 / (1 + np.exp(-odds))).astype(float)
+    slope, offset = toxicity.calibration((odds - 1) / 2, labels)
+    assert abs(slope - 2) < 0.1 and abs(offset - 1) < 0.1
+    assert toxicity.calibration(np.zeros(0), np.zeros(0)) == (1, 0)
+    slope, offset = toxicity.calibration(np.array([-5.0, 5.0] * 50), np.array([0.0, 1.0] * 50))
+    assert 0 < slope < 10 and abs(offset) < 0.1
+
+
+def test_toxicity_without_documents_or_labels_and_with_clashing_columns(spark):
+    rows = docs(spark, [(1, "some words"), (2, None), (2, None)])
+    labels = spark.createDataFrame([(3, 1), (5, None)], "doc_id long, toxic int")
+    assert toxicity.toxicity(rows.limit(0), labels).count() == 0
+    more = rows.withColumn("label", F.lit("x")).withColumn("toxic", F.lit(1)).withColumn("feature", F.lit(2))
+    got = toxicity.toxicity(more, labels.limit(0)).collect()
+    assert [(r.doc_id, r.score, r.predicted) for r in sorted(got)] == [(1, 0.5, 0), (2, 0.5, 0), (2, 0.5, 0)]

@@ -5,6 +5,10 @@ between them, plus word beginnings, which carry over to inflected forms that
 training never saw.  FTRL-proximal keeps a learning rate for every feature and
 an L1 penalty that leaves most weights at exactly zero, so the model is a short
 list that travels with the scoring tasks.
+
+The penalty also draws scores towards the middle.  A second model therefore learns
+without a quarter of the rows and scores that quarter: its scores show how to stretch
+the weights until a score is the share of toxic texts among its like.
 """
 
 from __future__ import annotations
@@ -18,9 +22,9 @@ from pyspark.sql import functions as F
 
 from workstar.llm.text_hashing import Words, mixed_bits, slabs
 
-FEATURE_BITS = 24
+FEATURE_BITS = 22
 STEM_BYTES = (4, 5, 6)
-SHARDS = 4
+UNSEEN = 4  # one row in so many is kept from the model that shows how to stretch the weights
 _SKIP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -80,43 +84,70 @@ def _trainer(passes: int, options: dict):
     def train(pdf: pd.DataFrame) -> pd.DataFrame:
         model = FtrlProximal(**options)
         pdf = pdf.sort_values("sample_key")
-        rows = list(zip(features(pdf["text"].tolist()), pdf["label"]))
+        rows = list(zip(features(pdf["text"].tolist()), pdf["label"], pdf["learns"]))
         for _ in range(passes):
-            for found, label in rows:
-                model.learn(found, int(label))
-        used = np.flatnonzero(np.abs(model.z) > model.l1)
-        return pd.DataFrame({"feature": used, "weight": model.weights(used).astype(np.float64)})
+            for found, label, learns in rows:
+                if learns:
+                    model.learn(found, int(label))
+        final = pdf["model"].iloc[0] == "all"
+        used = np.flatnonzero(np.abs(model.z) > model.l1) if final else np.zeros(0, np.int64)
+        unseen = [(model.weights(np.r_[found, len(model.z) - 1]).sum(), int(label)) for found, label, learns in rows if not learns]
+        return pd.DataFrame({
+            "feature": pd.array([*used, *[None] * len(unseen)], "Int64"),
+            "value": [*model.weights(used).astype(float), *[float(total) for total, _ in unseen]],
+            "label": pd.array([*[None] * len(used), *[label for _, label in unseen]], "Int64")})
     return train
 
 
+def calibration(sums: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """Slope and offset that turn sums of weights into log odds, by Newton's method.
+
+    They stay near 1 and 0 where there are few labels or only one kind of them.
+    """
+    x = np.stack([sums, np.ones(len(sums))], 1)
+    start = np.array([1.0, 0.0])
+    found = start.copy()
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-np.clip(x @ found, -35, 35)))
+        slope = x.T @ (labels - p) - (found - start)
+        step = np.linalg.solve((x.T * (p * (1 - p))) @ x + np.eye(2), slope)
+        found += np.clip(step, -0.5, 0.5)
+        if np.abs(step).max() < 1e-9:
+            break
+    return float(found[0]), float(found[1])
+
+
 def train(labelled: DataFrame, passes: int = 3, **options) -> pd.DataFrame:
-    """Weights (feature, weight) from rows of doc_id, text and label (0 or 1).
+    """Calibrated weights (feature, weight) from rows of doc_id, text and label (0 or 1).
 
-    The rows are dealt to a fixed number of shards that learn at the same time;
-    their weights are averaged.  Give it a bounded sample: a shard is held by
-    one task.
+    Two models learn at the same time: one from all rows, whose weights are returned,
+    and one that leaves rows to calibrate them.  Give it a bounded sample: a model's
+    rows are held by one task.
     """
-    keyed = (labelled.filter("label is not null")
-             .select("text", "label", F.xxhash64("doc_id").alias("sample_key"))
-             .withColumn("shard", F.pmod("sample_key", F.lit(SHARDS))))
-    return (keyed.groupBy("shard").applyInPandas(_trainer(passes, options), "feature long, weight double")
-            .groupBy("feature").agg((F.sum("weight") / SHARDS).alias("weight"))
-            .orderBy("feature").toPandas())
+    key = F.xxhash64("doc_id")
+    dealt = (labelled.filter("label is not null")
+             .select("text", "label", key.alias("sample_key"), F.explode(F.array(F.lit("all"), F.lit("some"))).alias("model"))
+             .withColumn("learns", (F.col("model") == "all") | (F.pmod("sample_key", F.lit(UNSEEN)) != 0)))
+    found = dealt.groupBy("model").applyInPandas(_trainer(passes, options), "feature long, value double, label long").toPandas()
+    unseen = found[found["feature"].isna()]
+    slope, offset = calibration(unseen["value"].to_numpy(float), unseen["label"].to_numpy(float))
+    used = found[found["feature"].notna()]
+    weights = pd.Series(used["value"].to_numpy(float) * slope, used["feature"].astype(np.int64))
+    bias = 1 << FEATURE_BITS
+    weights[bias] = weights.get(bias, 0.0) + offset
+    return pd.DataFrame({"feature": weights.index, "weight": weights.to_numpy()})
 
 
 def score(docs: DataFrame, weights: pd.DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc_id and score (0 to 1) of every row; a text without words gets the base rate."""
     at, w = weights["feature"].to_numpy(np.int64), weights["weight"].to_numpy(np.float64)
-    bias = float(w[at == 1 << FEATURE_BITS].sum())
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        weight_of = np.zeros((1 << FEATURE_BITS) + 1, np.float32)
+        weight_of[at] = w
         for pdf in batches:
-            sums = np.full(len(pdf), bias)
-            for i, found in enumerate(features(pdf["text"].tolist())):
-                place = np.searchsorted(found, at)
-                place[place == len(found)] = 0
-                if len(found):
-                    sums[i] += w[found[place] == at].sum()
+            sums = np.array([weight_of[found].sum(dtype=float) for found in features(pdf["text"].tolist())])
+            sums += weight_of[-1]
             yield pd.DataFrame({"doc_id": pdf["doc_id"], "score": 1 / (1 + np.exp(-np.clip(sums, -35, 35)))})
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
@@ -143,9 +174,8 @@ def toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, max_row
 
     usable = (labels.filter(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out("doc_id"))
               .groupBy("doc_id").agg(F.max("toxic").alias("label")))
-    sample = bounded_sample(usable, max_rows).withColumnRenamed("doc_id", "l_id")
-    labelled = (docs.join(F.broadcast(sample), F.col("doc_id") == F.col("l_id"))
-                .select("doc_id", "text", "label"))
+    sample = bounded_sample(usable, max_rows).withColumnRenamed("doc_id", "labelled_id")
+    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("labelled_id"))
     return (score(docs, train(labelled))
             .select("doc_id", held_out("doc_id").alias("held_out"), "score",
                     (F.col("score") >= threshold).cast("int").alias("predicted")))
