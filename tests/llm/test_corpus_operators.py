@@ -264,3 +264,9 @@ def test_toxicity_without_documents_or_labels_and_with_clashing_columns(spark):
     more = rows.withColumn("label", F.lit("x")).withColumn("toxic", F.lit(1)).withColumn("feature", F.lit(2))
     got = toxicity.toxicity(more, labels.limit(0)).collect()
     assert [(r.doc_id, r.score, r.predicted) for r in sorted(got)] == [(1, 0.5, 0), (2, 0.5, 0), (2, 0.5, 0)]
+
+
+@pytest.mark.parametrize("weight", [0, -1.0, float("nan"), float("inf")])
+def test_mixture_refuses_weights_that_are_not_positive(spark, weight):
+    with pytest.raises(ValueError, match="positive"):
+        mixing.mixed(docs(spark, [(1, "a text")]), {"web": 1.0, "books": weight})

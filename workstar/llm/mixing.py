@@ -88,12 +88,14 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, id_col: str
 
     ``weights`` gives each source's share of characters; without it the shares
     are tempered natural sizes.  Sources that ``weights`` leaves out come in
-    with the smallest given weight.  Sorting by slot and row_key gives the mixture.  A
+    with the smallest given weight; weights that are not positive raise ValueError.  Sorting by slot and row_key gives the mixture.  A
     missing source is a source of its own, named ''.  An empty text has size
     one.  A text longer than a block fills the slots after its own.  Repeated rows are placed
     separately and an empty table gives no rows.  The sources and the blocks
     must be few enough to list (a terabyte of text has ten million blocks).
     """
+    if weights and not all(0 < w < math.inf for w in weights.values()):
+        raise ValueError("weights must be positive: filter out the sources that the mixture should not have")
     spark = docs.sparkSession
     rows = docs.select(
         F.col(id_col).alias("doc_id"), F.coalesce(F.col(source_col), F.lit("")).alias("source"),
@@ -103,8 +105,8 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, id_col: str
     sizes = {r["source"]: r["size"] for r in totals}
     if weights is None:
         weights = tempered_weights(sizes)
-    least = min((w for w in weights.values() if w > 0), default=1.0)
-    weights = {s: weights.get(s) or least for s in sizes}
+    least = min(weights.values(), default=1.0)
+    weights = {s: weights.get(s, least) for s in sizes}
 
     # running size within a source: offsets of buckets of the random order, then the order inside a bucket
     buckets = max(8, math.ceil(sum(r["n"] for r in totals) / bucket_rows))
