@@ -55,6 +55,26 @@ def test_vector_search_equals_brute_force(spark):
     assert {tuple(r) for r in got} == want
 
 
+def test_vector_search_sends_no_copies_of_the_queries_through_the_driver(spark):
+    rows = spark.range(200).selectExpr("id", "array(id % 7, id % 5 - 2, 0L) AS vec")
+    got = vector_search.top_k(rows, rows.filter("id % 20 = 0"), 5, candidate_rows=10, query_rows=5)
+    assert got.count() == len(got.collect()) == 50
+    assert "BroadcastHashJoin" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_vector_search_keeps_large_and_rare_components_exact(spark):
+    rng = np.random.default_rng(2)
+    vectors = np.where(rng.random((80, 9)) < [1, 1, 1, .5, .5, .1, .05, .05, 0], rng.integers(-9, 10, (80, 9)), 0)
+    for factor in (1, 123_456_789):
+        data = [(i, (v * factor + (v != 0)).tolist()) for i, v in enumerate(vectors)]
+        rows = spark.createDataFrame(data, "id long, vec array<long>")
+        got = vector_search.top_k(rows, rows.filter("id % 9 = 0"), 5, candidate_rows=20, query_rows=4).collect()
+        held = dict(data)
+        want = {(q, r + 1, i, s) for q in range(0, 80, 9) for r, (s, i) in enumerate(sorted(
+            ((sum(a * b for a, b in zip(held[q], v)), i) for i, v in data if i != q), key=lambda x: (-x[0], x[1]))[:5])}
+        assert {tuple(r) for r in got} == want
+
+
 def test_every_prefix_of_the_schedule_is_within_a_block_of_its_target():
     shares = {"a": 7, "b": 2, "c": 1}
     order = mixing.earliest_deadline_first(shares)

@@ -62,6 +62,27 @@ def _postings(terms: np.ndarray, rows: np.ndarray, weights: np.ndarray):
         yield int(terms[a]), rows[a:b], weights[a:b]
 
 
+def _scores(q_rows: int, rows: int, q_postings, postings) -> np.ndarray:
+    """Inner products of every query with every candidate of a block, summed up over the terms.
+
+    The postings of frequent terms are summed as one matrix product.  It works on floating point
+    numbers, so it is used only if these hold every possible sum exactly.
+    """
+    wanted = {term: (at, weights) for term, at, weights in q_postings}
+    shared = [(*wanted[term], at, weights) for term, at, weights in postings if term in wanted]
+    often = [16 * len(q_at) * len(at) >= q_rows * rows for q_at, _, at, _ in shared]
+    frequent = [p for p, many in zip(shared, often) if many]
+    if sum(float(np.abs(q).max()) * float(np.abs(c).max()) for _, q, _, c in frequent) >= 2.0 ** 52:
+        frequent, often = [], [False] * len(shared)
+    asked, held = np.zeros((q_rows, len(frequent))), np.zeros((len(frequent), rows))
+    for i, (q_at, q, at, c) in enumerate(frequent):
+        asked[q_at, i], held[i, at] = q, c
+    scores = (asked @ held).astype(np.int64)
+    for q_at, q, at, c in (p for p, many in zip(shared, often) if not many):
+        scores[q_at[:, None], at] += q[:, None] * c
+    return scores
+
+
 def _best(k: int):
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -73,25 +94,16 @@ def _best(k: int):
                                       np.frombuffer(getattr(pair, prefix + "weights"), np.int64)))
                 ids, postings = side("")
                 q_ids, q_postings = side("q_")
-                wanted = {term: (rows, weights) for term, rows, weights in q_postings}
-                scores = np.zeros((len(q_ids), len(ids)), np.int64)
-                for term, rows, weights in postings:
-                    if term in wanted:
-                        q_rows, q_weights = wanted[term]
-                        if len(rows) == len(ids) and len(q_rows) == len(q_ids):
-                            scores += q_weights[:, None] * weights
-                        else:
-                            scores[q_rows[:, None], rows] += q_weights[:, None] * weights
                 found = []
-                for q, row in zip(q_ids, scores):
+                for q, row in zip(q_ids, _scores(len(q_ids), len(ids), q_postings, postings)):
                     others = ids != q
                     near, of = row[others], ids[others]
                     if len(near) > k:  # ties with the k-th score stay in until the ids are compared
                         top = np.flatnonzero(near >= np.partition(near, -k)[-k])
                         near, of = near[top], of[top]
                     order = np.lexsort((of, -near))[:k]
-                    found.append(pd.DataFrame({"query_id": q, "vec_id": of[order], "score": near[order]}))
-                yield pd.concat(found)
+                    found.append((np.full(len(order), q), of[order], near[order]))
+                yield pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
     return search
 
 
@@ -116,7 +128,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5,
     asked = asked.select(*(F.col(c).alias("q_" + c) for c in asked.columns),
                          F.explode(F.sequence(F.lit(0), F.lit(n_candidates - 1))).alias("block"))
     schema = "query_id long, vec_id long, score long"
-    found = candidates.join(asked, "block").mapInPandas(_best(k), schema)
+    # every candidate block gets a copy of all queries: too much to send through the driver to every executor
+    found = asked.join(candidates.hint("merge"), "block").mapInPandas(_best(k), schema)
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
