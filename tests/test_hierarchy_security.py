@@ -51,6 +51,16 @@ def test_department_rows_follow_grants(spark):
     assert got == [("a@x", 1), ("b@x", 0)]
 
 
+def test_rows_of_one_large_department_are_dealt_over_many_tasks(spark):
+    # made-up principals for the test
+    users = spark.range(40).selectExpr("concat('u', id, '@x') AS principal", "id AS employee_id", "1 AS is_active",
+                                       "array(100, 101) AS granted_department_keys")
+    dim = spark.range(1000).selectExpr("id AS employee_sk", "IF(id < 990, 100, 101) AS department_key")
+    got = secure_department_rows(dim, users, pairs_per_task=2000)
+    assert got.distinct().count() == got.count() == 40 * 1000
+    assert max(got.rdd.glom().map(len).collect()) < 8000
+
+
 def test_own_rows_only_for_active_users_with_an_employee(spark):
     # made-up principals for the test
     users = spark.createDataFrame([("a@x", 11, 1, None), ("c@x", 12, 0, None), ("z@x", None, 1, None)],

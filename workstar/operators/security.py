@@ -62,8 +62,24 @@ def secure_own_rows(fact: DataFrame, users: DataFrame, dim_employee: DataFrame)
     return bridge.join(fact, bridge["_own_sk"] == fact["employee_sk"]).drop("_own_sk")
 
 
-def secure_department_rows(dim: DataFrame, users: DataFrame, key_col: str = "department_key") -> DataFrame:
-    """(principal, row) pairs: each active user sees rows of the departments granted to them."""
+def secure_department_rows(dim: DataFrame, users: DataFrame, key_col: str = "department_key",
+                           pairs_per_task: int = 4_000_000) -> DataFrame:
+    """(principal, row) pairs: each active user sees rows of the departments granted to them.
+
+    There are few departments, and each gives as many pairs as it has users times rows.  So its rows are
+    dealt over as many slices as it takes to keep a task at about ``pairs_per_task`` pairs.
+    """
     grants = active_principals(users).select(
         "principal", F.explode("granted_department_keys").alias("_granted")).distinct()
-    return grants.join(dim, grants["_granted"] == dim[key_col]).drop("_granted")
+    sizes = grants.groupBy("_granted").agg(F.count(F.lit(1)).alias("_users")).join(
+        dim.groupBy(F.col(key_col).alias("_granted")).agg(F.count(F.lit(1)).alias("_rows")), "_granted")
+    pairs = F.col("_users") * F.col("_rows")
+    most, total = sizes.agg(F.max(pairs), F.sum(pairs)).first()
+    if (total or 0) <= pairs_per_task:
+        return grants.join(dim, grants["_granted"] == dim[key_col]).drop("_granted")
+    # several small slices for each task even out what the hash deals to it
+    slices, tasks = 4 * -(-most // pairs_per_task), -(-total // pairs_per_task)
+    dealt = dim.withColumn("_slice", F.pmod(F.xxhash64(*dim.columns), F.lit(slices))).repartition(tasks, key_col, "_slice")
+    copies = grants.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(slices - 1).cast("bigint"))))
+    return (copies.join(dealt, (copies["_granted"] == dealt[key_col]) & (copies["_part"] == dealt["_slice"]))
+            .drop("_granted", "_part", "_slice"))

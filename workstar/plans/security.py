@@ -46,5 +46,5 @@ def own_rows_security(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFr
 def department_rows_security(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Each active user's view of the employee dimension: only their granted departments."""
     wh = HRWarehouse(spark, data_dir, as_of)
-    rows = S.secure_department_rows(wh.dim_employee, wh.extract("access_users"))
+    rows = S.secure_department_rows(wh.dim_employee.select("employee_sk", "department_key"), wh.extract("access_users"))
     return rows.select("principal", "employee_sk", "department_key")
