@@ -33,6 +33,8 @@ DAY_US = 86_400_000_000
 # UTC (watermarks are instants, arrival times are zone-free) never evicts
 # state or closes a day early.  Late eviction only delays output.
 SLACK_US = DAY_US
+
+
 def _epoch():
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
@@ -55,39 +57,59 @@ _PUNCH_OUT = T.StructType([
     T.StructField("_arrival_us", T.LongType()),
 ])
 _PUNCH_COLUMNS = [f.name for f in _PUNCH_OUT.fields]
-# Open punches of one bucket: identity text, first arrival (zone-free) and
-# first arrival as an instant (for expiry against the watermark).
-_PUNCH_STATE = T.StructType([
-    T.StructField("keys", T.ArrayType(T.StringType())),
-    T.StructField("start_us", T.ArrayType(T.LongType())),
-    T.StructField("expire_ms", T.ArrayType(T.LongType())),
-])
+# Open punches of one bucket, as packed 64-bit numbers: the two halves of their
+# identity, first arrival (zone-free) and when they expire (against the watermark).
+_PUNCH_STATE = T.StructType([T.StructField("open", T.BinaryType())])
+
+
+def first_arrivals(punch: np.ndarray, arrival: np.ndarray, start: np.ndarray, window_us: int) -> np.ndarray:
+    """Places of the rows that begin a punch, for rows sorted by punch and arrival.
+
+    ``start`` is the first arrival of each punch that is open already, below every arrival if none is.
+    A row more than the window after the last beginning begins anew.  Each pass settles one
+    beginning of every punch, and only rows behind it are looked at again.
+    """
+    start, found = start.copy(), []
+    rows = np.arange(len(punch))
+    while True:
+        rows = rows[arrival[rows] - start[punch[rows]] > window_us]
+        if not len(rows):
+            return np.sort(np.concatenate(found)) if found else rows
+        first = rows[np.r_[True, punch[rows][1:] != punch[rows][:-1]]]
+        start[punch[first]] = arrival[first]
+        found.append(first)
 
 
 def _punch_first_rows(window_us: int):
+    never = np.iinfo(np.int64).min // 2
+
     def keep_first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        watermark = state.getCurrentWatermarkMs()
-        if state.exists:
-            keys, starts, expires = state.get
-            open_punches = {k: (s, e) for k, s, e in zip(keys, starts, expires) if e > watermark}
-        else:
-            open_punches = {}
+        held = np.frombuffer(state.get[0], np.int64).reshape(-1, 4) if state.exists else np.zeros((0, 4), np.int64)
+        held = held[held[:, 3] > state.getCurrentWatermarkMs()]
         if not state.hasTimedOut:
-            frames = list(batches)
-            rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-            rows = rows.sort_values(["_arrival_us", "line_no"], kind="stable")
-            keep = np.zeros(len(rows), dtype=bool)
-            for i, (k, t, ev) in enumerate(zip(rows["_punch"].tolist(), rows["_arrival_us"].tolist(),
-                                               rows["_event_us"].tolist())):
-                first = open_punches.get(k)
-                if first is None or t - first[0] > window_us:
-                    keep[i] = True
-                    open_punches[k] = (t, (ev + window_us + SLACK_US) // 1000)
-            yield rows.loc[keep, _PUNCH_COLUMNS]
-        if open_punches:
-            keys = list(open_punches)
-            state.update((keys, [open_punches[k][0] for k in keys], [open_punches[k][1] for k in keys]))
-            state.setTimeoutTimestamp(min(v[1] for v in open_punches.values()))
+            rows = pd.concat(list(batches), ignore_index=True)
+            ids = np.concatenate([held[:, :2], rows[["_punch", "_punch2"]].to_numpy(np.int64)])
+            order = np.lexsort((ids[:, 1], ids[:, 0]))
+            new = np.r_[True, (ids[order][1:] != ids[order][:-1]).any(axis=1)]
+            punch = np.empty(len(ids), np.int64)
+            punch[order] = np.cumsum(new) - 1
+            opened, punch = punch[:len(held)], punch[len(held):]
+            start = np.full(int(new.sum()), never)
+            start[opened] = held[:, 2]
+            # a row without an arrival time counts as the earliest
+            arrival = rows["_arrival_us"].fillna(never // 2).to_numpy(np.int64)
+            order = np.lexsort((rows["line_no"].to_numpy(), arrival, punch))
+            kept = order[first_arrivals(punch[order], arrival[order], start, window_us)]
+            yield rows.iloc[kept][_PUNCH_COLUMNS]
+            expires = (rows["_event_us"].fillna(never // 2).to_numpy(np.int64)[kept] + window_us + SLACK_US) // 1000
+            latest = np.diff(punch[kept], append=-1) != 0
+            last = kept[latest]
+            began = np.column_stack([rows[["_punch", "_punch2"]].to_numpy(np.int64)[last], arrival[last], expires[latest]])
+            held = np.concatenate([held[~np.isin(opened, punch[last])], began])
+            held = held[held[:, 3] > state.getCurrentWatermarkMs()]
+        if len(held):
+            state.update((held.tobytes(),))
+            state.setTimeoutTimestamp(int(held[:, 3].min()))
         elif state.exists:
             state.remove()
     return keep_first
@@ -112,10 +134,11 @@ def punch_stream(stream: DataFrame, window_days: int = 7, watermark_delay: str =
         partitions = int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         buckets = max(256, 8 * partitions)
     timed = _with_event_time(stream, "recorded_at", watermark_delay)
-    identity = F.to_json(F.struct(*PUNCH_KEY), {"ignoreNullFields": "false"})
-    keyed = timed.withColumn("_punch", identity).withColumn(
-        "_bucket", F.pmod(F.xxhash64("_punch"), F.lit(buckets)))
-    firsts = keyed.select("_bucket", "_punch", *_PUNCH_COLUMNS, "_event_us", "_event_ts") \
+    # 128 bits stand for the values; the hash passes over NULLs, so it is told where they are
+    values = [x for c in PUNCH_KEY for x in (F.col(c).isNull(), F.col(c))]
+    keyed = timed.withColumn("_punch", F.xxhash64(F.lit(1), *values)).withColumn(
+        "_punch2", F.xxhash64(F.lit(2), *values)).withColumn("_bucket", F.pmod("_punch", F.lit(buckets)))
+    firsts = keyed.select("_bucket", "_punch", "_punch2", *_PUNCH_COLUMNS, "_event_us", "_event_ts") \
         .groupBy("_bucket").applyInPandasWithState(
             _punch_first_rows(window_days * DAY_US), _PUNCH_OUT, _PUNCH_STATE, "append",
             GroupStateTimeout.EventTimeTimeout)
