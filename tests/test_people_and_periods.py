@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from workstar.operators.forecast import best_forecast
 from workstar.operators.hierarchy import all_ancestors
 from workstar.operators.people import person_text, same_people
 from workstar.plans import estimates, leave
+from workstar.session import checkpoint_root
 
 
 def within(a: str, b: str, edits: int) -> bool:
@@ -48,6 +50,17 @@ def test_matched_people_equal_brute_force(spark):
     assert max(sizes.values()) > 5
 
 
+def test_people_without_a_match_leave_little_on_disk(spark):
+    rng = np.random.default_rng(3)
+    names = ["".join(rng.choice(list("abcdefghijklmnop"), 20)) for _ in range(300)]  # made up, all far apart
+    rows = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "employee_id long, name string")
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(root.rglob("*.parquet"))
+    assert same_people(rows, "employee_id", F.col("name")).count() == 0
+    written = sum(f.stat().st_size for f in set(root.rglob("*.parquet")) - before)
+    assert 0 < written < 300 * len(names)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_presence_estimates_are_close_to_exact_counts(spark, folder):
     d = sample_dir(folder)

@@ -9,7 +9,7 @@ thousands of links, not millions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from workstar.operators.components import components
@@ -22,51 +22,57 @@ def person_text(name: str, birth_date: str) -> Column:
     return F.concat(tidy, F.lit("|"), F.date_format(birth_date, "yyyy-MM-dd"))
 
 
-def _edit_keys(text: Column) -> Column:
-    """Keys (key, hub) of a text; texts that are no hub of a key match its hubs, but not each other.
+def _shortened(texts: DataFrame) -> DataFrame:
+    """node, i, j and the hash ``rest`` of what each text leaves without its characters i and j, counted from 1.
 
-    one   the text itself or without one character: any two are at most two edits apart
-    two   without two characters at the same places: they differ in these only
-    gone  without two characters, and as hub the text that is left
-    sub   without two characters, one of them replaced in the hub, which lacks it at that place
+    With i = j only one character is gone, with 0 none.
     """
-    size = F.char_length(text)
+    size = F.char_length("text")
+    cut = (texts.select("node", "text", F.explode(F.sequence(F.lit(0), size)).alias("i"))
+           .select("node", "text", "i", F.explode(F.sequence("i", F.when(F.col("i") == 0, 0).otherwise(size))).alias("j")))
+    i, j = F.col("i"), F.col("j")
+    rest = F.concat(F.substring("text", F.lit(1), i - 1), F.substring("text", i + 1, j - i - 1),
+                    F.substring("text", j + 1, size))
+    return cut.select("node", "i", "j", F.xxhash64(rest).alias("rest"))
 
-    def cut(start, end) -> Column:
-        """The characters after ``start`` and before ``end``, counted from 1."""
-        return F.substring(text, start + 1, end - start - 1)
 
-    def key(kind: str, hub: bool, *parts) -> Column:
-        return F.struct(F.xxhash64(F.lit(kind), *parts).alias("key"), F.lit(hub).alias("hub"))
+def _edit_keys(i: Column, j: Column) -> Column:
+    """Keys (kind, first, second, hub) of a shortened text among those with the same rest.
 
-    def without(i) -> Column:
-        rest = F.concat(cut(F.lit(0), i), cut(i, size + 1))
-        return F.array(key("one", True, rest), key("sub", True, i, rest))
+    Texts that are no hub of a key match its hubs, but not each other.
 
-    def without_both(i, j) -> Column:
-        rest = F.concat(cut(F.lit(0), i), cut(i, j), cut(j, size + 1))
-        return F.array(key("two", True, size, i, j, rest), key("gone", False, rest),
-                       key("sub", False, i, rest), key("sub", False, j - 1, rest))
+    one   without one character or none: any two are at most two edits apart
+    two   without two characters at the same places: they differ in these only
+    gone  without two characters, and as hub the text that is left
+    sub   without two characters, one of them replaced in the hub, which lacks it at that place
+    """
+    def key(kind: str, hub: bool, first=F.lit(0), second=F.lit(0)) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), first.alias("first"), second.alias("second"), F.lit(hub).alias("hub"))
 
-    single = F.flatten(F.transform(F.sequence(F.lit(1), size), without))
-    double = F.flatten(F.flatten(F.transform(F.sequence(F.lit(1), size - 1), lambda i: F.transform(
-        F.sequence(i + 1, size), lambda j: without_both(i, j)))))
-    return F.concat(F.array(key("one", True, text), key("gone", True, text)), single, double)
+    return (F.when(i == 0, F.array(key("one", True), key("gone", True)))
+            .when(i == j, F.array(key("one", True), key("sub", True, i)))
+            .otherwise(F.array(key("two", True, i, j), key("gone", False), key("sub", False, i), key("sub", False, j - 1))))
 
 
 def same_people(records: DataFrame, id_col: str, text: Column) -> DataFrame:
     """id, person_id and records of everyone with at least two records.
 
     Matches carry over from record to record; person_id is the smallest id.  Records without a text match
-    nothing.  The number of keys grows with the square of a text's length.
+    nothing.  The number of shortened texts grows with the square of a text's length.
     """
     given = stored(records.select(F.col(id_col).alias("id"), text.alias("text")).filter("length(text) > 1"), "people")
     # equal texts are one node, named after their smallest id
     nodes = stored(given.groupBy("text").agg(F.min("id").alias("node")), "people-texts")
-    keys = stored(nodes.select("node", F.explode(_edit_keys(F.col("text"))).alias("k")).select("node", "k.*"), "people-keys")
-    hubs = keys.groupBy("key").agg(F.min(F.when(F.col("hub"), F.col("node"))).alias("b"), F.min("node").alias("low"),
-                                   F.max("node").alias("high")).filter("b is not null and low <> high")
-    links = keys.join(hubs.select("key", "b"), "key").filter("node <> b").select(F.col("node").alias("a"), "b").distinct()
+    # Most rests come from one text alone and end here.  The keys of the others need no further shuffle,
+    # as texts with a common key have a common rest.
+    same_rest = Window.partitionBy("rest")
+    # a small table grows a few hundred times here, so many tasks share it
+    spread = nodes.repartition(int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node")
+    met = (_shortened(spread).withColumn("low", F.min("node").over(same_rest)).withColumn("high", F.max("node").over(same_rest))
+           .filter("low < high"))
+    keys = met.select("rest", "node", F.explode(_edit_keys(F.col("i"), F.col("j"))).alias("k")).select("rest", "node", "k.*")
+    hub = F.min(F.when(F.col("hub"), F.col("node"))).over(Window.partitionBy("rest", "kind", "first", "second"))
+    links = stored(keys.select(F.col("node").alias("a"), hub.alias("b")).filter("a <> b").distinct(), "people-links")
     found = components(links).withColumnRenamed("component", "person_id")
     people = given.join(nodes, "text").join(found, "node", "left").select(
         F.col("id").alias(id_col), F.coalesce("person_id", "node").alias("person_id"))
