@@ -4,6 +4,7 @@ import itertools
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -290,3 +291,15 @@ def test_toxicity_without_documents_or_labels_and_with_clashing_columns(spark):
 def test_mixture_refuses_weights_that_are_not_positive(spark, weight):
     with pytest.raises(ValueError, match="positive"):
         mixing.mixed(docs(spark, [(1, "a text")]), {"web": 1.0, "books": weight})
+
+
+def test_each_copy_of_a_text_gives_one_span_for_a_batch():
+    rng = np.random.default_rng(4)
+    text = " ".join(f"w{n}" for n in rng.integers(0, 1000, 400))  # made-up words
+    copies = pd.DataFrame({"doc_id": range(30), "text": text})
+    suffixes = pd.concat(passages._suffixes(50)([copies])).sort_values(["key", "after", "doc_id", "at"], ignore_index=True)
+    rows = pd.concat(passages._neighbours(50, True)([suffixes]))
+    spans = rows[rows["key"].isna() & rows["window"].isna()]
+    assert sorted(spans["doc_id"]) == list(range(30))
+    assert set(zip(spans["first"], spans["last"])) == {(0, 400)}
+    assert set(spans.loc[spans["doc_id"] > 0, "other_id"]) == {0}

@@ -167,6 +167,21 @@ def _shared_windows(rows: pd.DataFrame, min_words: int) -> tuple[list[tuple], pd
         pd.DataFrame({"window": window[order][begins[met]], "doc_id": least[met], "other_id": most[met]})])
 
 
+def _joined(spans: list[tuple]) -> pd.DataFrame:
+    """Spans (doc_id, first, last, other_id) with those of one document that touch or overlap as one."""
+    rows = pd.DataFrame(spans, columns=["doc_id", "first", "last", "other_id"])
+    if not len(rows):
+        return rows
+    rows = rows.sort_values(["doc_id", "first"], ignore_index=True)
+    doc, first, last = (rows[c].to_numpy(np.int64) for c in ("doc_id", "first", "last"))
+    # documents lie behind one another on one line, with a gap between them
+    shift = np.cumsum(np.r_[False, doc[1:] != doc[:-1]]) * (last.max() + 1)
+    reached = np.maximum.accumulate(last + shift)
+    begins = np.flatnonzero(np.r_[True, (first + shift)[1:] > reached[:-1]])
+    return pd.DataFrame({"doc_id": doc[begins], "first": first[begins], "last": np.maximum.reduceat(last, begins),
+                         "other_id": np.minimum.reduceat(rows["other_id"].to_numpy(np.int64), begins)})
+
+
 def _edge(rows: pd.DataFrame) -> int:
     """Length of the last run of one document and the row before it."""
     doc = rows["doc_id"].to_numpy()
@@ -192,7 +207,7 @@ def _neighbours(min_words: int, edges: bool):
                 shared, windows = _shared_windows(pdf, min_words)
                 matches += shared
                 yield windows.reindex(columns=returned)
-            yield pd.DataFrame(matches, columns=["doc_id", *found]).drop_duplicates().reindex(columns=returned)
+            yield _joined(matches).reindex(columns=returned)
             carried = rows.iloc[-_edge(rows):]
         if edges and carried is not None:
             yield pd.concat([head, carried], ignore_index=True).reindex(columns=returned)
