@@ -68,6 +68,30 @@ def test_plans_hold_every_item_once_within_the_capacity():
         assert sum(copies for _, copies in plan) <= 1.02 * least + 1
 
 
+def test_known_words_are_looked_up_and_not_gone_through(monkeypatch):
+    class Known(dict):
+        def keys(self):
+            raise AssertionError("every known word was visited")
+
+        __iter__ = items = values = keys
+
+    monkeypatch.setattr(packing, "_KNOWN", Known({b"old": b"OLD"}))
+    monkeypatch.setattr(packing, "_encode", lambda _, words: [w.upper() for w in words])
+    assert list(packing.token_ids(None, ["a b a", None, "b c"])) == [b"ABA", b"", b"BC"]
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer")
+def test_words_encoded_together_have_the_ids_they_have_alone():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # made-up words, some with control characters, combining accents and the name of a special token
+    odd = ["It's", "\u0301a", "a\x01b", "\x01", "<|endoftext|>", "x<|endoftext|>", "\u00a0", "12.5%", "\u1100\u1161"]
+    for words in (odd, [w for w in odd if "\x01" not in w] * 60, ["\x01"], ["one"], []):
+        alone = [np.array(tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes() for w in words]
+        assert packing._encode(tokenizer, [w.encode() for w in words]) == alone
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer")
 def test_packed_documents_fill_sequences_without_gaps(spark):
     from tokenizers import Tokenizer

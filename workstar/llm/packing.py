@@ -37,6 +37,9 @@ END_ID = 1
 _KNOWN: dict[bytes, bytes] = {}
 _KNOWN_WORDS = 1_000_000
 _KNOWN_LENGTH = 40
+# Words encoded as one text, and the character between them.
+_TOGETHER = 200
+_BETWEEN = "\x01"
 
 
 @functools.lru_cache(maxsize=1)
@@ -48,8 +51,22 @@ def _tokenizer(definition: str) -> Tokenizer:
 
 
 def _encode(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
-    found = tokenizer.encode_batch([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-    return [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in found]
+    """The ids of each word.  Many words go through the tokenizer as one text, which costs less than one by one."""
+    def ids(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    texts = [w.decode("utf-8", "replace") for w in words]
+    groups = [texts[i:i + _TOGETHER] for i in range(0, len(texts), _TOGETHER)]
+    between = ids([_BETWEEN])[0]
+    out: list[bytes] = []
+    for group, found in zip(groups, ids([f" {_BETWEEN} ".join(g) for g in groups])):
+        ends = np.flatnonzero(found == between[0]) if len(between) == 1 else np.zeros(0, int)
+        if len(ends) == len(group) - 1:
+            raw = found.tobytes()
+            out += [raw[a:b] for a, b in zip([0, *(4 * ends + 4).tolist()], [*(4 * ends).tolist(), len(raw)])]
+        else:  # a word holds the character itself
+            out += [i.tobytes() for i in ids(group)]
+    return out
 
 
 def token_ids(tokenizer: Tokenizer, texts: list[str | None]) -> Iterator[bytes]:
@@ -60,10 +77,11 @@ def token_ids(tokenizer: Tokenizer, texts: list[str | None]) -> Iterator[bytes]:
     """
     for _, part in slabs(texts):
         split = [(text or "").encode("utf-8", "replace").split() for text in part]
-        words = {w for held in split for w in held}
+        words = set().union(*split)
         if len(_KNOWN) + len(words) > _KNOWN_WORDS:
             _KNOWN.clear()
-        new = list(words - _KNOWN.keys())
+        # looked up one by one: a difference of sets would go through all known words
+        new = [w for w in words if w not in _KNOWN]
         for first in range(0, len(new), 50_000):
             _KNOWN.update(zip(new[first:first + 50_000], _encode(tokenizer, new[first:first + 50_000])))
         for held in split:
