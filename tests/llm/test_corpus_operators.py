@@ -156,6 +156,12 @@ def test_a_large_group_of_near_copies_equals_brute_force(spark):
     assert {r.doc_id: r.component_id for r in got} == dict(enumerate(group))
 
 
+def test_shingles_kept_for_counting_take_less_than_three_bytes_each():
+    texts = pd.DataFrame({"doc_id": range(200), "text": [made_up(1000, 1000 * i) for i in range(200)]})
+    rows = pd.concat(near_copies._survey(16)(iter([texts])))
+    assert rows["hashes"].dropna().map(len).sum() < 3 * rows["n_shingles"].sum()
+
+
 def test_passages_are_found_where_they_repeat(spark):
     shared = made_up(60, 9000)
     got = passages.repeated_passages(docs(spark, [

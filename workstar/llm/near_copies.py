@@ -17,6 +17,7 @@ thousands of comparisons, not millions, and no link between groups is missed.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -72,6 +73,17 @@ def _short(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(32)).astype(np.uint32)
 
 
+def _squeezed(hashes: np.ndarray) -> bytes:
+    """Sorted short hashes as gaps, all lowest bytes first and all highest last: the latter are nearly all zero."""
+    gaps = np.diff(hashes, prepend=np.uint32(0))
+    return zlib.compress(gaps.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unsqueezed(squeezed: bytes) -> np.ndarray:
+    gaps = np.frombuffer(zlib.decompress(squeezed), np.uint8).reshape(4, -1).T
+    return np.cumsum(np.ascontiguousarray(gaps).view("<u4").ravel(), dtype=np.uint32)
+
+
 _SURVEY = "doc_id long, n_shingles long, node long, outline binary, part long, hashes binary"
 
 
@@ -95,7 +107,7 @@ def _survey(n_parts: int):
             found = np.sort(np.concatenate(pending))
             part = (found.astype(np.uint64) * np.uint64(n_parts)) >> np.uint64(32)
             starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
-            return rows(part=part[starts].astype(np.int64), hashes=[h.tobytes() for h in np.split(found, starts[1:])])
+            return rows(part=part[starts].astype(np.int64), hashes=[_squeezed(h) for h in np.split(found, starts[1:])])
 
         for pdf in batches:
             sizes, nodes, outlines = [], [], []
@@ -117,7 +129,7 @@ def _survey(n_parts: int):
 
 
 def _frequent(pdf: pd.DataFrame) -> pd.DataFrame:
-    found, counts = np.unique(np.frombuffer(b"".join(pdf["hashes"]), np.uint32), return_counts=True)
+    found, counts = np.unique(np.concatenate([_unsqueezed(h) for h in pdf["hashes"]]), return_counts=True)
     often = counts >= MIN_FREQUENT
     return pd.DataFrame({"shingle": found[often].astype(np.int64), "n_docs": counts[often]})
 
@@ -221,6 +233,13 @@ def _possible(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pdf.loc[WHOLE * shared >= PART * (pdf["a_n"] + pdf["b_n"] - shared), ["a", "b"]]
 
 
+def _texts_of(chosen: DataFrame, texts: DataFrame) -> DataFrame:
+    """node and text of the ``chosen`` nodes (node, doc_id); the texts move only if these are many."""
+    if chosen.count() <= FEW_NODES:
+        chosen = F.broadcast(chosen)
+    return texts.join(chosen, "doc_id").select("node", "text")
+
+
 def _linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose shingle sets are similar enough."""
     def side(of: DataFrame, name: str, *columns: str) -> DataFrame:
@@ -229,10 +248,8 @@ def _linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     possible = stored(pairs.join(side(nodes, "a", "n", "outline"), "a").join(side(nodes, "b", "n", "outline"), "b")
                       .filter(_close_sizes("a_n", "b_n")).mapInPandas(_possible, "a long, b long"), "near-possible")
     meeting = possible.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    chosen = stored(nodes.join(meeting, "node").select("node", "doc_id", "n"), "near-chosen")
-    if chosen.count() <= FEW_NODES:
-        chosen = F.broadcast(chosen)
-    sets = (texts.join(chosen, "doc_id").select("node", "text").mapInPandas(_sets, "node long, shingles binary"))
+    chosen = stored(nodes.join(meeting, "node").select("node", "doc_id"), "near-chosen")
+    sets = _texts_of(chosen, texts).mapInPandas(_sets, "node long, shingles binary")
     # an id may stand on several texts: only the set that the node was named after counts
     sets = stored(sets.filter("shingles is not null"), "near-sets")
     return stored(possible.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
@@ -274,9 +291,8 @@ def _shareable(involved: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataF
     ``left`` counts those from there to the end of the list.  It stops where too few are left for any
     link: most nodes share so little with any other that they list nothing.
     """
-    chosen = nodes.join(involved.select("node"), "node").select("node", "doc_id")
-    held = stored(texts.join(chosen, "doc_id").select("node", "text").mapInPandas(_shingles, "node long, shingle int"),
-                  "near-held")
+    chosen = stored(nodes.join(involved.select("node"), "node").select("node", "doc_id"), "near-chosen")
+    held = stored(_texts_of(chosen, texts).mapInPandas(_shingles, "node long, shingle int"), "near-held")
     common = (held.join(involved.select("node", "rank"), "node").groupBy("shingle")
               .agg(F.min("rank").alias("low"), F.max("rank").alias("high"), F.count(F.lit(1)).alias("holders"))
               .filter("low <> high").select("shingle", "holders"))
@@ -325,8 +341,10 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     index = (texts.mapInPandas(_indexer(shipped), "key long, node long, n int, often boolean")
              .withColumn("spread", spread)
              .withColumn("low", F.min("node").over(group)).withColumn("high", F.max("node").over(group))
-             .filter("often or low <> high").select("key", "node", "n"))
-    index = stored(index, "near-index").distinct()
+             .filter("often or low <> high")
+             # rows of equal texts; with ``spread`` they are together already
+             .select("key", "spread", "node", "n").distinct().select("key", "node", "n"))
+    index = stored(index, "near-index")
 
     nodes = stored(rows.filter("node is not null and doc_id is not null")
                    .groupBy("node").agg(F.min(F.struct("doc_id", "n_shingles", "outline")).alias("of"))
