@@ -40,9 +40,11 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     """doc_id, pieces, n_pieces, decodes, slot and row_key of every document.
 
     Sorting by slot and row_key gives the mixture.  The order of rows alone would
-    not last, as Spark reads the files of a table in any order.
+    not last, as Spark reads the files of a table in any order.  The pieces are stored
+    before they get their places: so the encoder is handed few texts at once, and no
+    join needs memory beside it.
     """
-    encoded = pieces.encoded(docs, piece_model_path())
+    encoded = stored(pieces.encoded(docs, piece_model_path()), "encoded-pieces")
     places = mixing.places(docs).withColumnRenamed("doc_id", "placed_id")
     return encoded.join(places, F.col("doc_id").eqNullSafe(F.col("placed_id"))).drop("placed_id")
 

@@ -113,6 +113,15 @@ def test_encoded_documents_keep_their_place_in_the_mixture(spark):
     assert [r.doc_id for r in sorted(encoded, key=lambda r: (r.slot, r.row_key))] == mixture
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a piece model")
+def test_pieces_are_stored_before_they_get_their_places(spark):
+    rows = spark.createDataFrame([(i, "some words here", "web") for i in range(20)], "doc_id long, text string, source string")
+    encoded = corpus_pipeline.encode_pieces(spark, rows, "")
+    # the encoder has run with small batches: no Python step is left to run beside the join
+    assert "MapInPandas" not in encoded._jdf.queryExecution().toString()
+    assert encoded.filter("decodes and n_pieces = size(pieces)").count() == 20
+
+
 def test_near_copies_equal_brute_force(spark):
     base = made_up(60).split()
     texts = {i: " ".join(base[:i] + ["edit"] * (i % 3) + base[i:]) for i in range(0, 60, 2)}
